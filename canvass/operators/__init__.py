@@ -2,6 +2,8 @@
 
 from canvass.operators.aggregate import category_share, count_matching, group_mean, min_group_size, value_counts
 from canvass.operators.order import (
+    key_order,
+    top_k_with_place,
     order_by_key,
     order_by_value,
     top_k,
@@ -30,12 +32,14 @@ __all__ = [
     "filter_cohort",
     "group_mean",
     "is_header_row",
+    "key_order",
     "min_group_size",
     "order_by_key",
     "order_by_value",
     "select_positions",
     "top_k",
     "top_k_per_group",
+    "top_k_with_place",
     "value_counts",
     "value_order",
     "with_global_place",

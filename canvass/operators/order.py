@@ -20,6 +20,12 @@ def value_order(value: str, key: str | Sequence[str]) -> list[Column]:
     return [F.desc(value)] + [F.asc_nulls_last(k) for k in keys]
 
 
+def key_order(key: str | Sequence[str]) -> list[Column]:
+    """Key ascending in byte-wise (code point) order, null keys first."""
+    keys = [key] if isinstance(key, str) else list(key)
+    return [F.asc_nulls_first(k) for k in keys]
+
+
 def order_by_value(df: DataFrame, value: str, key: str | Sequence[str]) -> DataFrame:
     """All groups sorted by their measure, largest first, ties by key; nothing is cut."""
     return df.orderBy(*value_order(value, key))
@@ -30,10 +36,15 @@ def top_k(df: DataFrame, value: str, key: str | Sequence[str], k: int) -> DataFr
     return order_by_value(df, value, key).limit(k)
 
 
+def top_k_with_place(df: DataFrame, value: str, key: str | Sequence[str], k: int, name: str = "place") -> DataFrame:
+    """top_k with the 1-based place of each row; the numbering sees at most k rows."""
+    window = Window.orderBy(*value_order(value, key))
+    return top_k(df, value, key, k).withColumn(name, F.row_number().over(window))
+
+
 def order_by_key(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """All groups in byte-wise (code point) key order, null keys first."""
-    keys = [key] if isinstance(key, str) else list(key)
-    return df.orderBy(*[F.asc_nulls_first(k) for k in keys])
+    return df.orderBy(*key_order(key))
 
 
 def with_global_place(df: DataFrame, order: Sequence[Column], name: str = "place") -> DataFrame:
