@@ -5,10 +5,8 @@ from __future__ import annotations
 import math
 from decimal import Decimal
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from canvass.functions.answers import _col, is_missing, trim_answer
 from canvass.layout import DECIMAL_PATTERN, NA
@@ -69,18 +67,44 @@ def double_text(value: float | None) -> str | None:
     return f"{prefix}{text[0]}.{text[1:] or '0'}E{point - 1}"
 
 
-@F.pandas_udf(StringType())
-def _double_text_batch(values: pd.Series) -> pd.Series:
-    # Arrow hands nulls over as NaN; format_value maps null rows back to null.
-    return values.map(lambda v: double_text(float(v)))
+def _shortest_scientific(magnitude: Column) -> Column:
+    """The shortest ``d.ddde±x`` text of a positive finite double that reads back to it exactly."""
+    candidates = F.array(*[F.format_string(f"%.{k}e", magnitude) for k in range(17)])
+    return F.get(F.filter(candidates, lambda text: text.cast("double") == magnitude), 0)
 
 
 def format_value(c: Column | str) -> Column:
     """Render a double as unrounded text that reads back exactly to the same double.
 
-    The JVM's own double-to-text conversion does not always choose the
-    fewest digits, so this runs as an Arrow-batched helper. It is meant for
+    Same format as :func:`double_text`, built from JVM expressions: the
+    JVM's own double-to-text conversion does not always choose the fewest
+    digits, so the value is printed at each precision from 1 to 17 significant
+    digits and the first that reads back exactly is kept. It is meant for
     result tables after aggregation, whose size is the number of groups.
     """
-    c = _col(c).cast("double")
-    return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(_double_text_batch(c))
+    value = _col(c).cast("double")
+    magnitude = F.abs(value)
+    scientific = _shortest_scientific(magnitude)
+    digits = F.regexp_replace(F.regexp_replace(F.substring_index(scientific, "e", 1), r"\.", ""), "0+$", "")
+    digits = F.when(digits == F.lit(""), F.lit("0")).otherwise(digits)
+    exponent = F.substring_index(scientific, "e", -1).cast("int")
+    count = F.length(digits)
+    point = exponent + F.lit(1)
+    plain = (
+        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+        .when(point >= count, F.concat(digits, F.repeat(F.lit("0"), point - count), F.lit(".0")))
+        .otherwise(F.concat(F.substring(digits, 1, point), F.lit("."), F.substr(digits, point + F.lit(1))))
+    )
+    fraction = F.when(count > 1, F.substr(digits, F.lit(2))).otherwise(F.lit("0"))
+    exponential = F.concat(F.substring(digits, 1, 1), F.lit("."), fraction, F.lit("E"), exponent.cast("string"))
+    body = F.when((magnitude >= F.lit(1e-3)) & (magnitude < F.lit(1e7)), plain).otherwise(exponential)
+    negative = value.cast("string").startswith("-")
+    sign = F.when(negative, F.lit("-")).otherwise(F.lit(""))
+    return (
+        F.when(value.isNull(), F.lit(None).cast("string"))
+        .when(F.isnan(value), F.lit("NaN"))
+        .when(value == F.lit(float("inf")), F.lit("Infinity"))
+        .when(value == F.lit(float("-inf")), F.lit("-Infinity"))
+        .when(value == 0, F.concat(sign, F.lit("0.0")))
+        .otherwise(F.concat(sign, body))
+    )
