@@ -2,7 +2,7 @@
 
 Jobs write their results, quarantine tables and streaming progress under one
 shared folder. On a cluster this is the folder the cluster names in
-``spark.checkpoint.dir`` (or ``canvass.output.dir`` when set), so every
+``spark.checkpoint.dir`` (or ``spark.canvass.output.dir`` when set), so every
 executor and a restarted driver see the same files.
 """
 
@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-OUTPUT_DIR_KEY = "canvass.output.dir"
+OUTPUT_DIR_KEY = "spark.canvass.output.dir"
 
 # Settings the survey jobs are tuned for: adaptive execution coalesces the
 # shuffle partitions of small aggregates and splits skewed ones.
@@ -46,13 +46,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if current:
         return current.rstrip("/")
     raise RuntimeError(
-        "No shared folder is configured: set spark.checkpoint.dir (or canvass.output.dir) "
+        "No shared folder is configured: set spark.checkpoint.dir (or spark.canvass.output.dir) "
         "to a folder that every executor can read and write."
     )
 
 
 def output_root(spark: SparkSession) -> str:
-    """Root folder of job outputs: canvass.output.dir, else <checkpoint dir>/canvass."""
+    """Root folder of job outputs: spark.canvass.output.dir, else <checkpoint dir>/canvass."""
     configured = spark.conf.get(OUTPUT_DIR_KEY, None)
     if configured:
         return configured.rstrip("/")
