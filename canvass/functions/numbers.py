@@ -35,6 +35,25 @@ def to_number(c: Column | str, na: str = NA) -> Column:
     )
 
 
+# Exact type of summed numeric answers: sums do not depend on the order of the rows.
+EXACT_SUM_TYPE = "decimal(38,6)"
+
+
+def to_exact_number(c: Column | str, na: str = NA) -> Column:
+    """Like :func:`to_number`, but as an exact decimal, for sums that must not depend on row order.
+
+    Salaries carry cents, which binary doubles cannot hold exactly, so a
+    double sum changes in its last bits with the partitioning. Decimal sums
+    are exact and give the same mean on one core or a thousand executors.
+    """
+    text = trim_answer(c)
+    return (
+        F.when(is_missing(text, na), F.lit(None).cast(EXACT_SUM_TYPE))
+        .when(is_decimal_text(text), text.cast(EXACT_SUM_TYPE))
+        .otherwise(F.raise_error(F.concat(F.lit("not a decimal number: "), F.coalesce(_col(c), F.lit("")))).cast(EXACT_SUM_TYPE))
+    )
+
+
 def double_text(value: float | None) -> str | None:
     """Print a double in the saved-result format with the fewest digits that read back.
 

@@ -18,7 +18,7 @@ WITH rows AS (
          regexp_replace(salary, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS salary
   FROM responses WHERE respondent IS DISTINCT FROM 'Respondent'
 )
-SELECT country, education, CAST(count(*) AS BIGINT) AS n, sum(CAST(salary AS DOUBLE)) / count(*) AS avg_salary
+SELECT country, education, CAST(count(*) AS BIGINT) AS n, CAST(sum(CAST(salary AS DECIMAL(38,6))) AS DOUBLE) / count(*) AS avg_salary
 FROM rows
 WHERE country IS NOT NULL AND country NOT IN ('', 'NA') AND salary IS NOT NULL AND salary NOT IN ('', 'NA')
 GROUP BY country, education HAVING count(*) >= 10
@@ -31,7 +31,7 @@ WITH rows AS (
          regexp_replace(salary, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS salary
   FROM responses WHERE respondent IS DISTINCT FROM 'Respondent'
 )
-SELECT major, CAST(count(*) AS BIGINT) AS n, sum(CAST(salary AS DOUBLE)) / count(*) AS avg_salary
+SELECT major, CAST(count(*) AS BIGINT) AS n, CAST(sum(CAST(salary AS DECIMAL(38,6))) AS DOUBLE) / count(*) AS avg_salary
 FROM rows
 WHERE major IS NOT NULL AND major NOT IN ('', 'NA') AND salary IS NOT NULL AND salary NOT IN ('', 'NA')
 GROUP BY major HAVING count(*) >= 10
@@ -45,10 +45,10 @@ WITH rows AS (
   WHERE respondent IS DISTINCT FROM 'Respondent' AND languages IS NOT NULL AND languages NOT IN ('', 'NA')
 ), items AS (
   SELECT regexp_replace(unnest(string_split(languages, ';')), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS language,
-         CAST(salary AS DOUBLE) AS salary
+         CAST(salary AS DECIMAL(38,6)) AS salary
   FROM rows WHERE salary IS NOT NULL AND salary NOT IN ('', 'NA')
 )
-SELECT language, CAST(count(*) AS BIGINT) AS n, sum(salary) / count(*) AS avg_salary
+SELECT language, CAST(count(*) AS BIGINT) AS n, CAST(sum(salary) AS DOUBLE) / count(*) AS avg_salary
 FROM items WHERE language <> ''
 GROUP BY language HAVING count(*) >= 10
 ORDER BY avg_salary DESC, language
@@ -61,10 +61,10 @@ WITH rows AS (
   WHERE respondent IS DISTINCT FROM 'Respondent' AND ides IS NOT NULL AND ides NOT IN ('', 'NA')
 ), items AS (
   SELECT regexp_replace(unnest(string_split(ides, ';')), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS ide,
-         CAST(salary AS DOUBLE) AS salary
+         CAST(salary AS DECIMAL(38,6)) AS salary
   FROM rows WHERE salary IS NOT NULL AND salary NOT IN ('', 'NA')
 )
-SELECT ide, CAST(count(*) AS BIGINT) AS n, sum(salary) / count(*) AS avg_salary
+SELECT ide, CAST(count(*) AS BIGINT) AS n, CAST(sum(salary) AS DOUBLE) / count(*) AS avg_salary
 FROM items WHERE ide <> ''
 GROUP BY ide HAVING count(*) >= 10
 ORDER BY avg_salary DESC, ide
@@ -135,7 +135,7 @@ WITH rows AS (
          regexp_replace(salary, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS salary
   FROM responses WHERE respondent IS DISTINCT FROM 'Respondent'
 )
-SELECT parent_education, CAST(count(*) AS BIGINT) AS n, sum(CAST(salary AS DOUBLE)) / count(*) AS avg_salary
+SELECT parent_education, CAST(count(*) AS BIGINT) AS n, CAST(sum(CAST(salary AS DECIMAL(38,6))) AS DOUBLE) / count(*) AS avg_salary
 FROM rows
 WHERE country = 'United States' AND parent_education IS NOT NULL AND parent_education NOT IN ('', 'NA')
   AND salary IS NOT NULL AND salary NOT IN ('', 'NA')
@@ -148,7 +148,7 @@ WITH rows AS (
   SELECT professional, regexp_replace(salary, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS salary
   FROM responses WHERE respondent IS DISTINCT FROM 'Respondent'
 )
-SELECT professional, CAST(count(*) AS BIGINT) AS n, sum(CAST(salary AS DOUBLE)) / count(*) AS avg_salary
+SELECT professional, CAST(count(*) AS BIGINT) AS n, CAST(sum(CAST(salary AS DECIMAL(38,6))) AS DOUBLE) / count(*) AS avg_salary
 FROM rows
 WHERE professional IS NOT NULL AND salary IS NOT NULL AND salary NOT IN ('', 'NA')
 GROUP BY professional HAVING count(*) >= 10

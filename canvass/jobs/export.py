@@ -118,7 +118,7 @@ WITH r AS ("""
          regexp_replace(salary, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS salary
   FROM r WHERE respondent IS DISTINCT FROM 'Respondent'
 )
-SELECT wave, country, CAST(count(*) AS BIGINT) AS n, sum(CAST(salary AS DOUBLE)) / count(*) AS avg_salary
+SELECT wave, country, CAST(count(*) AS BIGINT) AS n, CAST(sum(CAST(salary AS DECIMAL(38,6))) AS DOUBLE) / count(*) AS avg_salary
 FROM t
 WHERE country IS NOT NULL AND country NOT IN ('', 'NA') AND salary IS NOT NULL AND salary NOT IN ('', 'NA')
 GROUP BY wave, country ORDER BY wave, avg_salary DESC, country

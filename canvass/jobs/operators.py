@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.functions.answers import in_category, is_answered, split_answers, trim_answer
-from canvass.functions.numbers import to_number
+from canvass.functions.numbers import to_exact_number, to_number
 from canvass.layout import COMPUTING_MAJORS, HEADER_TEXTS, PROFESSIONAL_DEVELOPER, UNITED_STATES
 from canvass.operators.aggregate import category_share, count_matching, group_mean, min_group_size, value_counts
 from canvass.operators.order import key_order, top_k_with_place, value_order, with_global_place
@@ -97,8 +97,8 @@ WITH rows AS (
   SELECT education, regexp_replace(salary, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS salary
   FROM responses WHERE respondent IS DISTINCT FROM 'Respondent'
 )
-SELECT education, CAST(count(*) AS BIGINT) AS n, sum(CAST(salary AS DOUBLE)) AS total,
-       sum(CAST(salary AS DOUBLE)) / count(*) AS mean
+SELECT education, CAST(count(*) AS BIGINT) AS n, CAST(sum(CAST(salary AS DECIMAL(38,6))) AS DOUBLE) AS total,
+       CAST(sum(CAST(salary AS DECIMAL(38,6))) AS DOUBLE) / count(*) AS mean
 FROM rows WHERE salary IS NOT NULL AND salary NOT IN ('', 'NA')
 GROUP BY education
 """
@@ -109,7 +109,7 @@ WITH rows AS (
          regexp_replace(salary, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS salary
   FROM responses WHERE respondent IS DISTINCT FROM 'Respondent'
 )
-SELECT country, CAST(count(*) AS BIGINT) AS n, sum(CAST(salary AS DOUBLE)) / count(*) AS avg_salary
+SELECT country, CAST(count(*) AS BIGINT) AS n, CAST(sum(CAST(salary AS DECIMAL(38,6))) AS DOUBLE) / count(*) AS avg_salary
 FROM rows
 WHERE country IS NOT NULL AND country NOT IN ('', 'NA') AND salary IS NOT NULL AND salary NOT IN ('', 'NA')
 GROUP BY country HAVING count(*) >= 10
@@ -215,7 +215,7 @@ def run_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_group_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, sum and mean of salaries per raw education value."""
     rows = read_responses(spark, tables_dir).where(not_header() & salary_answered())
-    values = rows.select("education", F.when(salary_answered(), to_number("salary")).alias("salary_value"))
+    values = rows.select("education", F.when(salary_answered(), to_exact_number("salary")).alias("salary_value"))
     return group_mean(values, "education", "salary_value")
 
 

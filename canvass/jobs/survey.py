@@ -58,7 +58,7 @@ WITH rows AS (
          regexp_replace(salary, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS salary
   FROM responses WHERE respondent IS DISTINCT FROM 'Respondent'
 )
-SELECT country, sum(CAST(salary AS DOUBLE)) / count(*) AS avg_salary
+SELECT country, CAST(sum(CAST(salary AS DECIMAL(38,6))) AS DOUBLE) / count(*) AS avg_salary
 FROM rows
 WHERE country IS NOT NULL AND country NOT IN ('', 'NA') AND salary IS NOT NULL AND salary NOT IN ('', 'NA')
 GROUP BY country HAVING count(*) >= 10
@@ -72,7 +72,7 @@ WITH rows AS (
          regexp_replace(salary, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS salary
   FROM responses WHERE respondent IS DISTINCT FROM 'Respondent'
 )
-SELECT education, sum(CAST(salary AS DOUBLE)) / count(*) AS avg_salary
+SELECT education, CAST(sum(CAST(salary AS DECIMAL(38,6))) AS DOUBLE) / count(*) AS avg_salary
 FROM rows
 WHERE country = 'United States' AND salary IS NOT NULL AND salary NOT IN ('', 'NA')
 GROUP BY education HAVING count(*) >= 10
@@ -84,7 +84,7 @@ WITH rows AS (
   SELECT country, regexp_replace(salary, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS salary
   FROM responses WHERE respondent IS DISTINCT FROM 'Respondent'
 )
-SELECT country, sum(CAST(salary AS DOUBLE)) / count(*) AS avg_salary
+SELECT country, CAST(sum(CAST(salary AS DECIMAL(38,6))) AS DOUBLE) / count(*) AS avg_salary
 FROM rows WHERE salary IS NOT NULL AND salary NOT IN ('', 'NA')
 GROUP BY country ORDER BY country NULLS FIRST
 """
@@ -94,7 +94,7 @@ WITH rows AS (
   SELECT parent_education, regexp_replace(salary, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS salary
   FROM responses WHERE respondent IS DISTINCT FROM 'Respondent'
 )
-SELECT parent_education, sum(CAST(salary AS DOUBLE)) / count(*) AS avg_salary
+SELECT parent_education, CAST(sum(CAST(salary AS DECIMAL(38,6))) AS DOUBLE) / count(*) AS avg_salary
 FROM rows
 WHERE parent_education IS NOT NULL AND parent_education NOT IN ('', 'NA')
   AND salary IS NOT NULL AND salary NOT IN ('', 'NA')

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canvass.functions.answers import answer_items
-from canvass.functions.numbers import to_number
+from canvass.functions.numbers import to_exact_number
 from canvass.operators.aggregate import category_share, min_group_size
 from canvass.operators.order import top_k
 
@@ -57,11 +57,13 @@ def mean_by(
     """Count ``n`` and mean ``avg_salary`` of a numeric answer per group of the keys.
 
     Only rows meeting ``used`` contribute, and the text is read as a number
-    only for those rows, so text in unused rows can never fail the job. With
+    only for those rows, so text in unused rows can never fail the job. The
+    sum is exact (decimal), so the mean does not depend on partitioning. With
     ``min_count``, groups with fewer contributing rows are left out.
     """
-    value = F.when(used, to_number(value_text))
+    value = F.when(used, to_exact_number(value_text))
     rows = df.where(used).select(*[expr.alias(name) for name, expr in keys.items()], value.alias("_value"))
     means = rows.groupBy(*keys.keys()).agg(F.count("_value").alias("n"), F.sum("_value").alias("_total"))
-    means = means.where(F.col("n") > 0).select(*keys.keys(), "n", (F.col("_total") / F.col("n")).alias("avg_salary"))
+    mean = F.col("_total").cast("double") / F.col("n")
+    means = means.where(F.col("n") > 0).select(*keys.keys(), "n", mean.alias("avg_salary"))
     return means if min_count is None else min_group_size(means, "n", min_count)
