@@ -10,7 +10,7 @@ the tests compare the jobs with them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 
 from canvass.plans import survey
 from canvass.session import output_path
@@ -142,3 +142,33 @@ def run_salary_by_parent_education(spark: SparkSession, tables_dir: str) -> Data
     """Mean salary per parents' education level in key order, written to ``salary_by_parent_education/``."""
     result = survey.salary_by_parent_education(read_responses(spark, tables_dir))
     return publish(result, output_path(spark, "salary_by_parent_education"), "parent_education", "avg_salary")
+
+
+def run_survey_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All seven reports over one scan, each written to ``survey_report/<report>/``.
+
+    Returns every report's rows as (report, place, key, value), the value as a
+    double, in report and place order.
+    """
+    from pyspark.sql import functions as F
+
+    from canvass.plans import report
+
+    groups = report.report_groups(read_responses(spark, tables_dir)).checkpoint(eager=True)
+    summaries = []
+    for name in report.REPORTS:
+        key, value = report.result_columns(name)
+        saved = publish(report.finish(groups, name), output_path(spark, "survey_report", name), key, value)
+        numbered = saved.withColumn("_order", F.monotonically_increasing_id())
+        summaries.append(
+            numbered.select(
+                F.lit(name).alias("report"),
+                F.row_number().over(Window.orderBy("_order")).alias("place"),
+                F.col(key).cast("string").alias("key"),
+                F.col(value).cast("double").alias("value"),
+            )
+        )
+    combined = summaries[0]
+    for frame in summaries[1:]:
+        combined = combined.unionByName(frame)
+    return combined
