@@ -47,6 +47,27 @@ def top_answers(df: DataFrame, column: str, item: str, k: int) -> DataFrame:
     return top_k(answer_counts(df, column, item), "n", item, k)
 
 
+def salary_totals(df: DataFrame, keys: Mapping[str, Column], value_text: Column, used: Column) -> DataFrame:
+    """Per group of the keys: contributing rows ``n`` and their exact decimal ``total``.
+
+    Only rows meeting ``used`` contribute, and the text is read as a number
+    only for those rows, so text in unused rows can never fail the job. The
+    totals are exact decimals: they merge across tasks, batches and restarts
+    in any order and still give the same mean.
+    """
+    value = F.when(used, to_exact_number(value_text))
+    rows = df.where(used).select(*[expr.alias(name) for name, expr in keys.items()], value.alias("_value"))
+    return rows.groupBy(*keys.keys()).agg(F.count("_value").alias("n"), F.sum("_value").alias("total"))
+
+
+def means_from_totals(totals: DataFrame, keys: Iterable[str], min_count: int | None = None) -> DataFrame:
+    """Mean ``avg_salary`` of each group from its exact total; groups below ``min_count`` are left out."""
+    keys = list(keys)
+    mean = F.col("total").cast("double") / F.col("n")
+    means = totals.where(F.col("n") > 0).select(*keys, "n", mean.alias("avg_salary"))
+    return means if min_count is None else min_group_size(means, "n", min_count)
+
+
 def mean_by(
     df: DataFrame,
     keys: Mapping[str, Column],
@@ -56,14 +77,7 @@ def mean_by(
 ) -> DataFrame:
     """Count ``n`` and mean ``avg_salary`` of a numeric answer per group of the keys.
 
-    Only rows meeting ``used`` contribute, and the text is read as a number
-    only for those rows, so text in unused rows can never fail the job. The
-    sum is exact (decimal), so the mean does not depend on partitioning. With
-    ``min_count``, groups with fewer contributing rows are left out.
+    The sum is exact (decimal), so the mean does not depend on partitioning.
+    With ``min_count``, groups with fewer contributing rows are left out.
     """
-    value = F.when(used, to_exact_number(value_text))
-    rows = df.where(used).select(*[expr.alias(name) for name, expr in keys.items()], value.alias("_value"))
-    means = rows.groupBy(*keys.keys()).agg(F.count("_value").alias("n"), F.sum("_value").alias("_total"))
-    mean = F.col("_total").cast("double") / F.col("n")
-    means = means.where(F.col("n") > 0).select(*keys.keys(), "n", mean.alias("avg_salary"))
-    return means if min_count is None else min_group_size(means, "n", min_count)
+    return means_from_totals(salary_totals(df, keys, value_text, used), keys.keys(), min_count)
