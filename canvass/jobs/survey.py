@@ -11,8 +11,9 @@ the tests compare the jobs with them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from canvass.plans import survey
+from canvass.plans import report, survey
 from canvass.session import output_path
 from canvass.sources.results import publish
 from canvass.sources.tables import read_responses
@@ -150,10 +151,6 @@ def run_survey_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns every report's rows as (report, place, key, value), the value as a
     double, in report and place order.
     """
-    from pyspark.sql import functions as F
-
-    from canvass.plans import report
-
     groups = report.report_groups(read_responses(spark, tables_dir)).checkpoint(eager=True)
     summaries = []
     for name in report.REPORTS:

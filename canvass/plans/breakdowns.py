@@ -96,8 +96,9 @@ def language_share(survey: DataFrame) -> DataFrame:
 
     Answering rows have at least one language item. One pass counts both:
     each answering row emits one marker entry and one entry per distinct item,
-    so the denominator is an aggregate of the same shuffle, and it reaches the
-    per-item rows as a scalar subquery rather than a join.
+    so the denominator is an aggregate of the same shuffle. The counts (one
+    row per item) are checkpointed, and the denominator reaches the per-item
+    rows as a scalar subquery over them rather than a join or a second scan.
     """
     items = F.array_distinct(answer_items(F.col("languages")))
     rows = survey.where(not_header()).select(items.alias("items")).where(F.size("items") > 0)
@@ -109,6 +110,7 @@ def language_share(survey: DataFrame) -> DataFrame:
         rows.select(F.explode(entries).alias("e"))
         .groupBy(F.col("e.marker").alias("marker"), F.col("e.language").alias("language"))
         .agg(F.count(F.lit(1)).alias("n_rows"))
+        .checkpoint(eager=True)
     )
     answering = counts.where(F.col("marker")).select(F.sum("n_rows")).scalar()
     return counts.where(~F.col("marker")).select("language", "n_rows", (F.col("n_rows") / answering).alias("share"))
