@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canvass.functions.answers import is_answered, trim_answer
@@ -11,22 +11,38 @@ from canvass.operators.order import value_order, with_global_place
 from canvass.plans.survey import not_header
 
 
+def answered_cell(cell: Column, marker: Column) -> Column:
+    """True when a cell holds an answer: not null, and trimmed neither empty nor the missing marker.
+
+    Most cells carry no padding, so they are decided without trimming; only
+    cells that start or end with a character up to U+0020 are trimmed, which
+    spares copying long free-text answers.
+    """
+    padded = (F.substring(cell, 1, 1) <= F.lit(" ")) | (F.substring(cell, -1, 1) <= F.lit(" "))
+    trimmed = trim_answer(cell)
+    return (
+        F.when(cell.isNull() | (cell == F.lit("")) | cell.eqNullSafe(marker), F.lit(False))
+        .when(~padded, F.lit(True))
+        .otherwise((trimmed != F.lit("")) & ~trimmed.eqNullSafe(marker))
+    )
+
+
 def answer_completeness(survey: DataFrame, catalog: DataFrame) -> DataFrame:
     """Share of respondents who answered each survey question.
 
     A cell is answered when it is not null and its trimmed text is neither
     empty nor the position's own missing marker from the catalog. Each row
-    emits its trimmed cells with their positions (one generator step inside
-    the scan stage), the catalog's markers are joined by position (the
-    catalog has one row per position, so Spark broadcasts it), and the counts
-    are aggregated per position with partial aggregation before the shuffle.
-    The catalog drives the output, so every position appears even for an
-    empty survey, with a null share.
+    emits its cells with their positions (one generator step inside the scan
+    stage), the catalog's markers are joined by position (the catalog has one
+    row per position, so Spark broadcasts it), and the counts are aggregated
+    per position with partial aggregation before the shuffle. The catalog
+    drives the output, so every position appears even for an empty survey,
+    with a null share.
     """
     rows = survey.where(not_header())
-    cells = rows.select(F.posexplode(F.array(*[trim_answer(F.col(f"`{name}`")) for name in survey.columns])).alias("pos", "cell"))
+    cells = rows.select(F.posexplode(F.array(*[F.col(f"`{name}`") for name in survey.columns])).alias("pos", "cell"))
     markers = catalog.select("pos", "na_text")
-    answered = F.col("cell").isNotNull() & (F.col("cell") != F.lit("")) & ~F.col("cell").eqNullSafe(F.col("na_text"))
+    answered = answered_cell(F.col("cell"), F.col("na_text"))
     counts = (
         cells.join(markers, "pos", "left")
         .groupBy("pos")

@@ -76,3 +76,14 @@ def test_format_value_matches_shortest_round_trip(spark):
     for v, text in zip(values, got):
         if v is not None and v == v:
             assert float(text) == v
+
+
+def test_answered_cell_with_and_without_padding(spark):
+    from canvass.plans.quality import answered_cell
+
+    values = ["x", " NA", "NA", "\tNA\n", "", "  ", None, " x", "long text " * 500, "N A"]
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    got = [r.a for r in rows.select("i", answered_cell(F.col("v"), F.lit("NA")).alias("a")).orderBy("i").collect()]
+    assert got == [True, False, False, False, False, False, False, True, True, True]
+    no_marker = [r.a for r in rows.select("i", answered_cell(F.col("v"), F.lit(None).cast("string")).alias("a")).orderBy("i").collect()]
+    assert no_marker == [True, True, True, True, False, False, False, True, True, True]
