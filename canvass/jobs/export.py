@@ -213,7 +213,7 @@ def run_salary_by_country_per_wave(spark: SparkSession, tables_dir: str) -> Data
 
 def _export_report(spark: SparkSession, tables_dir: str, job: str, report, key: str, value: str) -> DataFrame:
     checked = load_export(spark, tables_dir, job)
-    return publish(report(passed(checked)), output_path(spark, job, "result"), key, value)
+    return publish(report(passed(checked)), output_path(spark, job, "result"), key, value, mode="overwrite")
 
 
 def run_export_cs_background_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -67,7 +67,7 @@ def run_rank_saved_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_write_result(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the top languages as text lines into ``write_result/`` and return the lines with their number."""
     path = output_path(spark, "write_result")
-    write_result(survey.top_languages(read_responses(spark, tables_dir)), path, "language", "n")
+    write_result(survey.top_languages(read_responses(spark, tables_dir)), path, "language", "n", mode="overwrite")
     lines = spark.read.text(path).withColumn("_order", F.monotonically_increasing_id())
     numbered = with_global_place(lines, [F.asc("_order")])
     return numbered.select("place", F.col("value").alias("line"))

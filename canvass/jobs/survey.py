@@ -106,43 +106,43 @@ GROUP BY parent_education ORDER BY parent_education
 def run_cs_background_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """CSBG ratio of professional developers, written to ``cs_background_ratio/``."""
     result = survey.cs_background_ratio(read_responses(spark, tables_dir))
-    return publish(result, output_path(spark, "cs_background_ratio"), "metric", "ratio")
+    return publish(result, output_path(spark, "cs_background_ratio"), "metric", "ratio", mode="overwrite")
 
 
 def run_top_ides(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten most mentioned IDEs, written to ``top_ides/``."""
     result = survey.top_ides(read_responses(spark, tables_dir))
-    return publish(result, output_path(spark, "top_ides"), "ide", "n")
+    return publish(result, output_path(spark, "top_ides"), "ide", "n", mode="overwrite")
 
 
 def run_top_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twenty most mentioned languages, written to ``top_languages/``."""
     result = survey.top_languages(read_responses(spark, tables_dir))
-    return publish(result, output_path(spark, "top_languages"), "language", "n")
+    return publish(result, output_path(spark, "top_languages"), "language", "n", mode="overwrite")
 
 
 def run_salary_by_country_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranked mean salary per country, written to ``salary_by_country_ranked/``."""
     result = survey.salary_by_country_ranked(read_responses(spark, tables_dir))
-    return publish(result, output_path(spark, "salary_by_country_ranked"), "country", "avg_salary")
+    return publish(result, output_path(spark, "salary_by_country_ranked"), "country", "avg_salary", mode="overwrite")
 
 
 def run_us_salary_by_education_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranked mean US salary per education level, written to ``us_salary_by_education_ranked/``."""
     result = survey.us_salary_by_education_ranked(read_responses(spark, tables_dir))
-    return publish(result, output_path(spark, "us_salary_by_education_ranked"), "education", "avg_salary")
+    return publish(result, output_path(spark, "us_salary_by_education_ranked"), "education", "avg_salary", mode="overwrite")
 
 
 def run_salary_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean salary per raw country value in key order, written to ``salary_by_country/``."""
     result = survey.salary_by_country(read_responses(spark, tables_dir))
-    return publish(result, output_path(spark, "salary_by_country"), "country", "avg_salary")
+    return publish(result, output_path(spark, "salary_by_country"), "country", "avg_salary", mode="overwrite")
 
 
 def run_salary_by_parent_education(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean salary per parents' education level in key order, written to ``salary_by_parent_education/``."""
     result = survey.salary_by_parent_education(read_responses(spark, tables_dir))
-    return publish(result, output_path(spark, "salary_by_parent_education"), "parent_education", "avg_salary")
+    return publish(result, output_path(spark, "salary_by_parent_education"), "parent_education", "avg_salary", mode="overwrite")
 
 
 def run_survey_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,7 +155,7 @@ def run_survey_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     summaries = []
     for name in report.REPORTS:
         key, value = report.result_columns(name)
-        saved = publish(report.finish(groups, name), output_path(spark, "survey_report", name), key, value)
+        saved = publish(report.finish(groups, name), output_path(spark, "survey_report", name), key, value, mode="overwrite")
         numbered = saved.withColumn("_order", F.monotonically_increasing_id())
         summaries.append(
             numbered.select(

@@ -33,23 +33,24 @@ def result_lines(df: DataFrame, key: str, value: str) -> DataFrame:
     return df.select(line.alias("value"))
 
 
-def write_result(df: DataFrame, path: str, key: str, value: str, mode: str = "overwrite") -> None:
+def write_result(df: DataFrame, path: str, key: str, value: str, mode: str = "errorifexists") -> None:
     """Write a result as key TAB value lines in one text file, in row order.
 
     The result is a table of groups, so one file is small; it is written from
-    one task after the result has been computed in parallel.
+    one task after the result has been computed in parallel. An existing
+    folder is an error unless ``mode="overwrite"`` asks to replace it.
     """
     result_lines(df, key, value).coalesce(1).write.mode(mode).text(path)
 
 
-def publish(result: DataFrame, path: str, key: str, value: str) -> DataFrame:
+def publish(result: DataFrame, path: str, key: str, value: str, mode: str = "errorifexists") -> DataFrame:
     """Compute a result once, write it as text lines, and return it.
 
     The result is checkpointed to the shared checkpoint folder, so writing it
     and returning it do not compute it twice and it survives lost executors.
     """
     saved = result.checkpoint(eager=True)
-    write_result(saved, path, key, value)
+    write_result(saved, path, key, value, mode)
     return saved
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -49,11 +51,13 @@ def test_written_result_round_trips_and_replaces(spark, scratch):
         [("Korea, South", 1e7), ("A_B", 5e-4), ("Plain", 88965.5172413793), (None, 50000.0)], "k string, v double"
     )
     saved = publish(df, path, "k", "v")
+    with pytest.raises(Exception):
+        write_result(df, path, "k", "v")
     assert saved.count() == 4
     back = read_result_files(spark, path).collect()
     assert [(r.label, r.measure) for r in back] == [("Korea, South", 1e7), ("A_B", 5e-4), ("Plain", 88965.5172413793), ("", 50000.0)]
     lines = [line.rstrip("\n") for f in sorted(os.listdir(path)) if f.startswith("part-") for line in open(os.path.join(path, f))]
     assert lines == ["Korea, South\t1.0E7", "A_B\t5.0E-4", "Plain\t88965.5172413793", "\t50000.0"]
-    write_result(df.limit(1), path, "k", "v")
+    write_result(df.limit(1), path, "k", "v", mode="overwrite")
     assert read_result_files(spark, path).count() == 1
     assert len([f for f in os.listdir(path) if f.startswith("part-")]) == 1

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB running that SQL.
+"""Every job that states its result in SQL returns the same rows as DuckDB running that SQL.
 
 Runs on the smallest scale and on the table copy with nulls, repeated rows and
 repeated keys.
@@ -17,7 +17,7 @@ from .conftest import canonical, duckdb_over
 MODULES = (survey, breakdowns, operators, export, saved)
 
 
-def reference_cases():
+def sql_cases():
     cases = []
     for module in MODULES:
         for attr in sorted(dir(module)):
@@ -35,8 +35,8 @@ def same(a, b) -> bool:
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.001"])
-@pytest.mark.parametrize("module,name", reference_cases())
-def test_job_matches_reference_sql(spark, data_dir, module, name, scale):
+@pytest.mark.parametrize("module,name", sql_cases())
+def test_job_matches_duckdb_sql(spark, data_dir, module, name, scale):
     tables = f"{data_dir}/{scale}"
     got = canonical(tuple(r) for r in getattr(module, "run_" + name)(spark, tables).collect())
     expected = canonical(duckdb_over(tables).sql(getattr(module, name.upper() + "_SQL")).fetchall())
