@@ -1,11 +1,14 @@
 """Runnable jobs over the raw export files (``export_lines``).
 
-Every end-to-end job first checks the export lines in one pass and writes
-them as a table partitioned by verdict: ``verdict=passed`` holds the parsed
-rows that feed the analyses, ``verdict=quarantined`` the failing lines with
-their reason. The analysis then reads the passed partition, so the quarantine
-and the report come from the same checked data, and the written table cuts
-the lineage before the report's shuffle.
+``validate_export_lines`` checks the export lines in one pass and writes them
+as a table partitioned by verdict: ``verdict=passed`` holds the parsed rows,
+``verdict=quarantined`` the failing lines with their reason.
+
+The end-to-end reports do not rewrite the export: one pass writes only the
+failing lines to the report's quarantine folder, and a second, read-only pass
+parses the lines again and aggregates the passing rows straight into the
+report. Parsing is a JVM regular expression per line, so reading twice costs
+less than writing and re-reading the whole parsed export at scale.
 
 The ``*_SQL`` constants state the results in DuckDB SQL over the same tables.
 """
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 from canvass.jobs import survey as survey_jobs
 from canvass.plans import exports, survey
 from canvass.session import output_path
-from canvass.sources.export_lines import check_export_lines, failing_lines, parse_export_lines
+from canvass.sources.export_lines import check_export_lines, failing_lines, parse_export_lines, passing_rows
 from canvass.sources.results import publish
 from canvass.sources.tables import read_table
 
@@ -170,11 +173,6 @@ def load_export(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def passed(checked: DataFrame) -> DataFrame:
-    """The parsed rows of the passing lines (partition-pruned read of the checked table)."""
-    return checked.where(F.col("verdict") == F.lit("passed"))
-
-
 def run_parse_export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every non-empty export line parsed into fields and the named survey answers."""
     return parse_export_lines(read_table(spark, tables_dir, "export_lines"))
@@ -191,8 +189,13 @@ def run_validate_export_lines(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def run_quarantine_summary_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantined lines per file and reason, written next to the quarantine table."""
-    checked = load_export(spark, tables_dir, "quarantine_summary_by_file")
+    """Quarantined lines per file and reason, written next to the quarantine table.
+
+    One pass writes the quarantine (failing lines only); a second aggregates
+    every line's verdict per file and reason, with partial aggregation.
+    """
+    quarantine_and_pass(spark, tables_dir, "quarantine_summary_by_file")
+    checked = check_export_lines(read_table(spark, tables_dir, "export_lines"))
     summary = exports.quarantine_summary_by_file(checked)
     path = output_path(spark, "quarantine_summary_by_file", "summary")
     summary.write.mode("overwrite").parquet(path)
@@ -207,13 +210,22 @@ def run_check_export_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_salary_by_country_per_wave(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean salary per survey week and country, late files counted in their own week."""
-    checked = load_export(spark, tables_dir, "salary_by_country_per_wave")
-    return exports.salary_by_country_per_wave(passed(checked))
+    rows = quarantine_and_pass(spark, tables_dir, "salary_by_country_per_wave")
+    return exports.salary_by_country_per_wave(rows)
+
+
+def quarantine_and_pass(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    """Write the failing export lines to ``<job>/quarantine`` and return the passing parsed rows (lazily)."""
+    lines = read_table(spark, tables_dir, "export_lines")
+    checked = check_export_lines(lines)
+    failing = checked.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line_no", "landed_at", "reason", "line")
+    failing.write.mode("overwrite").parquet(output_path(spark, job, "quarantine"))
+    return passing_rows(check_export_lines(lines))
 
 
 def _export_report(spark: SparkSession, tables_dir: str, job: str, report, key: str, value: str) -> DataFrame:
-    checked = load_export(spark, tables_dir, job)
-    return publish(report(passed(checked)), output_path(spark, job, "result"), key, value, mode="overwrite")
+    rows = quarantine_and_pass(spark, tables_dir, job)
+    return publish(report(rows), output_path(spark, job, "result"), key, value, mode="overwrite")
 
 
 def run_export_cs_background_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
