@@ -30,9 +30,13 @@ def cohort_share(df: DataFrame, cohort: Column | None, column: str, values: Iter
 
 
 def answer_mentions(df: DataFrame, column: str, item: str, keys: Mapping[str, Column] | None = None) -> DataFrame:
-    """One row per item mention of a multi-select answer, with optional group keys."""
+    """One row per item mention of a multi-select answer, with optional group keys.
+
+    The keys are computed once per row before the explode, not once per mention.
+    """
     keys = dict(keys or {})
-    return df.select(*[expr.alias(name) for name, expr in keys.items()], F.explode(answer_items(F.col(column))).alias(item))
+    rows = df.select(*[expr.alias(name) for name, expr in keys.items()], answer_items(F.col(column)).alias("_items"))
+    return rows.select(*keys.keys(), F.explode("_items").alias(item))
 
 
 def answer_counts(df: DataFrame, column: str, item: str, keys: Mapping[str, Column] | None = None) -> DataFrame:
