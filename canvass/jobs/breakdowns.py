@@ -194,6 +194,15 @@ FROM counts ORDER BY place
 """
 
 
+DUPLICATE_RESPONDENTS_SQL = r"""
+WITH survey AS (
+  SELECT * FROM responses WHERE respondent IS DISTINCT FROM 'Respondent'
+)
+SELECT respondent, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT survey) AS BIGINT) AS distinct_rows
+FROM survey GROUP BY respondent HAVING count(*) > 1
+"""
+
+
 def run_salary_by_country_and_education(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean salary per country and education pair with at least ten salaries."""
     return breakdowns.salary_by_country_and_education(read_responses(spark, tables_dir))
@@ -252,3 +261,8 @@ def run_answer_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_respondents_by_country_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Survey rows per country, largest first, with places."""
     return quality.respondents_by_country_ranked(read_responses(spark, tables_dir))
+
+
+def run_duplicate_respondents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Respondent ids on more than one row, for cleaning resubmitted forms."""
+    return quality.duplicate_respondents(read_responses(spark, tables_dir))

@@ -72,3 +72,27 @@ def respondents_by_country_ranked(survey: DataFrame) -> DataFrame:
     country = trim_answer("country")
     rows = survey.where(not_header() & is_answered(country)).select(country.alias("country"))
     return with_global_place(value_counts(rows, "country"), value_order("n", "country"))
+
+
+def duplicate_respondents(survey: DataFrame) -> DataFrame:
+    """Respondent ids that occur on more than one row, with their row and distinct-row counts.
+
+    ``rows`` counts every row of the id; ``distinct_rows`` counts its different
+    records, so ``rows > distinct_rows`` marks exact resubmissions and
+    ``distinct_rows > 1`` marks ids reused for different answers. Each record
+    is reduced to a 96-bit fingerprint (64-bit xxHash and 32-bit Murmur3 of
+    every answer interleaved with its null flag, so a value cannot shift
+    between positions around nulls), and rows are counted per (id,
+    fingerprint) with partial aggregation before the per-id count: the
+    shuffle carries fingerprints, not whole records, and a form resubmitted
+    many times costs one partial row per task. Two different records of one
+    id would have to collide in all 96 bits to be counted as one.
+    """
+    rows = survey.where(not_header())
+    parts = [part for name in survey.columns for part in (F.col(f"`{name}`"), F.col(f"`{name}`").isNull())]
+    record = F.struct(F.xxhash64(*parts), F.hash(*parts))
+    per_record = rows.groupBy("respondent", record.alias("_record")).agg(F.count(F.lit(1)).alias("_n"))
+    per_id = per_record.groupBy("respondent").agg(
+        F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
+    )
+    return per_id.where(F.col("rows") > 1).select("respondent", "rows", "distinct_rows")
