@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from canvass.jobs import survey as survey_jobs
 from canvass.plans import exports, survey
+from canvass.plans import report as report_plans
 from canvass.session import output_path
 from canvass.sources.export_lines import check_export_lines, failing_lines, parse_export_lines, passing_rows
 from canvass.sources.results import publish
@@ -277,3 +278,15 @@ def run_export_salary_by_parent_education(spark: SparkSession, tables_dir: str)
         "parent_education",
         "avg_salary",
     )
+
+
+def run_export_survey_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All seven reports from the raw export files with one validation pass.
+
+    The failing lines go to ``export_survey_report/quarantine``; the passing
+    rows feed one aggregation of every report's groups, and the seven
+    results are written to ``export_survey_report/<report>/``.
+    """
+    rows = quarantine_and_pass(spark, tables_dir, "export_survey_report")
+    groups = report_plans.report_groups(rows).checkpoint(eager=True)
+    return survey_jobs.publish_reports(spark, groups, "export_survey_report")

@@ -145,17 +145,17 @@ def run_salary_by_parent_education(spark: SparkSession, tables_dir: str) -> Data
     return publish(result, output_path(spark, "salary_by_parent_education"), "parent_education", "avg_salary", mode="overwrite")
 
 
-def run_survey_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All seven reports over one scan, each written to ``survey_report/<report>/``.
+def publish_reports(spark: SparkSession, groups: DataFrame, folder: str) -> DataFrame:
+    """Finish and write the seven reports from aggregated report groups into ``<folder>/<report>/``.
 
-    Returns every report's rows as (report, place, key, value), the value as a
-    double, in report and place order.
+    Returns every report's rows as (report, place, key, value), the value as
+    a double, in report and place order. Each report's rows are numbered in
+    one task: a report has one row per group.
     """
-    groups = report.report_groups(read_responses(spark, tables_dir)).checkpoint(eager=True)
     summaries = []
     for name in report.REPORTS:
         key, value = report.result_columns(name)
-        saved = publish(report.finish(groups, name), output_path(spark, "survey_report", name), key, value, mode="overwrite")
+        saved = publish(report.finish(groups, name), output_path(spark, folder, name), key, value, mode="overwrite")
         numbered = saved.withColumn("_order", F.monotonically_increasing_id())
         summaries.append(
             numbered.select(
@@ -169,3 +169,13 @@ def run_survey_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     for frame in summaries[1:]:
         combined = combined.unionByName(frame)
     return combined
+
+
+def run_survey_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All seven reports over one scan of ``responses``, each written to ``survey_report/<report>/``.
+
+    The groups of all reports come from one aggregation and are checkpointed;
+    the seven results are finished from that small table.
+    """
+    groups = report.report_groups(read_responses(spark, tables_dir)).checkpoint(eager=True)
+    return publish_reports(spark, groups, "survey_report")

@@ -86,3 +86,13 @@ def test_survey_report_equals_the_seven_reports(spark, data_dir):
     for name in ("cs_background_ratio", "top_ides", "salary_by_country_ranked", "us_salary_by_education_ranked", "salary_by_country", "salary_by_parent_education", "top_languages"):
         expected = [(None if r[0] is None else str(r[0]), float(r[1])) for r in getattr(survey, "run_" + name)(spark, tables).collect()]
         assert [(r.key, r.value) for r in combined if r.report == name] == expected
+
+
+def test_export_survey_report_equals_the_seven_export_reports(spark, data_dir):
+    from canvass.jobs import export
+
+    tables = f"{data_dir}/odd"
+    combined = export.run_export_survey_report(spark, tables).collect()
+    for name in ("cs_background_ratio", "top_ides", "top_languages", "salary_by_country_ranked", "us_salary_by_education_ranked", "salary_by_country", "salary_by_parent_education"):
+        expected = [(None if r[0] is None else str(r[0]), float(r[1])) for r in getattr(export, "run_export_" + name)(spark, tables).collect()]
+        assert [(r.key, r.value) for r in combined if r.report == name] == expected
