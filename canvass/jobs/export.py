@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from canvass.jobs import survey as survey_jobs
 from canvass.plans import exports, survey
 from canvass.plans import report as report_plans
-from canvass.session import output_path
+from canvass.session import checkpointed, output_path
 from canvass.sources.export_lines import check_export_lines, failing_lines, parse_export_lines, passing_rows
 from canvass.sources.results import publish
 from canvass.sources.tables import read_table
@@ -288,5 +288,5 @@ def run_export_survey_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     results are written to ``export_survey_report/<report>/``.
     """
     rows = quarantine_and_pass(spark, tables_dir, "export_survey_report")
-    groups = report_plans.report_groups(rows).checkpoint(eager=True)
+    groups = checkpointed(report_plans.report_groups(rows))
     return survey_jobs.publish_reports(spark, groups, "export_survey_report")

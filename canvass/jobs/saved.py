@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from canvass.functions.numbers import format_value
 from canvass.operators.order import with_global_place
 from canvass.plans import saved, survey
-from canvass.session import output_path
+from canvass.session import checkpointed, output_path
 from canvass.sources.results import read_result, write_result
 from canvass.sources.tables import read_responses, read_table
 
@@ -58,7 +58,7 @@ def run_rank_saved_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     Rankings go to ``rank_saved_results/kind=<kind>/run=<run>/``, one file per
     run in rank order: all rows of a run share one task, sorted by place.
     """
-    ranked = saved.rank_saved_results(read_result(read_table(spark, tables_dir, "result_lines"))).checkpoint(eager=True)
+    ranked = checkpointed(saved.rank_saved_results(read_result(read_table(spark, tables_dir, "result_lines"))))
     lines = saved.ranked_run_lines(ranked).repartition("kind", "run").sortWithinPartitions("kind", "run", "place")
     lines.drop("place").write.mode("overwrite").partitionBy("kind", "run").text(output_path(spark, "rank_saved_results"))
     return ranked.orderBy("run_name", "place")

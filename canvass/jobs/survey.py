@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from canvass.plans import report, survey
-from canvass.session import output_path
+from canvass.session import checkpointed, output_path
 from canvass.sources.results import publish
 from canvass.sources.tables import read_responses
 
@@ -177,5 +177,5 @@ def run_survey_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     The groups of all reports come from one aggregation and are checkpointed;
     the seven results are finished from that small table.
     """
-    groups = report.report_groups(read_responses(spark, tables_dir)).checkpoint(eager=True)
+    groups = checkpointed(report.report_groups(read_responses(spark, tables_dir)))
     return publish_reports(spark, groups, "survey_report")

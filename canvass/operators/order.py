@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from canvass.session import checkpointed
+
 
 def value_order(value: str, key: str | Sequence[str]) -> list[Column]:
     """Measure descending, then key ascending in code point order with null keys last."""
@@ -55,11 +57,8 @@ def with_global_place(df: DataFrame, order: Sequence[Column], name: str = "place
     sorted rows are checkpointed so that both uses see the same partitions;
     only one row per partition is broadcast. The result keeps the sorted order.
     """
-    ordered = (
-        df.orderBy(*order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_row", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+    ordered = checkpointed(
+        df.orderBy(*order).withColumn("_part", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id())
     )
     starts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"), F.min("_row").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

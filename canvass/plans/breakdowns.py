@@ -16,6 +16,7 @@ from canvass.layout import COMPUTING_MAJORS, PROFESSIONAL_DEVELOPER, UNITED_STAT
 from canvass.operators.order import order_by_key, order_by_value, top_k, top_k_per_group, value_order
 from canvass.plans.analyses import answer_counts, mean_by
 from canvass.plans.survey import not_header, salary_answered
+from canvass.session import checkpointed
 
 
 def salary_by_country_and_education(survey: DataFrame, min_count: int = 10) -> DataFrame:
@@ -110,8 +111,8 @@ def language_share(survey: DataFrame) -> DataFrame:
         rows.select(F.explode(entries).alias("e"))
         .groupBy(F.col("e.marker").alias("marker"), F.col("e.language").alias("language"))
         .agg(F.count(F.lit(1)).alias("n_rows"))
-        .checkpoint(eager=True)
     )
+    counts = checkpointed(counts)
     answering = counts.where(F.col("marker")).select(F.sum("n_rows")).scalar()
     return counts.where(~F.col("marker")).select("language", "n_rows", (F.col("n_rows") / answering).alias("share"))
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "spark.canvass.output.dir"
 
@@ -67,3 +68,17 @@ def output_path(spark: SparkSession, *parts: str) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the output root for one run of a job."""
     return output_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute a DataFrame once and save it to the shared checkpoint folder, cutting its lineage.
+
+    A reliable checkpoint writes its files in a second job after the first
+    one computes the rows; persisting first lets that second job read the
+    computed rows instead of running the plan again.
+    """
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
