@@ -1,14 +1,13 @@
 """Runnable jobs over the raw export files (``export_lines``).
 
-``validate_export_lines`` checks the export lines in one pass and writes them
-as a table partitioned by verdict: ``verdict=passed`` holds the parsed rows,
-``verdict=quarantined`` the failing lines with their reason.
-
-The end-to-end reports do not rewrite the export: one pass writes only the
-failing lines to the report's quarantine folder, and a second, read-only pass
-parses the lines again and aggregates the passing rows straight into the
-report. Parsing is a JVM regular expression per line, so reading twice costs
-less than writing and re-reading the whole parsed export at scale.
+Every end-to-end job parses and checks the export lines once and writes them
+as a table partitioned by verdict: ``verdict=passed`` holds the parsed rows
+(the nine named answers and the line's place, not the long free-text
+fields), ``verdict=quarantined`` the failing lines with their reason and raw
+text. The report then reads only the passed partition. The written table is
+a small projection of the raw lines, so writing it once costs less than
+parsing every line a second time, and it cuts the lineage before the
+report's shuffle.
 
 The ``*_SQL`` constants state the results in DuckDB SQL over the same tables.
 """
@@ -22,7 +21,7 @@ from canvass.jobs import survey as survey_jobs
 from canvass.plans import exports, survey
 from canvass.plans import report as report_plans
 from canvass.session import checkpointed, output_path
-from canvass.sources.export_lines import check_export_lines, failing_lines, parse_export_lines, passing_rows
+from canvass.sources.export_lines import check_export_lines, failing_lines, parse_export_lines
 from canvass.sources.results import publish
 from canvass.sources.tables import read_table
 
@@ -192,11 +191,10 @@ def run_validate_export_lines(spark: SparkSession, tables_dir: str) -> DataFrame
 def run_quarantine_summary_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined lines per file and reason, written next to the quarantine table.
 
-    One pass writes the quarantine (failing lines only); a second aggregates
-    every line's verdict per file and reason, with partial aggregation.
+    The checked lines (with the quarantine partition) are written once; the
+    summary aggregates every line's verdict per file and reason from them.
     """
-    quarantine_and_pass(spark, tables_dir, "quarantine_summary_by_file")
-    checked = check_export_lines(read_table(spark, tables_dir, "export_lines"))
+    checked = load_export(spark, tables_dir, "quarantine_summary_by_file")
     summary = exports.quarantine_summary_by_file(checked)
     path = output_path(spark, "quarantine_summary_by_file", "summary")
     summary.write.mode("overwrite").parquet(path)
@@ -211,21 +209,17 @@ def run_check_export_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_salary_by_country_per_wave(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean salary per survey week and country, late files counted in their own week."""
-    rows = quarantine_and_pass(spark, tables_dir, "salary_by_country_per_wave")
+    rows = passed(load_export(spark, tables_dir, "salary_by_country_per_wave"))
     return exports.salary_by_country_per_wave(rows)
 
 
-def quarantine_and_pass(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
-    """Write the failing export lines to ``<job>/quarantine`` and return the passing parsed rows (lazily)."""
-    lines = read_table(spark, tables_dir, "export_lines")
-    checked = check_export_lines(lines)
-    failing = checked.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line_no", "landed_at", "reason", "line")
-    failing.write.mode("overwrite").parquet(output_path(spark, job, "quarantine"))
-    return passing_rows(check_export_lines(lines))
+def passed(checked: DataFrame) -> DataFrame:
+    """The parsed rows of the passing lines (a partition-pruned read of the checked table)."""
+    return checked.where(F.col("verdict") == F.lit("passed"))
 
 
 def _export_report(spark: SparkSession, tables_dir: str, job: str, report, key: str, value: str) -> DataFrame:
-    rows = quarantine_and_pass(spark, tables_dir, job)
+    rows = passed(load_export(spark, tables_dir, job))
     return publish(report(rows), output_path(spark, job, "result"), key, value, mode="overwrite")
 
 
@@ -283,10 +277,11 @@ def run_export_salary_by_parent_education(spark: SparkSession, tables_dir: str)
 def run_export_survey_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All seven reports from the raw export files with one validation pass.
 
-    The failing lines go to ``export_survey_report/quarantine``; the passing
-    rows feed one aggregation of every report's groups, and the seven
-    results are written to ``export_survey_report/<report>/``.
+    The checked lines go to ``export_survey_report/checked_lines`` (with the
+    quarantine partition); the passing rows feed one aggregation of every
+    report's groups, and the seven results are written to
+    ``export_survey_report/<report>/``.
     """
-    rows = quarantine_and_pass(spark, tables_dir, "export_survey_report")
+    rows = passed(load_export(spark, tables_dir, "export_survey_report"))
     groups = checkpointed(report_plans.report_groups(rows))
     return survey_jobs.publish_reports(spark, groups, "export_survey_report")
