@@ -86,27 +86,19 @@ def double_text(value: float | None) -> str | None:
     return f"{prefix}{text[0]}.{text[1:] or '0'}E{point - 1}"
 
 
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once per row and hand it to ``body``, which may use it many times."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def _shortest_scientific(magnitude: Column) -> Column:
     """The shortest ``d.ddde±x`` text of a positive finite double that reads back to it exactly."""
     candidates = F.array(*[F.format_string(f"%.{k}e", magnitude) for k in range(17)])
     return F.get(F.filter(candidates, lambda text: text.cast("double") == magnitude), 0)
 
 
-def format_value(c: Column | str) -> Column:
-    """Render a double as unrounded text that reads back exactly to the same double.
-
-    Same format as :func:`double_text`, built from JVM expressions: the
-    JVM's own double-to-text conversion does not always choose the fewest
-    digits, so the value is printed at each precision from 1 to 17 significant
-    digits and the first that reads back exactly is kept. It is meant for
-    result tables after aggregation, whose size is the number of groups.
-    """
-    value = _col(c).cast("double")
-    magnitude = F.abs(value)
-    scientific = _shortest_scientific(magnitude)
-    digits = F.regexp_replace(F.regexp_replace(F.substring_index(scientific, "e", 1), r"\.", ""), "0+$", "")
-    digits = F.when(digits == F.lit(""), F.lit("0")).otherwise(digits)
-    exponent = F.substring_index(scientific, "e", -1).cast("int")
+def _layout(digits: Column, exponent: Column, magnitude: Column) -> Column:
+    """Significant digits and decimal exponent laid out as plain or ``E`` notation."""
     count = F.length(digits)
     point = exponent + F.lit(1)
     plain = (
@@ -116,7 +108,31 @@ def format_value(c: Column | str) -> Column:
     )
     fraction = F.when(count > 1, F.substr(digits, F.lit(2))).otherwise(F.lit("0"))
     exponential = F.concat(F.substring(digits, 1, 1), F.lit("."), fraction, F.lit("E"), exponent.cast("string"))
-    body = F.when((magnitude >= F.lit(1e-3)) & (magnitude < F.lit(1e7)), plain).otherwise(exponential)
+    return F.when((magnitude >= F.lit(1e-3)) & (magnitude < F.lit(1e7)), plain).otherwise(exponential)
+
+
+def _from_scientific(scientific: Column, magnitude: Column) -> Column:
+    mantissa = F.regexp_replace(F.regexp_replace(F.substring_index(scientific, "e", 1), r"\.", ""), "0+$", "")
+    parts = F.struct(
+        F.when(mantissa == F.lit(""), F.lit("0")).otherwise(mantissa).alias("digits"),
+        F.substring_index(scientific, "e", -1).cast("int").alias("exponent"),
+    )
+    return _let(parts, lambda p: _layout(p["digits"], p["exponent"], magnitude))
+
+
+def format_value(c: Column | str) -> Column:
+    """Render a double as unrounded text that reads back exactly to the same double.
+
+    Same format as :func:`double_text`, built from JVM expressions: the
+    JVM's own double-to-text conversion does not always choose the fewest
+    digits, so the value is printed at each precision from 1 to 17 significant
+    digits and the first that reads back exactly is kept. Intermediate values
+    are bound once per row. It is meant for result tables after aggregation,
+    whose size is the number of groups.
+    """
+    value = _col(c).cast("double")
+    magnitude = F.abs(value)
+    body = _let(_shortest_scientific(magnitude), lambda scientific: _from_scientific(scientific, magnitude))
     negative = value.cast("string").startswith("-")
     sign = F.when(negative, F.lit("-")).otherwise(F.lit(""))
     return (

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from canvass.plans import report, survey
 from canvass.session import checkpointed, output_path
-from canvass.sources.results import publish
+from canvass.sources.results import publish, result_line
 from canvass.sources.tables import read_responses
 
 CS_BACKGROUND_RATIO_SQL = r"""
@@ -146,29 +146,38 @@ def run_salary_by_parent_education(spark: SparkSession, tables_dir: str) -> Data
 
 
 def publish_reports(spark: SparkSession, groups: DataFrame, folder: str) -> DataFrame:
-    """Finish and write the seven reports from aggregated report groups into ``<folder>/<report>/``.
-
-    Returns every report's rows as (report, place, key, value), the value as
-    a double, in report and place order. Each report's rows are numbered in
-    one task: a report has one row per group.
+    """Finish the seven reports from aggregated report groups and write them in one job.
+
+    Each report's ``key<TAB>value`` lines go to ``<folder>/report=<report>/``,
+    one file per report in result order. Returns every report's rows as
+    (report, place, key, value), the value as a double, in report and place
+    order. The finished reports are small (one row per group), so they are
+    computed once into the shared checkpoint folder and read from there by
+    both the write and the returned rows.
     """
-    summaries = []
-    for name in report.REPORTS:
+    finished = []
+    for number, name in enumerate(report.REPORTS):
         key, value = report.result_columns(name)
-        saved = publish(report.finish(groups, name), output_path(spark, folder, name), key, value, mode="overwrite")
-        numbered = saved.withColumn("_order", F.monotonically_increasing_id())
-        summaries.append(
-            numbered.select(
+        rows = report.finish(groups, name)
+        finished.append(
+            rows.select(
+                F.lit(number).alias("_report_no"),
                 F.lit(name).alias("report"),
-                F.row_number().over(Window.orderBy("_order")).alias("place"),
                 F.col(key).cast("string").alias("key"),
                 F.col(value).cast("double").alias("value"),
+                result_line(rows, key, value).alias("line"),
             )
         )
-    combined = summaries[0]
-    for frame in summaries[1:]:
+    combined = finished[0]
+    for frame in finished[1:]:
         combined = combined.unionByName(frame)
-    return combined
+    combined = checkpointed(combined.withColumn("_order", F.monotonically_increasing_id()))
+    by_report = combined.repartition("report").sortWithinPartitions("report", "_order")
+    by_report.select("report", F.col("line").alias("value")).write.mode("overwrite").partitionBy("report").text(
+        output_path(spark, folder)
+    )
+    place = F.row_number().over(Window.partitionBy("report").orderBy("_order"))
+    return combined.withColumn("place", place).orderBy("_report_no", "place").select("report", "place", "key", "value")
 
 
 def run_survey_report(spark: SparkSession, tables_dir: str) -> DataFrame:

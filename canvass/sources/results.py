@@ -24,14 +24,18 @@ def value_text(df: DataFrame, value: str) -> Column:
     return F.col(value).cast("string")
 
 
-def result_lines(df: DataFrame, key: str, value: str) -> DataFrame:
-    """One ``key<TAB>value`` line per result row; a null key is written as empty text."""
-    line = F.concat(
+def result_line(df: DataFrame, key: str, value: str) -> Column:
+    """The ``key<TAB>value`` text of a result row; a null key is written as empty text."""
+    return F.concat(
         F.coalesce(F.col(key).cast("string"), F.lit("")),
         F.lit("\t"),
         F.coalesce(value_text(df, value), F.lit("")),
     )
-    return df.select(line.alias("value"))
+
+
+def result_lines(df: DataFrame, key: str, value: str) -> DataFrame:
+    """One ``key<TAB>value`` line per result row, in row order."""
+    return df.select(result_line(df, key, value).alias("value"))
 
 
 def write_result(df: DataFrame, path: str, key: str, value: str, mode: str = "errorifexists") -> None:
