@@ -151,10 +151,13 @@ def publish_reports(spark: SparkSession, groups: DataFrame, folder: str) -> Data
     Each report's ``key<TAB>value`` lines go to ``<folder>/report=<report>/``,
     one file per report in result order. Returns every report's rows as
     (report, place, key, value), the value as a double, in report and place
-    order. The finished reports are small (one row per group), so they are
-    computed once into the shared checkpoint folder and read from there by
-    both the write and the returned rows.
+    order. The groups are the reports' own output rows (one per group), and
+    every report is written as one file, so they are finished in a single
+    partition: the reports' sorts then need no range exchange. The finished
+    reports are computed once into the shared checkpoint folder and read from
+    there by both the write and the returned rows.
     """
+    groups = groups.coalesce(1)
     finished = []
     for number, name in enumerate(report.REPORTS):
         key, value = report.result_columns(name)

@@ -37,18 +37,33 @@ def _entry(report: str, key: Column, value: Column | None = None) -> Column:
 
 
 def report_groups(survey: DataFrame) -> DataFrame:
-    """One row per (report, key): contributions ``n`` and exact salary ``total``."""
+    """One row per (report, key): contributions ``n`` and exact salary ``total``.
+
+    The answers several reports share (the parsed salary, the trimmed
+    country, the multi-select items) are computed once per row in a
+    projection before the contributions are built from them.
+    """
     header_free = not_header()
-    salary = F.when(header_free & salary_answered(), to_exact_number(trim_answer("salary")))
-    country = trim_answer("country")
-    cohort = F.col("professional") == F.lit(PROFESSIONAL_DEVELOPER)
-    computing = F.when(in_category(F.col("major"), COMPUTING_MAJORS), F.lit("match")).otherwise(F.lit("other"))
+    no_items = F.array().cast("array<string>")
+    prepared = survey.select(
+        (F.col("professional") == F.lit(PROFESSIONAL_DEVELOPER)).alias("cohort"),
+        F.when(in_category(F.col("major"), COMPUTING_MAJORS), F.lit("match")).otherwise(F.lit("other")).alias("computing"),
+        trim_answer("country").alias("country_trimmed"),
+        F.col("country"),
+        trim_answer("education").alias("education"),
+        F.col("parent_education"),
+        F.when(header_free & salary_answered(), to_exact_number(trim_answer("salary"))).alias("salary"),
+        F.when(header_free, answer_items("ides")).otherwise(no_items).alias("ides"),
+        F.when(header_free, answer_items("languages")).otherwise(no_items).alias("languages"),
+    )
+    salary = F.col("salary")
+    country = F.col("country_trimmed")
     singles = F.array(
-        F.when(cohort, _entry("cs_background_ratio", computing)),
+        F.when(F.col("cohort"), _entry("cs_background_ratio", F.col("computing"))),
         F.when(salary.isNotNull() & is_answered(country), _entry("salary_by_country_ranked", country, salary)),
         F.when(
             salary.isNotNull() & (country == F.lit(UNITED_STATES)),
-            _entry("us_salary_by_education_ranked", trim_answer("education"), salary),
+            _entry("us_salary_by_education_ranked", F.col("education"), salary),
         ),
         F.when(salary.isNotNull(), _entry("salary_by_country", F.col("country"), salary)),
         F.when(
@@ -56,14 +71,12 @@ def report_groups(survey: DataFrame) -> DataFrame:
             _entry("salary_by_parent_education", F.col("parent_education"), salary),
         ),
     )
-    ides = F.when(header_free, answer_items("ides")).otherwise(F.array().cast("array<string>"))
-    languages = F.when(header_free, answer_items("languages")).otherwise(F.array().cast("array<string>"))
     entries = F.concat(
         F.filter(singles, lambda e: e.isNotNull()),
-        F.transform(ides, lambda item: _entry("top_ides", item)),
-        F.transform(languages, lambda item: _entry("top_languages", item)),
+        F.transform("ides", lambda item: _entry("top_ides", item)),
+        F.transform("languages", lambda item: _entry("top_languages", item)),
     )
-    tagged = survey.select(F.explode(entries).alias("e")).select("e.report", "e.key", "e.value")
+    tagged = prepared.select(F.explode(entries).alias("e")).select("e.report", "e.key", "e.value")
     return tagged.groupBy("report", "key").agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("total"))
 
 
