@@ -9,6 +9,7 @@ from canvass.operators.order import (
     top_k,
     top_k_per_group,
     value_order,
+    with_distributed_place_in_group,
     with_global_place,
     with_place_in_group,
 )
@@ -42,6 +43,7 @@ __all__ = [
     "top_k_with_place",
     "value_counts",
     "value_order",
+    "with_distributed_place_in_group",
     "with_global_place",
     "with_place_in_group",
 ]

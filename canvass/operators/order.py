@@ -72,12 +72,51 @@ def with_global_place(df: DataFrame, order: Sequence[Column], name: str = "place
 
 
 def with_place_in_group(df: DataFrame, group: str | Sequence[str], order: Sequence[Column], name: str = "place") -> DataFrame:
-    """Add the 1-based place of every row within its group."""
+    """Add the 1-based place of every row within its group, for groups of bounded size.
+
+    A window per group: every row of a group is numbered in one task. Use
+    :func:`with_distributed_place_in_group` when one group may hold a large
+    share of all rows.
+    """
     groups = [group] if isinstance(group, str) else list(group)
     window = Window.partitionBy(*groups).orderBy(*order)
     return df.withColumn(name, F.row_number().over(window))
 
 
+def with_distributed_place_in_group(
+    df: DataFrame, group: str | Sequence[str], order: Sequence[Column], name: str = "place"
+) -> DataFrame:
+    """Add the 1-based place of every row within its group, spreading large groups over many tasks.
+
+    Rows are range-partitioned and sorted by (group, order), so a large group
+    spans several sorted partitions. Rows are numbered within each partition,
+    and each (partition, group) piece is shifted by the rows of the same group
+    in earlier partitions. The shift table has one row per (partition, group)
+    piece, at most the number of partitions plus the number of groups; Spark
+    broadcasts it when it is small and joins it by sort-merge otherwise.
+    """
+    groups = [group] if isinstance(group, str) else list(group)
+    ordered = checkpointed(
+        df.orderBy(*[F.asc_nulls_first(g) for g in groups], *order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_row", F.monotonically_increasing_id())
+    )
+    pieces = ordered.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_rows"), F.min("_row").alias("_first"))
+    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = pieces.select(
+        F.col("_part").alias("_shift_part"),
+        *[F.col(g).alias(f"_shift_{i}") for i, g in enumerate(groups)],
+        "_first",
+        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"),
+    )
+    condition = F.col("_part") == F.col("_shift_part")
+    for i, g in enumerate(groups):
+        condition = condition & F.col(g).eqNullSafe(F.col(f"_shift_{i}"))
+    place = (F.col("_offset") + F.col("_row") - F.col("_first") + F.lit(1)).cast("int")
+    joined = ordered.join(shifts, condition).withColumn(name, place)
+    return joined.drop("_part", "_row", "_first", "_offset", "_shift_part", *[f"_shift_{i}" for i in range(len(groups))])
+
+
 def top_k_per_group(df: DataFrame, group: str | Sequence[str], order: Sequence[Column], k: int, name: str = "place") -> DataFrame:
     """The first k rows of every group in the given order, with their place.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canvass.functions.numbers import format_value
-from canvass.operators.order import with_place_in_group
+from canvass.operators.order import with_distributed_place_in_group
 
 
 def latest_per_label(results: DataFrame) -> DataFrame:
@@ -17,12 +17,13 @@ def latest_per_label(results: DataFrame) -> DataFrame:
 def rank_saved_results(results: DataFrame) -> DataFrame:
     """Re-rank every run's labels by measure, highest first, ties by label; not-a-number last.
 
-    Labels are compared and returned exactly as saved. The ranking is a
-    window per run over one row per label, so a run's work grows with its
-    number of labels, not with its number of saved lines.
+    Labels are compared and returned exactly as saved. Lines are first
+    reduced to one row per (run, label) with partial aggregation; the places
+    are then numbered over range-sorted partitions, so even a run holding a
+    large share of all labels is ranked by many tasks.
     """
     order = [F.isnan("measure").asc(), F.desc("measure"), F.asc("label")]
-    ranked = with_place_in_group(latest_per_label(results), "run_name", order)
+    ranked = with_distributed_place_in_group(latest_per_label(results), "run_name", order)
     return ranked.select("run_name", "label", "measure", "place")
 
 

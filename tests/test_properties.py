@@ -61,3 +61,18 @@ def test_written_result_round_trips_and_replaces(spark, scratch):
     write_result(df.limit(1), path, "k", "v", mode="overwrite")
     assert read_result_files(spark, path).count() == 1
     assert len([f for f in os.listdir(path) if f.startswith("part-")]) == 1
+
+
+def test_distributed_place_in_group_equals_window_numbering(spark):
+    from canvass.operators.order import with_distributed_place_in_group
+
+    # One hot group holding most rows, many small groups and a null group.
+    rows = [("hot", f"k{i}", (i * 37) % 101) for i in range(3000)]
+    rows += [(f"g{i % 50}", f"k{i}", i % 7) for i in range(400)]
+    rows += [(None, f"k{i}", i) for i in range(5)]
+    df = spark.createDataFrame(rows, "g string, k string, n int").repartition(6)
+    order = [F.desc("n"), F.asc("k")]
+    got = {(r.g, r.k, r.place) for r in with_distributed_place_in_group(df, "g", order).collect()}
+    window = Window.partitionBy("g").orderBy(*order)
+    expected = {(r.g, r.k, r.place) for r in df.withColumn("place", F.row_number().over(window)).collect()}
+    assert got == expected
