@@ -110,3 +110,20 @@ def test_ingest_loads_each_line_exactly_once_across_restarts(spark, landing, scr
     quarantine = spark.read.parquet(f"{work}/quarantine").groupBy("reason").count().collect()
     assert {r.reason: r["count"] for r in quarantine} == {"blank": 1, "short": 1, "bad_salary": 1}
     assert table.where(F.col("respondent") == "Respondent").count() == 0
+
+
+def test_stream_reads_raw_csv_export_files(spark, scratch):
+    folder = os.path.join(scratch, "raw-landing")
+    rows = [r for f in FILES for r in f]
+    by_file = {}
+    for name, _, _, text in rows:
+        by_file.setdefault(name, []).append(text)
+    for number, (name, texts) in enumerate(by_file.items()):
+        path = os.path.join(folder, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as out:
+            out.write("\n".join(texts) + "\n")
+    glob = os.path.join(folder, "exports", "*", "*.csv")
+    waves = exports.stream_salary_by_country_per_wave(spark, glob, os.path.join(scratch, "work-raw"), text=True).collect()
+    expected = export_plans.salary_by_country_per_wave(passing_rows(check_export_lines(all_lines(spark, FILES))))
+    assert [tuple(r) for r in waves] == [tuple(r) for r in expected.collect()]
