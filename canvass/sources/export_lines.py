@@ -13,7 +13,7 @@ schema of the export.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.functions.answers import trim_answer
@@ -107,3 +107,37 @@ def is_header_line() -> Column:
 def wave_of(file_name: Column) -> Column:
     """The survey week a file belongs to, from the ``wave-WW`` segment of its path."""
     return F.regexp_extract(file_name, WAVE_PATTERN, 1).cast("int")
+
+
+def lines_of_files(files: DataFrame) -> DataFrame:
+    """Export lines from whole export files: (line_id, file_name, line_no, landed_at, line).
+
+    ``files`` holds one row per file: ``value`` (the file's text), ``file_name``
+    and ``landed_at``. Lines end at ``\n`` (an ``\r`` before it is dropped);
+    a final line break does not start another line. ``line_id`` is a 64-bit
+    fingerprint of (file_name, line_no), stable across reruns. Each file is
+    split in one task, so this suits export files of bounded size.
+    """
+    body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
+    pieces = F.when(F.col("value") == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(body, r"\r?\n", -1))
+    numbered = files.select("file_name", "landed_at", F.posexplode(pieces).alias("index", "line"))
+    return numbered.select(
+        F.xxhash64("file_name", "index").alias("line_id"),
+        "file_name",
+        (F.col("index") + F.lit(1)).cast("bigint").alias("line_no"),
+        "landed_at",
+        "line",
+    )
+
+
+def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read raw CSV export files (a folder or glob) as export lines with their line numbers.
+
+    ``landed_at`` is each file's modification time.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        "value",
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+    )
+    return lines_of_files(files)

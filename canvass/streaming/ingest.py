@@ -49,9 +49,14 @@ def ingest_export_files(
     quarantine: str,
     checkpoint: str,
     files_per_batch: int | None = None,
+    text: bool = False,
 ) -> DataFrame:
-    """Load every file landed so far; returns the loaded table (header and failing lines left out)."""
-    checked = check_export_lines(read_landing(spark, landing, files_per_batch))
+    """Load every file landed so far; returns the loaded table (header and failing lines left out).
+
+    With ``text=True`` the landing files are the raw CSV exports, read whole
+    and split into numbered lines.
+    """
+    checked = check_export_lines(read_landing(spark, landing, files_per_batch, text))
 
     def load(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

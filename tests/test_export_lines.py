@@ -75,3 +75,30 @@ def test_wave_of_path(spark):
 def test_failure_reason_null_salary_on_long_line(spark):
     df = spark.createDataFrame([(200, None, "x")], "n int, s string, line string")
     assert df.select(failure_reason(F.col("n"), F.col("s"), F.col("line")).alias("r")).first().r is None
+
+
+def test_read_export_files_numbers_lines(spark, scratch):
+    import os
+
+    from canvass.sources.export_lines import read_export_files
+
+    folder = os.path.join(scratch, "raw-export", "wave-02")
+    os.makedirs(folder)
+    # Made-up export text: CRLF endings, a blank line, a quoted comma, no final line break.
+    with open(os.path.join(folder, "part-1.csv"), "w", newline="") as out:
+        out.write('Respondent,Country\r\n1,"Korea, South"\r\n\r\n2,Ularia')
+    with open(os.path.join(folder, "part-2.csv"), "w") as out:
+        out.write("3,Sildia\n")
+    with open(os.path.join(folder, "part-3.csv"), "w") as out:
+        out.write("")
+    rows = read_export_files(spark, os.path.join(scratch, "raw-export", "*", "*.csv")).collect()
+    got = sorted((os.path.basename(r.file_name), r.line_no, r.line) for r in rows)
+    assert got == [
+        ("part-1.csv", 1, "Respondent,Country"),
+        ("part-1.csv", 2, '1,"Korea, South"'),
+        ("part-1.csv", 3, ""),
+        ("part-1.csv", 4, "2,Ularia"),
+        ("part-2.csv", 1, "3,Sildia"),
+    ]
+    assert len({r.line_id for r in rows}) == len(rows)
+    assert all(r.landed_at is not None for r in rows)

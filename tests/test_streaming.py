@@ -127,3 +127,25 @@ def test_stream_reads_raw_csv_export_files(spark, scratch):
     waves = exports.stream_salary_by_country_per_wave(spark, glob, os.path.join(scratch, "work-raw"), text=True).collect()
     expected = export_plans.salary_by_country_per_wave(passing_rows(check_export_lines(all_lines(spark, FILES))))
     assert [tuple(r) for r in waves] == [tuple(r) for r in expected.collect()]
+
+
+def test_ingest_reads_raw_csv_export_files_with_line_numbers(spark, scratch):
+    folder = os.path.join(scratch, "raw-ingest")
+    for name, rows in ((f[0][0], f) for f in FILES):
+        path = os.path.join(folder, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as out:
+            out.write("\n".join(text for _, _, _, text in rows) + "\n")
+    work = os.path.join(scratch, "work-raw-ingest")
+    table = ingest.ingest_export_files(
+        spark, os.path.join(folder, "exports", "*", "*.csv"), f"{work}/table", f"{work}/quarantine", f"{work}/checkpoint", text=True
+    )
+    got = sorted((r.file_name.split("exports/")[-1], r.line_no, r.respondent) for r in table.collect())
+    expected = sorted(
+        (name, line_no, text.split(",")[0])
+        for f in FILES
+        for name, line_no, _, text in f
+        if text and not text.startswith("Respondent") and text != "1,2,3" and '"1,000"' not in text
+    )
+    assert [g[0].split("exports/")[-1] for g in got] == [e[0].split("exports/")[-1] for e in expected]
+    assert [(g[1], g[2]) for g in got] == [(e[1], e[2]) for e in expected]
