@@ -8,12 +8,12 @@ Labels that contain a tab or a line break cannot round-trip this format.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from canvass.functions.numbers import format_value
+from canvass.session import checkpointed
 
 
 def value_text(df: DataFrame, value: str) -> Column:
@@ -51,14 +51,14 @@ def write_result(df: DataFrame, path: str, key: str, value: str, mode: str = "er
 def publish(result: DataFrame, path: str, key: str, value: str, mode: str = "errorifexists") -> DataFrame:
     """Compute a result once, write it as text lines, and return it.
 
-    The result is persisted before it is written, so the write computes it
-    and the returned DataFrame reads the stored rows instead of running the
-    plan again. A result has one row per group; if an executor holding part
-    of it is lost, Spark recomputes that part from its lineage.
+    The result is checkpointed to the shared checkpoint folder, so the write
+    and the returned rows read the same computed rows, nothing is left in the
+    session's cache (a later run over new data computes afresh), and the rows
+    survive lost executors.
     """
-    result.persist(StorageLevel.MEMORY_AND_DISK)
-    write_result(result, path, key, value, mode)
-    return result
+    saved = checkpointed(result)
+    write_result(saved, path, key, value, mode)
+    return saved
 
 
 def parse_result_lines(lines: DataFrame, line: str = "line") -> DataFrame:
