@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from canvass.layout import RECORD_WIDTH, record_columns
+from canvass.sources.tables import table_path
 
 
 def survey_schema(width: int = RECORD_WIDTH) -> StructType:
@@ -38,3 +39,13 @@ def read_survey_csv(spark: SparkSession, path: str, width: int = RECORD_WIDTH, m
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
+
+
+def write_responses_table(spark: SparkSession, csv_path: str, tables_dir: str, mode: str = "errorifexists") -> None:
+    """Convert survey CSV exports into the ``responses`` Parquet table of a tables folder.
+
+    The jobs then read the answers they use column by column instead of
+    parsing every CSV line again. An existing table is an error unless
+    ``mode="overwrite"`` asks to replace it.
+    """
+    read_survey_csv(spark, csv_path).write.mode(mode).parquet(table_path(tables_dir, "responses"))

@@ -37,3 +37,17 @@ def test_csv_export_reads_positions_and_feeds_reports(spark, scratch):
     ranked = [tuple(r) for r in survey.salary_by_country_ranked(df).collect()]
     assert ranked == [("Korea, South", 1000.0)]
     assert [tuple(r) for r in survey.cs_background_ratio(df).collect()] == [("CSBG ratio", 1.0)]
+
+
+def test_csv_export_converts_to_a_responses_table(spark, scratch):
+    from canvass.jobs import survey as jobs
+    from canvass.sources.survey_csv import write_responses_table
+
+    folder = os.path.join(scratch, "csv-convert")
+    os.makedirs(folder)
+    rows = [record({0: str(i), 3: "Ularia", 152: str(1000 * (i + 1))}) for i in range(10)]
+    with open(os.path.join(folder, "part-1.csv"), "w") as out:
+        out.write("\n".join(rows) + "\n")
+    tables = os.path.join(scratch, "csv-tables")
+    write_responses_table(spark, folder, tables)
+    assert [tuple(r) for r in jobs.run_salary_by_country_ranked(spark, tables).collect()] == [("Ularia", 5500.0)]
