@@ -203,6 +203,27 @@ FROM survey GROUP BY respondent HAVING count(*) > 1
 """
 
 
+SALARY_QUARTILES_BY_COUNTRY_SQL = r"""
+WITH rows AS (
+  SELECT regexp_replace(country, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS country,
+         regexp_replace(salary, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS salary
+  FROM responses WHERE respondent IS DISTINCT FROM 'Respondent'
+), used AS (
+  SELECT country, CAST(salary AS DOUBLE) AS salary FROM rows
+  WHERE country IS NOT NULL AND country NOT IN ('', 'NA') AND salary IS NOT NULL AND salary NOT IN ('', 'NA')
+), ranked AS (
+  SELECT country, salary, row_number() OVER (PARTITION BY country ORDER BY salary) AS rk,
+         count(*) OVER (PARTITION BY country) AS n
+  FROM used
+)
+SELECT country, CAST(n AS BIGINT) AS n,
+       max(CASE WHEN rk = ceil(n * 0.25) THEN salary END) AS q1,
+       max(CASE WHEN rk = ceil(n * 0.5) THEN salary END) AS median,
+       max(CASE WHEN rk = ceil(n * 0.75) THEN salary END) AS q3
+FROM ranked WHERE n >= 10 GROUP BY country, n ORDER BY country
+"""
+
+
 def run_salary_by_country_and_education(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean salary per country and education pair with at least ten salaries."""
     return breakdowns.salary_by_country_and_education(read_responses(spark, tables_dir))
@@ -266,3 +287,8 @@ def run_respondents_by_country_ranked(spark: SparkSession, tables_dir: str) -> D
 def run_duplicate_respondents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Respondent ids on more than one row, for cleaning resubmitted forms."""
     return quality.duplicate_respondents(read_responses(spark, tables_dir))
+
+
+def run_salary_quartiles_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact salary quartiles per country with at least ten salaries."""
+    return breakdowns.salary_quartiles_by_country(read_responses(spark, tables_dir))

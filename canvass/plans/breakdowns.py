@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from canvass.functions.answers import answer_items, in_category, is_answered, trim_answer
 from canvass.layout import COMPUTING_MAJORS, PROFESSIONAL_DEVELOPER, UNITED_STATES
-from canvass.operators.order import order_by_key, order_by_value, top_k, top_k_per_group, value_order
+from canvass.functions.numbers import to_number
+from canvass.operators.order import order_by_key, order_by_value, top_k, top_k_per_group, value_order, with_distributed_place_in_group
 from canvass.plans.analyses import answer_counts, mean_by
 from canvass.plans.survey import not_header, salary_answered
 from canvass.session import checkpointed
@@ -130,3 +131,28 @@ def salary_by_professional_status(survey: DataFrame, min_count: int = 10) -> Dat
     used = not_header() & F.col("professional").isNotNull() & salary_answered()
     means = mean_by(survey, {"professional": F.col("professional")}, trim_answer("salary"), used, min_count)
     return order_by_value(means, "avg_salary", "professional")
+
+
+def salary_quartiles_by_country(survey: DataFrame, min_count: int = 10) -> DataFrame:
+    """Exact salary quartiles per trimmed country with at least ``min_count`` salaries.
+
+    Nearest rank: with n salaries in ascending order, ``q1``, ``median`` and
+    ``q3`` are the salaries at ranks ceil(n/4), ceil(n/2) and ceil(3n/4). The
+    ranks are numbered over range-sorted partitions, so a country holding a
+    large share of the rows is ranked by many tasks instead of collecting its
+    salaries in one; the per-country sizes (one row per country) are joined
+    to the ranked rows, and only the three chosen rows per country are kept.
+    """
+    country = trim_answer("country")
+    used = not_header() & is_answered(country) & salary_answered()
+    rows = survey.where(used).select(country.alias("country"), F.when(used, to_number(trim_answer("salary"))).alias("salary"))
+    sizes = rows.groupBy("country").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= F.lit(min_count))
+    ranked = with_distributed_place_in_group(rows, "country", [F.asc("salary")], "rank").join(sizes, "country")
+    targets = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+    picked = ranked.where(
+        F.col("rank").isin(*[F.ceil(F.col("n") * F.lit(q)) for q in targets.values()])
+    )
+    summary = picked.groupBy("country", "n").agg(
+        *[F.max(F.when(F.col("rank") == F.ceil(F.col("n") * F.lit(q)), F.col("salary"))).alias(name) for name, q in targets.items()]
+    )
+    return summary.select("country", "n", "q1", "median", "q3").orderBy("country")
