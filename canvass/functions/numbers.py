@@ -35,25 +35,40 @@ def to_number(c: Column | str, na: str = NA) -> Column:
     )
 
 
-# Exact type of summed numeric answers: sums do not depend on the order of the rows.
-EXACT_SUM_TYPE = "decimal(38,6)"
+# A number for order-free sums: ``exact`` where this decimal type holds it exactly, else ``rest``.
+EXACT_SUM_TYPE = "struct<exact:decimal(38,6),rest:double>"
+# Sums have 32 whole digits: room for 10^17 numbers of this size.
+LARGEST_EXACT = 1e15
 
 
 def to_exact_number(c: Column | str, na: str = NA) -> Column:
-    """Like :func:`to_number`, but as an exact decimal, for sums that must not depend on row order.
+    """Like :func:`to_number`, but for :func:`exact_total`, whose sums do not depend on row order.
 
     Salaries carry cents, which binary doubles cannot hold exactly, so a
     double sum changes in its last bits with the partitioning. Decimal sums
     are exact and give the same mean on one core or a thousand executors.
+    Numbers too large or too fine for the decimal type are kept as doubles.
     """
     text = trim_answer(c)
     return (
         F.when(is_missing(text, na), F.lit(None).cast(EXACT_SUM_TYPE))
-        .when(is_decimal_text(text), text.cast(EXACT_SUM_TYPE))
+        .when(is_decimal_text(text), _exact_or_rest(text))
         .otherwise(F.raise_error(F.concat(F.lit("not a decimal number: "), F.coalesce(_col(c), F.lit("")))).cast(EXACT_SUM_TYPE))
     )
 
 
+def _exact_or_rest(text: Column) -> Column:
+    number, exact = text.cast("double"), text.try_cast("decimal(38,6)")
+    fits = F.coalesce((F.abs(number) < LARGEST_EXACT) & (exact.cast("double") == number), F.lit(False))
+    return F.struct(F.when(fits, exact).alias("exact"), F.when(~fits, number).alias("rest"))
+
+
+def exact_total(value: Column) -> Column:
+    """Sum of numbers from :func:`to_exact_number`, as a double; null without any number."""
+    exact, rest = F.sum(value["exact"]).cast("double"), F.sum(value["rest"])
+    return F.when(exact.isNull(), rest).when(rest.isNull(), exact).otherwise(exact + rest)
+
+
 def double_text(value: float | None) -> str | None:
     """Print a double in the saved-result format with the fewest digits that read back.
 

@@ -55,11 +55,12 @@ def run_read_result(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_rank_saved_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every earlier run re-ranked by value, each run's ranking written as text lines.
 
-    Rankings go to ``rank_saved_results/kind=<kind>/run=<run>/``, one file per
-    run in rank order: all rows of a run share one task, sorted by place.
+    Rankings go to ``rank_saved_results/kind=<kind>/run=<run>/`` in rank order.
+    A run with very many labels is spread over several tasks and files, whose
+    names sort in rank order.
     """
     ranked = checkpointed(saved.rank_saved_results(read_result(read_table(spark, tables_dir, "result_lines"))))
-    lines = saved.ranked_run_lines(ranked).repartition("kind", "run").sortWithinPartitions("kind", "run", "place")
+    lines = saved.ranked_run_lines(ranked).repartitionByRange("kind", "run", "place").sortWithinPartitions("kind", "run", "place")
     lines.drop("place").write.mode("overwrite").partitionBy("kind", "run").text(output_path(spark, "rank_saved_results"))
     return ranked.orderBy("run_name", "place")
 

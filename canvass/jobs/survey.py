@@ -10,9 +10,10 @@ the tests compare the jobs with them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canvass.operators.order import with_distributed_place_in_group
 from canvass.plans import report, survey
 from canvass.session import checkpointed, output_path
 from canvass.sources.results import publish, result_line
@@ -151,13 +152,10 @@ def publish_reports(spark: SparkSession, groups: DataFrame, folder: str) -> Data
     Each report's ``key<TAB>value`` lines go to ``<folder>/report=<report>/``,
     one file per report in result order. Returns every report's rows as
     (report, place, key, value), the value as a double, in report and place
-    order. The groups are the reports' own output rows (one per group), and
-    every report is written as one file, so they are finished in a single
-    partition: the reports' sorts then need no range exchange. The finished
-    reports are computed once into the shared checkpoint folder and read from
-    there by both the write and the returned rows.
+    order. Each report is sorted over all tasks. The finished reports are
+    computed once into the shared checkpoint folder and read from there by
+    both the write and the returned rows.
     """
-    groups = groups.coalesce(1)
     finished = []
     for number, name in enumerate(report.REPORTS):
         key, value = report.result_columns(name)
@@ -179,8 +177,8 @@ def publish_reports(spark: SparkSession, groups: DataFrame, folder: str) -> Data
     by_report.select("report", F.col("line").alias("value")).write.mode("overwrite").partitionBy("report").text(
         output_path(spark, folder)
     )
-    place = F.row_number().over(Window.partitionBy("report").orderBy("_order"))
-    return combined.withColumn("place", place).orderBy("_report_no", "place").select("report", "place", "key", "value")
+    placed = with_distributed_place_in_group(combined, "_report_no", [F.asc("_order")])
+    return placed.orderBy("_report_no", "place").select("report", F.col("place").cast("int").alias("place"), "key", "value")
 
 
 def run_survey_report(spark: SparkSession, tables_dir: str) -> DataFrame:

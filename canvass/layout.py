@@ -56,7 +56,7 @@ TRIM_CHARACTERS = "".join(chr(code) for code in range(0x21))
 
 # A decimal number: optional sign, digits with an optional fraction or a
 # fraction alone, and an optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def position_column(position: int) -> str:

@@ -11,8 +11,10 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from canvass.functions.answers import in_category
+from canvass.functions.numbers import exact_total
 
 
 def count_matching(df: DataFrame, predicate: Column, total: str = "total", matching: str = "matching") -> DataFrame:
@@ -42,13 +44,14 @@ def group_mean(df: DataFrame, keys: str | list[str], value: str, with_total: boo
     """Count, sum and true mean of a numeric column per group; null values are left out.
 
     The mean is the total over all rows of the group divided by their number,
-    never a mean of partial means. Give the values as exact decimals (see
-    ``to_exact_number``) and the total is exact in any row order; it is
+    never a mean of partial means. Give the values as exact numbers (see
+    ``to_exact_number``) and the total is the same in any row order; it is
     returned as a double.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     v = F.col(value)
-    out = df.where(v.isNotNull()).groupBy(*keys).agg(F.count(v).alias("n"), F.sum(v).alias("_sum"))
+    total = exact_total(v) if isinstance(df.schema[value].dataType, StructType) else F.sum(v)
+    out = df.where(v.isNotNull()).groupBy(*keys).agg(F.count(v).alias("n"), total.alias("_sum"))
     out = out.select(*keys, "n", F.col("_sum").cast("double").alias("total"))
     out = out.withColumn("mean", F.col("total") / F.col("n"))
     return out if with_total else out.drop("total")

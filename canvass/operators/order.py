@@ -86,7 +86,7 @@ def with_place_in_group(df: DataFrame, group: str | Sequence[str], order: Sequen
 def with_distributed_place_in_group(
     df: DataFrame, group: str | Sequence[str], order: Sequence[Column], name: str = "place"
 ) -> DataFrame:
-    """Add the 1-based place of every row within its group, spreading large groups over many tasks.
+    """Add the 1-based place (bigint) of every row within its group, spreading large groups over many tasks.
 
     Rows are range-partitioned and sorted by (group, order), so a large group
     spans several sorted partitions. Rows are numbered within each partition,
@@ -112,7 +112,7 @@ def with_distributed_place_in_group(
     condition = F.col("_part") == F.col("_shift_part")
     for i, g in enumerate(groups):
         condition = condition & F.col(g).eqNullSafe(F.col(f"_shift_{i}"))
-    place = (F.col("_offset") + F.col("_row") - F.col("_first") + F.lit(1)).cast("int")
+    place = F.col("_offset") + F.col("_row") - F.col("_first") + F.lit(1)
     joined = ordered.join(shifts, condition).withColumn(name, place)
     return joined.drop("_part", "_row", "_first", "_offset", "_shift_part", *[f"_shift_{i}" for i in range(len(groups))])
 

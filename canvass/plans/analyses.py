@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canvass.functions.answers import answer_items
-from canvass.functions.numbers import to_exact_number
+from canvass.functions.numbers import exact_total, to_exact_number
 from canvass.operators.aggregate import category_share, min_group_size
 from canvass.operators.order import top_k
 
@@ -52,16 +52,21 @@ def top_answers(df: DataFrame, column: str, item: str, k: int) -> DataFrame:
 
 
 def salary_totals(df: DataFrame, keys: Mapping[str, Column], value_text: Column, used: Column) -> DataFrame:
-    """Per group of the keys: contributing rows ``n`` and their exact decimal ``total``.
+    """Per group of the keys: contributing rows ``n`` and their ``total``.
 
     Only rows meeting ``used`` contribute, and the text is read as a number
     only for those rows, so text in unused rows can never fail the job. The
-    totals are exact decimals: they merge across tasks, batches and restarts
+    sums behind the totals are exact decimals: they merge across tasks, batches and restarts
     in any order and still give the same mean.
     """
     value = F.when(used, to_exact_number(value_text))
     rows = df.where(used).select(*[expr.alias(name) for name, expr in keys.items()], value.alias("_value"))
-    return rows.groupBy(*keys.keys()).agg(F.count("_value").alias("n"), F.sum("_value").alias("total"))
+    return total_by(rows, keys)
+
+
+def total_by(rows: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """Count ``n`` and ``total`` of the parsed numbers in ``_value`` per group of the keys."""
+    return rows.groupBy(*keys).agg(F.count("_value").alias("n"), exact_total(F.col("_value")).alias("total"))
 
 
 def means_from_totals(totals: DataFrame, keys: Iterable[str], min_count: int | None = None) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from canvass.functions.answers import answer_items, in_category, is_answered, trim_answer
 from canvass.layout import COMPUTING_MAJORS, PROFESSIONAL_DEVELOPER, UNITED_STATES
-from canvass.functions.numbers import to_number
+from canvass.functions.numbers import to_exact_number, to_number
 from canvass.operators.order import order_by_key, order_by_value, top_k, top_k_per_group, value_order, with_distributed_place_in_group
-from canvass.plans.analyses import answer_counts, mean_by
+from canvass.plans.analyses import means_from_totals, total_by, answer_counts, mean_by
 from canvass.plans.survey import not_header, salary_answered
 from canvass.session import checkpointed
 
@@ -47,8 +47,10 @@ def salary_by_item(survey: DataFrame, column: str, item: str, min_count: int = 1
     ``min_count`` contributions.
     """
     used = not_header() & salary_answered()
-    rows = survey.where(used).select(F.explode(answer_items(F.col(column))).alias(item), "salary")
-    means = mean_by(rows, {item: F.col(item)}, trim_answer("salary"), F.lit(True), min_count)
+    salary = F.when(used, to_exact_number("salary")).alias("_value")
+    rows = survey.where(used).select(answer_items(F.col(column)).alias("items"), salary)
+    mentions = rows.select(F.explode("items").alias(item), "_value")
+    means = means_from_totals(total_by(mentions, [item]), [item], min_count)
     return order_by_value(means, "avg_salary", item)
 
 

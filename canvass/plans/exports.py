@@ -46,28 +46,14 @@ def check_export_headers(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per export file: how many header lines it has, whether it starts with one, and whether all match.
 
     A header line matches when it has exactly as many fields as the layout and
-    every field equals the catalog's header text of its position. Header
-    lines are few, so only they are exploded into (position, field) and
-    joined to the catalog by position.
+    every field equals the catalog's header text of its position. The catalog's
+    headers are one array, joined as a single row, so every line is parsed once.
     """
-    parsed = parse_fields(lines).withColumn("is_header", is_header_line())
-    per_file = parsed.groupBy("file_name").agg(
+    headers = catalog.agg(F.transform(F.array_sort(F.collect_list(F.struct("pos", "header"))), lambda h: h["header"]).alias("expected"))
+    parsed = parse_fields(lines).select("file_name", "line_no", "fields", is_header_line().alias("is_header"))
+    matches = F.coalesce((F.size("fields") == F.lit(RECORD_WIDTH)) & (F.col("fields") == F.col("expected")), F.lit(False))
+    return parsed.join(F.broadcast(headers)).groupBy("file_name").agg(
         F.count_if("is_header").alias("header_lines"),
         F.coalesce(F.bool_or((F.col("line_no") == 1) & F.col("is_header")), F.lit(False)).alias("first_is_header"),
-    )
-    headers = parsed.where("is_header").select("file_name", "line_id", "n_fields", F.posexplode("fields").alias("pos", "field"))
-    expected = catalog.select("pos", F.col("header").alias("expected"))
-    per_line = (
-        headers.join(expected, "pos", "left")
-        .groupBy("file_name", "line_id")
-        .agg(
-            F.first("n_fields").alias("n_fields"),
-            F.count_if(~F.col("field").eqNullSafe(F.col("expected"))).alias("mismatches"),
-        )
-        .withColumn("matches", (F.col("n_fields") == F.lit(RECORD_WIDTH)) & (F.col("mismatches") == 0))
-    )
-    matched = per_line.groupBy("file_name").agg(F.bool_and("matches").alias("headers_match"))
-    return (
-        per_file.join(matched, "file_name", "left")
-        .select("file_name", "header_lines", "first_is_header", F.coalesce("headers_match", F.lit(True)).alias("headers_match"))
+        F.bool_and(~F.col("is_header") | matches).alias("headers_match"),
     )

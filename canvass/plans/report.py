@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canvass.functions.answers import answer_items, in_category, is_answered, trim_answer
-from canvass.functions.numbers import EXACT_SUM_TYPE, to_exact_number
+from canvass.functions.numbers import EXACT_SUM_TYPE, exact_total, to_exact_number
 from canvass.layout import COMPUTING_MAJORS, CSBG_LABEL, PROFESSIONAL_DEVELOPER, UNITED_STATES
 from canvass.operators.order import key_order, top_k, value_order
 from canvass.plans.survey import not_header, salary_answered
@@ -77,7 +77,7 @@ def report_groups(survey: DataFrame) -> DataFrame:
         F.transform("languages", lambda item: _entry("top_languages", item)),
     )
     tagged = prepared.select(F.explode(entries).alias("e")).select("e.report", "e.key", "e.value")
-    return tagged.groupBy("report", "key").agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("total"))
+    return tagged.groupBy("report", "key").agg(F.count(F.lit(1)).alias("n"), exact_total(F.col("value")).alias("total"))
 
 
 def finish(groups: DataFrame, report: str) -> DataFrame:

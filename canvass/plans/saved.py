@@ -24,19 +24,19 @@ def rank_saved_results(results: DataFrame) -> DataFrame:
     """
     order = [F.isnan("measure").asc(), F.desc("measure"), F.asc("label")]
     ranked = with_distributed_place_in_group(latest_per_label(results), "run_name", order)
-    return ranked.select("run_name", "label", "measure", "place")
+    return ranked.select("run_name", "label", "measure", F.col("place").cast("int").alias("place"))
 
 
 def ranked_run_lines(ranked: DataFrame) -> DataFrame:
     """Each run's ranking as ``label<TAB>measure`` text lines, sorted by run and place.
 
-    The run name is split into its kind and run folder (``country_avg`` and
+    The run name is split at its first slash into kind and run (``country_avg`` and
     ``p000-run-0000``) so a partitioned text write gives one folder per run.
     """
     line = F.concat(F.col("label"), F.lit("\t"), format_value(F.col("measure")))
     return ranked.select(
         F.substring_index("run_name", "/", 1).alias("kind"),
-        F.substring_index("run_name", "/", -1).alias("run"),
+        F.regexp_replace("run_name", "^[^/]*/", "").alias("run"),
         "place",
         line.alias("value"),
     )

@@ -21,9 +21,9 @@ from canvass.functions.numbers import is_decimal_text
 from canvass.layout import HEADER_TEXTS, MIN_ANALYSIS_FIELDS, NA, POSITIONS, RESPONDENT_HEADER
 
 # One field: a comma, then a quoted field (doubled quotes inside) or a run of non-commas.
-# The quoted form is written as an unrolled loop so that long fields do not
-# recurse once per character in the JVM's regular-expression engine.
-FIELD_PATTERN = r',("[^"]*(?:""[^"]*)*"|[^,]*)'
+# The quoted form never gives characters back, so that long fields do not
+# recurse once per doubled quote in the JVM's regular-expression engine.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 # The wave number of an export file, from the ``wave-WW`` segment of its path.
 WAVE_PATTERN = r"wave-([0-9]+)"
@@ -105,8 +105,8 @@ def is_header_line() -> Column:
 
 
 def wave_of(file_name: Column) -> Column:
-    """The survey week a file belongs to, from the ``wave-WW`` segment of its path."""
-    return F.regexp_extract(file_name, WAVE_PATTERN, 1).cast("int")
+    """The survey week a file belongs to, from the ``wave-WW`` segment of its path; null without one."""
+    return F.regexp_extract(file_name, WAVE_PATTERN, 1).try_cast("int")
 
 
 def lines_of_files(files: DataFrame) -> DataFrame:
@@ -118,7 +118,7 @@ def lines_of_files(files: DataFrame) -> DataFrame:
     fingerprint of (file_name, line_no), stable across reruns. Each file is
     split in one task, so this suits export files of bounded size.
     """
-    body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
+    body = F.regexp_replace(F.col("value"), r"\r?\n\z", "")
     pieces = F.when(F.col("value") == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(body, r"\r?\n", -1))
     numbered = files.select("file_name", "landed_at", F.posexplode(pieces).alias("index", "line"))
     return numbered.select(

@@ -2,15 +2,20 @@
 
 Structured Streaming's file source takes the landed files oldest first and
 logs which files each micro-batch holds before the batch runs. Each batch
-writes its passing rows to ``<table>/load_batch=<id>`` and its failing lines
-to ``<quarantine>/load_batch=<id>``, replacing those folders. A batch that is
-replayed after a stop holds the same files, so it replaces its own partial
-output: every line lands exactly once, and files already loaded are skipped
-on a rerun with the same checkpoint.
+writes its passing rows to ``<table>/load=<load>`` and its failing lines to
+``<quarantine>/load=<load>``, replacing those folders; ``<load>`` names the
+checkpoint and the batch. A batch that is replayed after a stop holds the same
+files, so it replaces its own partial output.
+
+Rows are merged by (file_name, line_no): lines that another load has brought
+already are left out. So every line is there exactly once, also after a rerun
+with a new checkpoint or with other folders landing into the same table.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,16 +63,24 @@ def ingest_export_files(
     """
     checked = check_export_lines(read_landing(spark, landing, files_per_batch, text))
 
+    source = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+
+    def new_lines(rows: DataFrame, path: str, load: str) -> DataFrame:
+        others = read_or_empty(spark, path, "file_name string, line_no bigint, load string").where(F.col("load") != load)
+        keys = ["file_name", "line_no"]
+        return rows.dropDuplicates(keys).join(others.select(*keys), keys, "left_anti")
+
     def load(batch: DataFrame, batch_id: int) -> None:
+        own = f"c{source}-{batch_id}"
         batch.persist()
         rows = batch.where(F.col("reason").isNull() & ~is_header_line()).select(*TABLE_COLUMNS)
-        rows.write.mode("overwrite").parquet(f"{table}/load_batch={batch_id}")
+        new_lines(rows, table, own).select(*TABLE_COLUMNS).write.mode("overwrite").parquet(f"{table}/load={own}")
         failing = batch.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-        failing.write.mode("overwrite").parquet(f"{quarantine}/load_batch={batch_id}")
+        new_lines(failing, quarantine, own).select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(f"{quarantine}/load={own}")
         batch.unpersist()
 
     query = (
         checked.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load).trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    return read_or_empty(spark, table, TABLE_SCHEMA + ", load_batch int").select(*TABLE_COLUMNS)
+    return read_or_empty(spark, table, TABLE_SCHEMA + ", load string").select(*TABLE_COLUMNS)
