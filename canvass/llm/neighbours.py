@@ -64,18 +64,20 @@ class ListIndex:
         scaled = vectors * (self.longest / np.linalg.norm(vectors, axis=1))[:, None]
         return np.column_stack([scaled, np.zeros(len(vectors))]) @ self.rotation
 
-    def limits(self, asked: np.ndarray, n: int) -> np.ndarray:
-        """Squared distance of each query to its n-th nearest point of the sample.
+    def limits(self, asked: np.ndarray, probes: int, n: int) -> np.ndarray:
+        """Squared distance of each query to its n-th nearest point of the sample in the probed lists.
 
-        No n-th nearest of all points is farther away.
+        The n-th nearest of all points in those lists is no farther away.
         """
-        if len(self.points) < n:
-            return np.full(len(asked), np.inf)
         lengths, found = (self.points**2).sum(axis=1), [np.zeros(0)]
+        own = self.nearest_lists(self.points, 1)[:, 0]
         for start in range(0, len(asked), 128):
             block = asked[start : start + 128]
+            probed = np.zeros((len(block), len(self.centres)), dtype=bool)
+            np.put_along_axis(probed, self.nearest_lists(block, probes), True, axis=1)
             distance = (block**2).sum(axis=1)[:, None] + lengths - 2 * block @ self.points.T
-            found.append(np.partition(distance, n - 1, axis=1)[:, n - 1])
+            distance[~probed[:, own]] = np.inf
+            found.append(np.partition(distance, n - 1, axis=1)[:, n - 1] if n <= len(lengths) else np.full(len(block), np.inf))
         return np.concatenate(found)
 
     def nearest_lists(self, points: np.ndarray, n: int) -> np.ndarray:
@@ -151,7 +153,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, id_col: str = "vec_
         return pd.Series([np.unique(own % packs) for own in lists], dtype="object")
 
     def limit(v: pd.Series) -> pd.Series:
-        return pd.Series(index.limits(index.asked(np.stack(v)), 3 * (k + 1)) if len(v) else [], dtype="float64")
+        return pd.Series(index.limits(index.asked(np.stack(v)), probes, 2 * (k + 1)) if len(v) else [], dtype="float64")
 
     stored = distinct.withColumn("list", F.pandas_udf(own_list, "long")("v")).withColumn("pack", F.col("list") % packs)
     stored = checkpointed(stored)

@@ -29,7 +29,8 @@ FORMATS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 IP_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.|$)){4}$"
-MENTION = r"(?<!\S)[^\s@0-9]*+[@0-9]\S*+"
+# A word with a digit or an at sign, and groups of digits that follow it.
+MENTION = r"(?<!\S)[^\s@0-9]*+[@0-9]\S*+(?: \(?[0-9][0-9().-]*+(?!\S))*+"
 LEAST_DIGITS = 4
 CONTEXT_CHARS = 64
 LEAST_VALUES = 5
@@ -104,7 +105,7 @@ def context_of(before: Column) -> Column:
 
 
 def mentions(text: Column) -> Column:
-    """Words that hold an at sign or several digits: array of (start, end, value, context)."""
+    """Words and groups of digits with an at sign or several digits: array of (start, end, value, context)."""
     def trimmed(m: Column) -> Column:
         value = F.regexp_replace(m["value"], r"[^\p{L}\p{N}]++$", "")
         return F.struct(m["start"].alias("start"), (m["start"] + F.length(value)).alias("end"), value.alias("value"),
