@@ -102,3 +102,22 @@ def test_read_export_files_numbers_lines(spark, scratch):
     ]
     assert len({r.line_id for r in rows}) == len(rows)
     assert all(r.landed_at is not None for r in rows)
+
+
+def test_hard_lines_and_numbers(spark):
+    from pyspark.sql import functions as F
+
+    from canvass.functions.numbers import exact_total, is_decimal_text, to_exact_number
+    from canvass.sources.export_lines import lines_of_files, split_fields, wave_of
+
+    quotes = '"' + '""' * 100_000 + '",b'
+    rows = spark.createDataFrame([(quotes,)], "line string").select(split_fields("line").alias("f")).first().f
+    assert rows == ['"' * 100_000, "b"]
+    texts = spark.createDataFrame([("85000\u2028",), ("85000",), ("85000\n",)], "t string")
+    assert [r[0] for r in texts.select(is_decimal_text("t")).collect()] == [False, True, False]
+    files = spark.createDataFrame([("x\n\n", "exports/other/a.csv", None)], "value string, file_name string, landed_at timestamp")
+    assert [r.line for r in lines_of_files(files).collect()] == ["x", ""]
+    assert files.select(wave_of(F.col("file_name"))).first()[0] is None
+    for values, total in ((["1e33"], 1e33), (["5e-7"], 5e-7), (["0.1", "0.2", "NA"], 0.3), (["NA"], None)):
+        numbers = spark.createDataFrame([(v,) for v in values], "t string").select(to_exact_number("t").alias("n"))
+        assert numbers.agg(exact_total(F.col("n"))).first()[0] == total

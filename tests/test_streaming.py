@@ -149,3 +149,33 @@ def test_ingest_reads_raw_csv_export_files_with_line_numbers(spark, scratch):
     )
     assert [g[0].split("exports/")[-1] for g in got] == [e[0].split("exports/")[-1] for e in expected]
     assert [(g[1], g[2]) for g in got] == [(e[1], e[2]) for e in expected]
+
+
+def test_load_merges_reruns_other_folders_and_old_files(spark, landing, scratch):
+    work = os.path.join(scratch, "work-merge")
+    old = [export_file(1, 7, "1970-01-02 10:00:00", [line("900"), line("901")])]
+    glob = land(spark, landing, FILES[:2])
+    ingest.ingest_export_files(spark, glob, f"{work}/survey", f"{work}/bad", f"{work}/first", files_per_batch=1)
+    land(spark, landing, old)
+    ingest.ingest_export_files(spark, glob, f"{work}/survey", f"{work}/bad", f"{work}/first", files_per_batch=1)
+    other = os.path.join(scratch, "landing-other")
+    os.makedirs(other)
+    ingest.ingest_export_files(spark, land(spark, other, FILES[2:]), f"{work}/survey", f"{work}/bad", f"{work}/second")
+    table = ingest.ingest_export_files(spark, glob, f"{work}/survey", f"{work}/bad", f"{work}/third", files_per_batch=3)
+    keys = [(r.file_name, r.line_no) for r in table.collect()]
+    assert len(keys) == len(set(keys)) == 12 + 11 + 1 + 5 + 2
+    assert spark.read.parquet(f"{work}/bad").count() == 3
+
+
+def test_a_stop_while_a_week_is_replaced_loses_no_country(spark, landing, scratch):
+    work = os.path.join(scratch, "work-stop")
+    late = export_file(1, 8, "2026-02-09 10:00:00", [line("400", country="Sildia", salary="70000")])
+    glob = land(spark, landing, [FILES[0], late])
+    whole = exports.stream_salary_by_country_per_wave(spark, glob, work, files_per_batch=1).collect()
+    # The state that such a stop leaves: the week's folder is gone and the last batch is not committed.
+    os.rename(f"{work}/result/wave=1", f"{scratch}/lost-week")
+    for name in ("1", ".1.crc"):
+        if os.path.exists(f"{work}/checkpoint/commits/{name}"):
+            os.rename(f"{work}/checkpoint/commits/{name}", f"{scratch}/lost-commit{name}")
+    again = exports.stream_salary_by_country_per_wave(spark, glob, work, files_per_batch=1).collect()
+    assert again == whole and {r.country for r in again} == {"Sildia", "Ularia"}
