@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from canvass.functions.answers import is_answered, trim_answer
 from canvass.layout import RECORD_WIDTH
 from canvass.plans.analyses import mean_by
+from canvass.plans.quality import answered_cell
 from canvass.plans.survey import not_header, salary_answered
-from canvass.sources.export_lines import is_header_line, parse_fields
+from canvass.session import checkpointed
+from canvass.sources.export_lines import is_header_line, parse_fields, wave_of
 
 
 def salary_by_country_per_wave(rows: DataFrame) -> DataFrame:
@@ -57,3 +59,24 @@ def check_export_headers(lines: DataFrame, catalog: DataFrame) -> DataFrame:
         F.coalesce(F.bool_or((F.col("line_no") == 1) & F.col("is_header")), F.lit(False)).alias("first_is_header"),
         F.bool_and(~F.col("is_header") | matches).alias("headers_match"),
     )
+
+
+def answer_completeness_by_wave(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per survey week and question, how many lines answer it, and the week's share over all questions.
+
+    Short lines and lines with unreadable salaries count, since they are what
+    a broken week shows. Every line has a first field, so the cells at position
+    zero count the lines of a week.
+    """
+    used = parse_fields(lines.where(F.col("line") != "")).where(~is_header_line())
+    cells = used.select(wave_of(F.col("file_name")).alias("wave"), F.posexplode("fields").alias("pos", "cell"))
+    counts = checkpointed(cells.join(catalog.select("pos", "na_text"), "pos", "left").groupBy("wave", "pos").agg(
+        F.count("*").alias("n"), F.count_if(answered_cell(F.col("cell"), F.col("na_text"))).alias("answered")))
+    questions = catalog.agg(F.collect_list(F.struct("pos", "header"))).scalar()
+    asked = counts.where("pos = 0").select(F.col("wave").alias("_wave"), F.col("n").alias("n_rows"), F.explode(questions).alias("q"))
+    same = F.col("_wave").eqNullSafe(F.col("wave")) & (F.col("q.pos") == F.col("pos"))
+    answered = F.coalesce("answered", F.lit(0))
+    found = asked.join(counts, same, "left").select(
+        F.col("_wave").alias("wave"), "q.pos", "q.header", "n_rows", answered.alias("answered"), (answered / F.col("n_rows")).alias("share"))
+    week = Window.partitionBy("wave")
+    return found.withColumn("wave_share", F.sum("answered").over(week) / F.sum("n_rows").over(week))

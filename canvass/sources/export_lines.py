@@ -13,7 +13,7 @@ schema of the export.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from canvass.functions.answers import trim_answer
@@ -122,7 +122,7 @@ def lines_of_files(files: DataFrame) -> DataFrame:
     pieces = F.when(F.col("value") == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(body, r"\r?\n", -1))
     numbered = files.select("file_name", "landed_at", F.posexplode(pieces).alias("index", "line"))
     return numbered.select(
-        F.xxhash64("file_name", "index").alias("line_id"),
+        F.xxhash64("file_name", (F.col("index") + 1).cast("bigint")).alias("line_id"),
         "file_name",
         (F.col("index") + F.lit(1)).cast("bigint").alias("line_no"),
         "landed_at",
@@ -130,14 +130,32 @@ def lines_of_files(files: DataFrame) -> DataFrame:
     )
 
 
-def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw CSV export files (a folder or glob) as export lines with their line numbers.
+def numbered_lines(spark: SparkSession, path: str, nested: bool = False) -> DataFrame:
+    """Lines of text files of any size with their 1-based number: (file_name, line_no, landed_at, line).
 
-    ``landed_at`` is each file's modification time.
+    Large files are read in several splits. Within a split the row ids go up one
+    by one, so a line's number is its distance from the first row of the split
+    plus the lines of the file's earlier splits. Lines end at a line feed; a
+    carriage return before it is dropped. ``nested`` reads the files of all folders below ``path``.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        "value",
+    rows = spark.read.option("lineSep", "\n").option("recursiveFileLookup", nested).text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.monotonically_increasing_id().alias("row"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
-    return lines_of_files(files)
+    earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = rows.groupBy("file_name", "split").agg(F.min("row").alias("first"), F.count("*").alias("lines")).select(
+        "file_name", "split", "first", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before"))
+    number = F.col("before") + F.col("row") - F.col("first") + 1
+    return rows.join(splits, ["file_name", "split"]).select("file_name", number.alias("line_no"), "landed_at", "line")
+
+
+def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read raw CSV export files (a folder or glob) as export lines with their line numbers.
+
+    ``landed_at`` is each file's modification time, and ``line_id`` a 64-bit
+    fingerprint of (file_name, line_no).
+    """
+    return numbered_lines(spark, path).select(F.xxhash64("file_name", "line_no").alias("line_id"), "file_name", "line_no", "landed_at", "line")

@@ -55,13 +55,19 @@ def ingest_export_files(
     checkpoint: str,
     files_per_batch: int | None = None,
     text: bool = False,
+    need_respondent: bool = False,
 ) -> DataFrame:
     """Load every file landed so far; returns the loaded table (header and failing lines left out).
 
+    With ``need_respondent=True`` lines with an empty respondent are quarantined too, as ``no_respondent``.
+
     With ``text=True`` the landing files are the raw CSV exports, read whole
     and split into numbered lines.
     """
     checked = check_export_lines(read_landing(spark, landing, files_per_batch, text))
+    if need_respondent:
+        nobody = F.when(F.col("respondent") == "", F.lit("no_respondent"))
+        checked = checked.withColumn("reason", F.coalesce("reason", nobody))
 
     source = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
 
