@@ -117,18 +117,20 @@ def near_duplicates(
     Two texts are linked when their fingerprints differ in at most
     ``max_bits`` bits; ``component_id`` is the smallest id reachable over
     links, the row's own id if there is none smaller. Null and blank texts
-    have fingerprint zero and are linked like any other. Repeated rows stay
-    repeated, an empty table gives an empty result, and other columns of
+    have fingerprint zero and are linked like any other. Groups follow the
+    texts, so different texts under one id are not linked by it; a group whose
+    ids are all null has a null ``component_id``. Repeated rows stay repeated, an empty table gives an empty result, and other columns of
     ``docs`` are ignored unless named in ``carry``.
     """
     marked = checkpointed(docs.select(
         F.col(id_col).alias("_id"), fingerprint_column(text_col, shingle_words).alias("_fingerprint"), *carry
     ))
-    nodes = checkpointed(marked.groupBy(F.col("_fingerprint").alias("fingerprint")).agg(F.min("_id").alias("node")))
-    groups = connected_components(fingerprint_links(nodes, max_bits), "left", "right")
-    groups = nodes.join(groups, "node", "left").select(
-        F.col("fingerprint").alias("_fingerprint"), F.coalesce("component", "node").alias("_component")
-    )
+    nodes = checkpointed(marked.groupBy(F.col("_fingerprint").alias("node")).agg(F.min("_id").alias("first")))
+    links = fingerprint_links(nodes.select("node", F.col("node").alias("fingerprint")), max_bits)
+    found = nodes.join(connected_components(links, "left", "right"), "node", "left")
+    found = checkpointed(found.select("node", "first", F.coalesce("component", "node").alias("component")))
+    smallest = found.groupBy("component").agg(F.min("first").alias("_component"))
+    groups = found.join(smallest, "component").select(F.col("node").alias("_fingerprint"), "_component")
     carried = [c for c in marked.columns if c not in ("_id", "_fingerprint")]
     return marked.join(groups, "_fingerprint").select(
         F.col("_id").alias(id_col),

@@ -54,6 +54,14 @@ def test_fingerprints_and_groups_of_odd_rows(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_groups_follow_texts_where_ids_repeat_or_are_missing(spark):
+    a, b = "one two three four five six", "seven eight nine ten eleven twelve"
+    docs = spark.createDataFrame([(5, a), (5, b), (3, b), (None, a), (None, "alone here")], "doc_id long, text string")
+    found = sorted((r.fingerprint, r.component_id) for r in near_duplicates(docs).collect())
+    names = {f"{plain_fingerprint(t):016x}": i for t, i in [(a, 5), (b, 3), ("alone here", None)]}
+    assert len(found) == 5 and all(names[fingerprint] == component for fingerprint, component in found)
+
+
 def test_links_are_all_pairs_within_three_bits(spark):
     base = 0x0123456789ABCDEF
     values = sorted({base ^ (1 << a) ^ (1 << b) ^ (1 << c) for a in (0, 5, 63) for b in (1, 31, 40) for c in (2, 32, 62)} | {base, base ^ 0xFF, 0})
