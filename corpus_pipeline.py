@@ -28,9 +28,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each SimHash group: the one with the smallest id."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep one document of each SimHash group: the one with the smallest id.
+
+    A document is known by its id and the hash of its text, so different texts stay even where ids repeat or are missing.
+    """
+    known = docs.withColumn("_document", F.struct("doc_id", F.xxhash64("text")))
+    first = near_duplicates(known, id_col="_document").where("_document <=> component_id").select("_document").distinct()
+    return known.join(first, "_document", "left_semi").dropDuplicates(["_document"]).select(*docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
