@@ -179,3 +179,14 @@ def test_a_stop_while_a_week_is_replaced_loses_no_country(spark, landing, scratc
             os.rename(f"{work}/checkpoint/commits/{name}", f"{scratch}/lost-commit{name}")
     again = exports.stream_salary_by_country_per_wave(spark, glob, work, files_per_batch=1).collect()
     assert again == whole and {r.country for r in again} == {"Sildia", "Ularia"}
+
+
+def test_latest_form_is_that_of_the_latest_week(spark):
+    from canvass.streaming.latest import ANSWERS, latest_forms
+
+    # Made-up forms: (file, line, landing day, country). The first week's file lands last.
+    forms = [("exports/wave-02/a.csv", 5, 1, "new"), ("exports/wave-02/a.csv", 4, 1, "older"), ("exports/wave-01/z.csv", 9, 8, "late"), ("odd.csv", 1, 9, "none")]
+    rows = [("7", name, line, day, *[country if a == "country" else "" for a in ANSWERS]) for name, line, day, country in forms]
+    df = spark.createDataFrame(rows, "respondent string, file_name string, line_no long, landed_at int, " + ", ".join(f"{a} string" for a in ANSWERS))
+    found = latest_forms(df).first()
+    assert (found.forms, found.wave, found.line_no, found.country) == (4, 2, 5, "new")
