@@ -190,13 +190,14 @@ def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **le
     together with, so the fixed formats are applied once more afterwards. Null
     texts stay null.
     """
-    may_hold = F.coalesce(F.col(text_col).rlike("[@0-9]"), F.lit(False))
-    suspects = docs.where(may_hold)
-    found = personal_data(suspects, id_col, text_col, **learning).where(F.size("spans") > 0)
-    found = found.groupBy(F.col(id_col).alias("_of"), "text_hash").agg(F.first("spans").alias("_spans"))
-    same = F.col(id_col).eqNullSafe(F.col("_of")) & (F.xxhash64(F.col(text_col)) == F.col("text_hash"))
-    joined = suspects.join(found, same, "left")
-    clean = F.when(F.col("_spans").isNull(), F.col(text_col)).otherwise(redacted_text(F.col(text_col), F.col("_spans")))
-    again = joined.withColumn(text_col, clean).withColumn("_again", format_spans(F.col(text_col)))
-    again = again.withColumn(text_col, redacted_text(F.col(text_col), F.col("_again")))
-    return again.select(*docs.columns).unionByName(docs.where(~may_hold))
+    rows = docs.select(F.struct("*").alias("row"))
+    own_id, own_text = F.col("row")[id_col], F.col("row")[text_col]
+    may_hold = F.coalesce(own_text.rlike("[@0-9]"), F.lit(False))
+    suspects = rows.where(may_hold)
+    found = personal_data(suspects.select(own_id.alias("id"), own_text.alias("text")), "id", "text", **learning)
+    found = found.where(F.size("spans") > 0).groupBy("id", "text_hash").agg(F.first("spans").alias("spans"))
+    same = own_id.eqNullSafe(F.col("id")) & (F.xxhash64(own_text) == F.col("text_hash"))
+    clean = F.when(F.col("spans").isNull(), own_text).otherwise(redacted_text(own_text, F.col("spans")))
+    once = suspects.join(found, same, "left").select("row", clean.alias("text")).withColumn("again", format_spans(F.col("text")))
+    twice = once.select(F.col("row").withField(text_col, redacted_text(F.col("text"), F.col("again"))).alias("row"))
+    return twice.unionByName(rows.where(~may_hold)).select("row.*")
