@@ -21,10 +21,15 @@ from canvass.sources.tables import read_table
 TOXIC_CHANCE = 0.5
 
 
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """Every row as one column ``row``, so that columns added beside it never clash with its own."""
+    return docs.select(F.struct("*").alias("row"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Reject documents that are more likely toxic than not."""
+    """Reject documents that are more likely toxic than not; documents without a text stay."""
     model = train_severity(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
-    return with_severity(docs, model).where(F.col("toxic_chance") < TOXIC_CHANCE).select(*docs.columns)
+    return with_severity(whole_rows(docs), model, "row.text").where(F.col("toxic_chance") < TOXIC_CHANCE).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -32,9 +37,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     A document is known by its id and the hash of its text, so different texts stay even where ids repeat or are missing.
     """
-    known = docs.withColumn("_document", F.struct("doc_id", F.xxhash64("text")))
-    first = near_duplicates(known, id_col="_document").where("_document <=> component_id").select("_document").distinct()
-    return known.join(first, "_document", "left_semi").dropDuplicates(["_document"]).select(*docs.columns)
+    known = whole_rows(docs).withColumn("document", F.struct("row.doc_id", F.xxhash64("row.text")))
+    first = near_duplicates(known, "document", "row.text").where("document <=> component_id").select("document").distinct()
+    return known.join(first, "document", "left_semi").dropDuplicates(["document"]).select("row.*")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
