@@ -49,9 +49,14 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Put the documents into an order that gives small sources more weight from the start."""
-    placed = mix_sources(docs, tempered_weights(docs))
-    return placed.orderBy(F.asc_nulls_last("slot"), "place_in_block").select(*docs.columns)
+    """Put the documents into an order that gives small sources more weight from the start.
+
+    Places are given out without the texts, which move only for the final order. Repeated rows stand side by side.
+    """
+    known = whole_rows(docs).withColumn("document", F.struct("row.doc_id", "row.source", F.xxhash64("row.text")))
+    keys = known.select("document", "row.source").distinct()
+    places = mix_sources(keys, tempered_weights(docs), "document").drop("source")
+    return known.join(places, "document").orderBy(F.asc_nulls_last("slot"), "place_in_block").select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
