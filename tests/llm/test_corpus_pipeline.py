@@ -76,3 +76,9 @@ def test_stages_accept_an_empty_table(spark, tables, odd_docs):
 
 def test_all_stages_place_every_clean_document(spark, tables):
     assert {r.doc_id for r in corpus_pipeline.run(spark, tables).collect()} == {i for i in range(120) if i % 4}
+
+
+def test_packing_places_every_word_of_odd_rows(spark, tables, odd_docs):
+    placed = corpus_pipeline.pack(spark, odd_docs, tables).collect()
+    assert sum(r.length for r in placed) == sum(len((r.text or "").split()) for r in odd_docs.collect())
+    assert Counter(r.doc_id for r in placed if r.sequence_id is None) == Counter([1, 2, None])
