@@ -2,13 +2,13 @@
 
 Every part of the input is packed on its own, as it is read: documents are
 never shuffled, and sequences hold neighbours of the given order. Within a part,
-pieces are placed longest first into the open sequence with the least room that
-still fits them.
+every sequence takes the permitted length at which the pieces left fill it at
+the least cost.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -28,34 +28,44 @@ def sequence_cost(length: int) -> float:
 
 
 def pack(lengths: np.ndarray, permitted: Sequence[int] = LENGTHS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Best-fit packing of pieces no longer than the longest permitted sequence.
+    """Greedy packing of pieces no longer than the longest permitted sequence.
 
     Returns for every piece its bin and its offset there, and for every bin its
-    permitted length. A new bin takes the size with the least cost per filled
-    place, given what is still to be packed; in the end every bin shrinks to the
-    shortest permitted length that holds its contents.
+    permitted length. Each new bin starts with the longest piece left. For every
+    permitted length it is filled on trial with the longest pieces that still
+    fit, and the trial with the least cost per unit placed is kept, at
+    the shortest permitted length that holds its contents.
     """
-    sizes = np.sort(np.asarray(permitted))
+    sizes = sorted(int(s) for s in permitted)
+    order = np.argsort(-lengths, kind="stable")
+    values, firsts, counts = np.unique(-lengths[order], return_index=True, return_counts=True)
+    left = {-int(v): [int(first), int(n)] for v, first, n in zip(values, firsts, counts)}
+    known = sorted(left)
     bins, offsets = np.zeros(len(lengths), dtype=np.int64), np.zeros(len(lengths), dtype=np.int64)
-    room: list[tuple[int, int]] = []
-    filled: list[int] = []
-    rest = int(np.sum(lengths))
-    for i in np.argsort(-lengths, kind="stable"):
-        need = int(lengths[i])
-        at = bisect_left(room, (need, -1))
-        if at < len(room):
-            left, number = room.pop(at)
-        else:
-            open_to = [s for s in sizes.tolist() if s >= need]
-            left = min(open_to, key=lambda s: (sequence_cost(s) / max(min(s, rest), 1), s))
-            number = len(filled)
-            filled.append(0)
-        bins[i], offsets[i] = number, filled[number]
-        filled[number] += need
-        rest -= need
-        if left > need:
-            insort(room, (left - need, number))
-    return bins, offsets, sizes[np.searchsorted(sizes, np.array(filled, dtype=np.int64))]
+    chosen: list[int] = []
+
+    def trial(size: int) -> tuple[float, int, list[tuple[int, int]]]:
+        room, at, taken = size, len(known), []
+        while (at := bisect_right(known, room, 0, at) - 1) >= 0:
+            n = min(left[known[at]][1], room // known[at])
+            taken.append((known[at], n))
+            room -= n * known[at]
+        held = sizes[bisect_left(sizes, size - room)]
+        return sequence_cost(held) / (size - room), held, taken
+
+    while known:
+        _, size, taken = min(trial(s) for s in sizes if s >= known[-1])
+        filled = 0
+        for length, n in taken:
+            first, there = left[length]
+            own = order[first : first + n]
+            bins[own], offsets[own] = len(chosen), filled + length * np.arange(n)
+            filled += length * n
+            left[length] = [first + n, there - n]
+            if there == n:
+                del known[bisect_left(known, length)]
+        chosen.append(size)
+    return bins, offsets, np.array(chosen, dtype=np.int64)
 
 
 def word_count(text_col: str = "text") -> Column:
