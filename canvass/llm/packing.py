@@ -12,13 +12,13 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LENGTHS = (1024, 2048, 4096, 8192)
-PIECES_AT_ONCE = 50_000
+PIECES_AT_ONCE = 4_096
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -73,42 +73,60 @@ def word_count(text_col: str = "text") -> Column:
     return F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0))
 
 
-def pack_documents(docs: DataFrame, length: Column | None = None, id_col: str = "doc_id",
+def cut_text(text: Column, words: int) -> Column:
+    """The text in pieces of so many words; joined together they are the text again."""
+    return F.regexp_extract_all(text, F.lit(rf"[\x20\x09-\x0D]*+(?:{WORD}+[\x20\x09-\x0D]*+){{1,{words}}}+"), F.lit(0))
+
+
+def pack_documents(docs: DataFrame, length: Column | None = None, id_col: str = "doc_id", text_col: str = "text",
                    permitted: Sequence[int] = LENGTHS, pieces_at_once: int = PIECES_AT_ONCE) -> DataFrame:
-    """Where every document goes: (id, start, length, sequence_id, offset, sequence_length).
+    """Where every document goes, and its text: (id, start, length, text, sequence_id, offset, sequence_length).
 
+    The texts of a sequence in the order of their offsets are its contents.
     Lengths and positions count the units of ``length``, words unless another
     column is given. A document longer than the longest permitted sequence is
-    cut into pieces, each one row with its ``start`` in the document. Documents
+    cut into pieces, each one row with its ``start`` in the document and its own part of the
+    text. Texts can only be cut at words: with other units, the first piece of a long document
+    has the whole text and the others have null. Documents
     of length zero, or with a null or negative one, take no room: they have one row with a
     null sequence. Repeated rows are packed as often as they occur.
     """
     permitted = tuple(sorted(permitted))
     longest = permitted[-1]
 
-    def placed(rows: pd.DataFrame, first: int) -> tuple[pd.DataFrame, int]:
+    def placed(batches: list[pa.RecordBatch], first: int) -> tuple[list[pa.RecordBatch], int]:
+        rows = pa.Table.from_batches(batches)
         bins, offsets, sizes = pack(rows["length"].to_numpy(), permitted)
-        full = rows.assign(sequence_id=bins + first, offset=offsets, sequence_length=sizes[bins])
-        return full, first + len(sizes)
+        for name, values in (("sequence_id", bins + first), ("offset", offsets), ("sequence_length", sizes[bins])):
+            rows = rows.append_column(name, pa.array(values, pa.int64()))
+        return rows.to_batches(), first + len(sizes)
 
-    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_id = TaskContext.get().partitionId() << 33
-        waiting: list[pd.DataFrame] = []
+        waiting: list[pa.RecordBatch] = []
+        room = pieces_at_once
         for batch in batches:
-            waiting.append(batch)
-            if sum(map(len, waiting)) >= pieces_at_once:
-                full, next_id = placed(pd.concat(waiting, ignore_index=True), next_id)
-                waiting = []
-                yield full
+            while batch.num_rows:
+                waiting.append(batch.slice(0, room))
+                batch = batch.slice(room)
+                room -= waiting[-1].num_rows
+                if not room:
+                    full, next_id = placed(waiting, next_id)
+                    waiting, room = [], pieces_at_once
+                    yield from full
         if waiting:
-            yield placed(pd.concat(waiting, ignore_index=True), next_id)[0]
-
-    units = F.coalesce((word_count() if length is None else length).cast("long"), F.lit(0))
-    sized = docs.select(F.col(id_col), units.alias("_units"))
-    starts = F.explode(F.sequence(F.lit(0), F.col("_units") - 1, F.lit(longest)))
-    pieces = sized.where("_units > 0").select(id_col, "_units", starts.alias("start")).select(
-        id_col, "start", F.least(F.col("_units") - F.col("start"), F.lit(longest)).alias("length"))
+            yield from placed(waiting, next_id)[0]
+
+    units = F.coalesce((word_count(text_col) if length is None else length).cast("long"), F.lit(0))
+    sized = docs.select(F.col(id_col), F.col(text_col).alias("text"), units.alias("_units"))
+    cut = cut_text(F.col("text"), longest) if length is None else F.transform(
+        F.sequence(F.lit(0), F.floor((F.col("_units") - 1) / longest)), lambda i: F.when(i == 0, F.col("text")))
+    parts = F.when(F.col("_units") <= longest, F.array("text")).otherwise(cut)
+    start = F.col("_part").cast("long") * longest
+    pieces = sized.where("_units > 0").select(id_col, "_units", F.posexplode(parts).alias("_part", "text")).select(
+        id_col, start.alias("start"), F.least(F.col("_units") - start, F.lit(longest)).alias("length"), "text")
     id_type = sized.schema[id_col].dataType.simpleString()
-    schema = f"`{id_col}` {id_type}, start long, length long, sequence_id long, offset long, sequence_length long"
-    empty = sized.where("_units <= 0").select(id_col, F.lit(0).cast("long").alias("start"), F.lit(0).cast("long").alias("length"))
-    return pieces.mapInPandas(packed, schema).unionByName(empty, allowMissingColumns=True)
+    schema = f"`{id_col}` {id_type}, start long, length long, text string, sequence_id long, offset long, sequence_length long"
+    nothing = F.lit(0).cast("long")
+    empty = sized.where("_units <= 0").select(id_col, nothing.alias("start"), nothing.alias("length"), "text")
+    return pieces.mapInArrow(packed, schema).unionByName(empty, allowMissingColumns=True)

@@ -75,7 +75,9 @@ def test_stages_accept_an_empty_table(spark, tables, odd_docs):
 
 
 def test_all_stages_place_every_clean_document(spark, tables):
-    assert {r.doc_id for r in corpus_pipeline.run(spark, tables).collect()} == {i for i in range(120) if i % 4}
+    placed = corpus_pipeline.run(spark, tables).collect()
+    assert {r.doc_id for r in placed} == {i for i in range(120) if i % 4}
+    assert all(r.text == prose(r.doc_id) for r in placed)
 
 
 def test_packing_places_every_word_of_odd_rows(spark, tables, odd_docs):
