@@ -83,6 +83,8 @@ def pack_documents(docs: DataFrame, length: Column | None = None, id_col: str =
     """Where every document goes, and its text: (id, start, length, text, sequence_id, offset, sequence_length).
 
     The texts of a sequence in the order of their offsets are its contents.
+    Every ``pieces_at_once`` consecutive pieces are packed together, and sequences are numbered by
+    the mean place of their words, so sorted documents give sequences in nearly the same order.
     Lengths and positions count the units of ``length``, words unless another
     column is given. A document longer than the longest permitted sequence is
     cut into pieces, each one row with its ``start`` in the document and its own part of the
@@ -96,7 +98,11 @@ def pack_documents(docs: DataFrame, length: Column | None = None, id_col: str =
 
     def placed(batches: list[pa.RecordBatch], first: int) -> tuple[list[pa.RecordBatch], int]:
         rows = pa.Table.from_batches(batches)
-        bins, offsets, sizes = pack(rows["length"].to_numpy(), permitted)
+        lengths = rows["length"].to_numpy()
+        bins, offsets, sizes = pack(lengths, permitted)
+        middle = np.bincount(bins, lengths * np.arange(len(bins))) / np.bincount(bins, lengths)
+        by_place = np.argsort(middle, kind="stable")
+        bins, sizes = np.argsort(by_place)[bins], sizes[by_place]
         for name, values in (("sequence_id", bins + first), ("offset", offsets), ("sequence_length", sizes[bins])):
             rows = rows.append_column(name, pa.array(values, pa.int64()))
         return rows.to_batches(), first + len(sizes)

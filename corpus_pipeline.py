@@ -48,8 +48,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else clean
 
 
-def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Put the documents into an order that gives small sources more weight from the start.
+def in_mix_order(docs: DataFrame) -> DataFrame:
+    """Sort documents so that small sources have more weight from the start; the order depends on the documents alone.
 
     Places are given out without the texts, which move only for the final order. Repeated rows stand side by side.
     """
@@ -59,9 +59,17 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     return known.join(places, "document").orderBy(F.asc_nulls_last("slot"), "place_in_block").select("row.*")
 
 
+def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Put the documents into the order of the mix."""
+    return in_mix_order(docs)
+
+
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Place every document, or the pieces of a long one, into training sequences."""
-    return pack_documents(docs)
+    """Place every document, or the pieces of a long one, into training sequences that follow the mix.
+
+    Files may be read in any order, so the order of the mix is made again from the documents.
+    """
+    return pack_documents(in_mix_order(docs))
 
 
 STAGES = [

@@ -84,3 +84,11 @@ def test_packing_places_every_word_of_odd_rows(spark, tables, odd_docs):
     placed = corpus_pipeline.pack(spark, odd_docs, tables).collect()
     assert sum(r.length for r in placed) == sum(len((r.text or "").split()) for r in odd_docs.collect())
     assert Counter(r.doc_id for r in placed if r.sequence_id is None) == Counter([1, 2, None])
+
+
+def test_packed_sequences_follow_the_mix_however_files_are_read(spark, tables):
+    docs = spark.createDataFrame([as_row(i, prose(i, 400), "small" if i < 1_000 else "large") for i in range(10_000)], COLUMNS)
+    placed = corpus_pipeline.pack(spark, docs.orderBy("doc_id"), tables).orderBy("sequence_id", "offset").collect()
+    assert len(placed) == 10_000
+    for end in (1_000, 2_000, 3_000):
+        assert abs(sum(r.doc_id < 1_000 for r in placed[:end]) / end - 0.25) < 0.04
