@@ -2,9 +2,9 @@
 
 Emails, IP addresses, payment cards and phone numbers with a fixed format are
 the seeds. The two words before a seed form a lexical pattern. Patterns and
-the values they introduce make a graph: a pattern is trusted when nearly all
-its values are known identifiers of one kind, and a value is known when a
-trusted pattern introduces it. After a few rounds, values such as local phone
+the values they introduce make a graph: a pattern is trusted when it has enough
+known identifiers of one kind and nearly all its other values look like that kind, and a value is known when a
+trusted pattern introduces it. In the end, values such as local phone
 numbers without a country code are found by the words that announce them.
 
 Everything runs as column expressions, grouping and joins.
@@ -35,7 +35,8 @@ LEAST_DIGITS = 4
 CONTEXT_CHARS = 64
 LEAST_VALUES = 5
 LEAST_SHARE = 0.9
-ROUNDS = 2
+LEAST_WEIGHT = 2.0
+DATE = r"^(?:(?:19|20)[0-9]{2}([-./])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([-./])[0-9]{1,2}\2(?:19|20)?[0-9]{2})$"
 
 _FOUND = "array<struct<start:int,end:int,value:string,before:string>>"
 
@@ -117,27 +118,48 @@ def mentions(text: Column) -> Column:
     return F.transform(F.filter(located_matches(text, MENTION), telling), trimmed)
 
 
-def learnt_values(seen: DataFrame, rounds: int = ROUNDS, least_values: int = LEAST_VALUES,
-                  least_share: float = LEAST_SHARE) -> DataFrame:
+def fits_kind(value: Column, kind: str) -> Column:
+    """Whether a value of no fixed format looks like the kind: a local phone number, a mistyped card and the like."""
+    digits = F.regexp_count(value, F.lit("[0-9]"))
+    plain = value.rlike(r"^[+(]*[0-9][0-9 ()./-]*$")
+    if kind == "email":
+        return value.rlike("^[^@]+@[^@]+$")
+    if kind == "ip":
+        return value.rlike(r"^(?:[0-9a-fA-F]{0,4}:){2,7}[0-9a-fA-F]{0,4}$")
+    if kind == "card":
+        return plain & digits.between(12, 19)
+    return plain & digits.between(5, 15) & ~value.rlike(DATE)
+
+
+def learnt_values(seen: DataFrame, least_values: int = LEAST_VALUES, least_share: float = LEAST_SHARE,
+                  least_weight: float = LEAST_WEIGHT) -> DataFrame:
     """Values that trusted contexts introduce, as (value, kind).
 
     ``seen`` has one row per mention: (context, value, kind), with the kind
     of seeds and null for the rest. Each round trusts the contexts that have at
-    least ``least_values`` different known values of one kind, making up
-    ``least_share`` of all their values, and marks their other values with
-    that kind. Rows are reduced to distinct pairs before anything else.
+    least ``least_values`` different known values of one kind, and marks their other values with
+    that kind. Values of another kind, and unknown ones that do not look like this kind, speak against a
+    context and may make up what ``least_share`` leaves. Unknown ones that do look like it only dilute the known ones:
+    the share of known values times the logarithm of their number must reach ``least_weight``, so
+    the more is known, the more can be learnt. Rounds go on until one finds nothing new.
+    Rows are reduced to distinct pairs before anything else.
     """
     graph = checkpointed(seen.where("context is not null").groupBy("context", "value").agg(F.max("kind").alias("kind")))
-    for _ in range(rounds):
-        known = F.greatest(*[F.struct(F.count_if(F.col("kind") == k).alias("n"), F.lit(k).alias("kind")) for k in KINDS])
+    known = F.greatest(*[F.struct(
+        F.count_if(F.col("kind") == k).alias("n"),
+        F.count_if((F.col("kind") == k) | (F.col("kind").isNull() & fits_kind(F.col("value"), k))).alias("fitting"),
+        F.lit(k).alias("kind")) for k in KINDS])
+    while True:
         trusted = (
             graph.groupBy("context").agg(F.count("*").alias("n"), known.alias("best"))
-            .where((F.col("best.n") >= least_values) & (F.col("best.n") >= least_share * F.col("n")))
+            .where((F.col("best.n") >= least_values) & (F.col("best.fitting") >= least_share * F.col("n"))
+                   & (F.col("best.n") / F.col("n") * F.log2("best.n") >= least_weight))
             .select("context", F.col("best.kind").alias("said"))
         )
-        said = graph.where("kind is null").join(trusted, "context").groupBy("value").agg(F.max("said").alias("said"))
+        said = checkpointed(graph.where("kind is null").join(trusted, "context").groupBy("value").agg(F.max("said").alias("said")))
+        if said.isEmpty():
+            return graph.where("kind is not null").groupBy("value").agg(F.max("kind").alias("kind"))
         graph = checkpointed(graph.join(said, "value", "left").select("context", "value", F.coalesce("kind", "said").alias("kind")))
-    return graph.where("kind is not null").groupBy("value").agg(F.max("kind").alias("kind"))
 
 
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **learning: float) -> DataFrame:

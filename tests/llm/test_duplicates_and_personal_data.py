@@ -101,3 +101,12 @@ def test_a_context_with_many_other_values_is_not_trusted(spark):
     seen = [("the number", str(i), "phone" if i < 6 else None) for i in range(12)]
     values = learnt_values(spark.createDataFrame(seen, "context string, value string, kind string"))
     assert values.count() == 6
+
+
+def test_many_unseen_numbers_are_learnt_round_by_round(spark):
+    seen = [("call me", f"+1 555 010 {1000 + i}", "phone") for i in range(60)] + [("call me", f"555-{1000 + i}", None) for i in range(40)]
+    seen += [("ring us", f"555-{1000 + i}", None) for i in range(50)] + [("or dial", f"555-{1000 + i}", None) for i in range(34, 55)]
+    seen += [("since then", f"+1 555 010 {1000 + i}", "phone") for i in range(60)] + [("since then", f"{1950 + i}", None) for i in range(40)]
+    seen += [("order number", f"+1 555 010 {1000 + i}", "phone") for i in range(6)] + [("order number", f"77{1000 + i}", None) for i in range(200)]
+    found = {r.value for r in learnt_values(spark.createDataFrame(seen, "context string, value string, kind string")).collect()}
+    assert found == {f"+1 555 010 {1000 + i}" for i in range(60)} | {f"555-{1000 + i}" for i in range(55)}
