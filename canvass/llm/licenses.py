@@ -21,55 +21,60 @@ from pyspark.sql import functions as F
 WORD_BYTES = bytes(c if c > 127 or 48 <= c < 58 or 97 <= c < 123 else c + 32 if 65 <= c < 91 else 32 for c in range(256))
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
-# Label, a word that every mention holds, the names in use (white space parts words), and the versions.
+# Label, texts of which every mention holds one, names that mean nothing else, names that need a license or a version beside
+# them, and the versions. White space parts words, and every text begins and ends with it.
 LICENSES = [
-    ("gpl", "g", "gnu general public licen[cs]e|gnu gpl|gplv?", "1 2 3"),
-    ("lgpl", "l", "gnu (?:lesser|library) general public licen[cs]e|gnu lgpl|lgplv?", "2 2.1 3"),
-    ("agpl", "a", "gnu affero general public licen[cs]e|gnu agpl|agplv?", "1 3"),
-    ("gfdl", "f", "gnu free documentation licen[cs]e|gfdl", "1.1 1.2 1.3"),
-    ("apache", "apache", "apache(?: software)?(?: public)? licen[cs]e|apache|asl", "1 1.1 2"),
-    ("mit", "mit", "mit(?: x11)?(?: licen[cs]e)?|expat licen[cs]e", ""),
-    ("bsd-2-clause", "bsd", "(?:bsd 2 clause|simplified bsd|freebsd)(?: licen[cs]e)?", ""),
-    ("bsd-3-clause", "bsd", "(?:bsd 3 clause|(?:new|modified|revised) bsd)(?: licen[cs]e)?", ""),
-    ("bsd-4-clause", "bsd", "(?:bsd 4 clause|original bsd)(?: licen[cs]e)?", ""),
-    ("bsd", "bsd", "bsd(?: style)?(?: licen[cs]e)?", ""),
-    ("mpl", "m", "mozilla public licen[cs]e|mpl", "1 1.1 2"),
-    ("epl", "e", "eclipse public licen[cs]e|epl", "1 2"),
-    ("cpl", "c", "common public licen[cs]e|cpl", "1"),
-    ("cddl", "c", "common development and distribution licen[cs]e|cddl", "1 1.1"),
-    ("eupl", "eu", "european union public licen[cs]e|eupl", "1 1.1 1.2"),
-    ("osl", "o", "open software licen[cs]e|osl", "1 1.1 2 2.1 3"),
-    ("afl", "a", "academic free licen[cs]e|afl", "1.1 1.2 2 2.1 3"),
-    ("artistic", "artistic", "artistic(?: licen[cs]e)?", "1 2"),
-    ("boost", "b", "boost software licen[cs]e|bsl", "1"),
-    ("isc", "isc", "isc(?: licen[cs]e)?", ""),
-    ("zlib", "zlib", "zlib(?: libpng)?(?: licen[cs]e)?", ""),
-    ("unlicense", "unlicense", "(?:the )?unlicense", ""),
-    ("wtfpl", "w", "do what the f[a-z]* you want to public licen[cs]e|wtfpl", "1 2"),
-    ("ms-pl", "m", "microsoft public licen[cs]e|ms pl", ""),
-    ("ms-rl", "m", "microsoft reciprocal licen[cs]e|ms rl", ""),
-    ("python", "p", "python software foundation licen[cs]e|python licen[cs]e|psf(?: licen[cs]e)?", "2"),
-    ("php", "php", "php(?: licen[cs]e)?", "3 3.01"),
-    ("ruby", "ruby", "ruby licen[cs]e", ""),
-    ("postgresql", "postgresql", "postgresql(?: licen[cs]e)?", ""),
-    ("openssl", "openssl", "openssl(?: licen[cs]e)?", ""),
-    ("w3c", "w3c", "w3c(?: software)?(?: licen[cs]e)?", ""),
-    ("ofl", "o", "(?:sil )?open font licen[cs]e|ofl", "1 1.1"),
-    ("odbl", "o", "open (?:data commons open )?database licen[cs]e|odbl", "1"),
-    ("cc0", "c", "cc0|creative commons zero", "1"),
-    *[("cc-" + "-".join(parts.split()), "c",
+    ("gpl", "gpl|gnu general", "gnu general public licen[cs]e|gnu gpl|gpl", "", "1 2 3"),
+    ("lgpl", "lgpl|lesser general|library general", "gnu (?:lesser|library) general public licen[cs]e|gnu lgpl|lgpl", "", "2 2.1 3"),
+    ("agpl", "agpl|affero", "gnu affero general public licen[cs]e|gnu agpl|agpl", "", "1 3"),
+    ("gfdl", "gfdl|free documentation", "gnu free documentation licen[cs]e|gfdl", "", "1.1 1.2 1.3"),
+    ("apache", "apache| asl", "apache(?: software)?(?: public)? licen[cs]e", "apache|asl", "1 1.1 2"),
+    ("mit", " mit |expat", "mit(?: x11)? licen[cs]e|expat licen[cs]e", "mit(?: x11)?", ""),
+    ("bsd-2-clause", "bsd", "bsd 2 clause(?: licen[cs]e)?|(?:simplified bsd|freebsd) licen[cs]e", "simplified bsd|freebsd", ""),
+    ("bsd-3-clause", "bsd", "bsd 3 clause(?: licen[cs]e)?|(?:new|modified|revised) bsd licen[cs]e", "(?:new|modified|revised) bsd", ""),
+    ("bsd-4-clause", "bsd", "bsd 4 clause(?: licen[cs]e)?|original bsd licen[cs]e", "original bsd", ""),
+    ("bsd", "bsd", "bsd(?: style)? licen[cs]e", "bsd(?: style)?", ""),
+    ("mpl", " mpl|mozilla", "mozilla public licen[cs]e", "mpl", "1 1.1 2"),
+    ("epl", " epl|eclipse", "eclipse public licen[cs]e", "epl", "1 2"),
+    ("cpl", " cpl|common public", "common public licen[cs]e", "cpl", "1"),
+    ("cddl", "cddl|common development", "common development and distribution licen[cs]e|cddl", "", "1 1.1"),
+    ("eupl", "eupl|european union public", "european union public licen[cs]e|eupl", "", "1 1.1 1.2"),
+    ("osl", " osl|open software", "open software licen[cs]e", "osl", "1 1.1 2 2.1 3"),
+    ("afl", " afl|academic free", "academic free licen[cs]e", "afl", "1.1 1.2 2 2.1 3"),
+    ("artistic", "artistic", "artistic licen[cs]e", "artistic", "1 2"),
+    ("boost", " bsl|boost", "boost software licen[cs]e", "bsl", "1"),
+    ("isc", " isc ", "isc licen[cs]e", "isc", ""),
+    ("zlib", "zlib", "zlib(?: libpng)? licen[cs]e", "zlib(?: libpng)?", ""),
+    ("unlicense", "unlicense", "(?:the )?unlicense", "", ""),
+    ("wtfpl", "wtfpl|do what the f", "do what the f[a-z]* you want to public licen[cs]e|wtfpl", "", "1 2"),
+    ("ms-pl", " ms pl|microsoft public", "microsoft public licen[cs]e|ms pl", "", ""),
+    ("ms-rl", " ms rl|microsoft reciprocal", "microsoft reciprocal licen[cs]e|ms rl", "", ""),
+    ("python", " psf|python", "python software foundation licen[cs]e|(?:python|psf) licen[cs]e", "psf", "2"),
+    ("php", " php", "php licen[cs]e", "php", "3 3.01"),
+    ("ruby", "ruby licen", "ruby licen[cs]e", "", ""),
+    ("postgresql", "postgresql", "postgresql licen[cs]e", "postgresql", ""),
+    ("openssl", "openssl", "openssl licen[cs]e", "openssl", ""),
+    ("w3c", "w3c", "w3c(?: software)? licen[cs]e", "w3c(?: software)?", ""),
+    ("ofl", " ofl|open font", "(?:sil )?open font licen[cs]e", "ofl", "1 1.1"),
+    ("odbl", "odbl|database licen", "open (?:data commons open )?database licen[cs]e|odbl", "", "1"),
+    ("cc0", "cc0|creative commons zero", "cc0|creative commons zero", "", "1"),
+    *[("cc-" + "-".join(parts.split()), " cc |creative commons",
        "(?:cc|creative commons) (?:" + parts + "|" + " ".join({"by": "attribution", "sa": "share ?alike", "nc": "non ?commercial",
-                                                           "nd": "no ?deriv(?:ative)?s?(?: works)?"}[p] for p in parts.split()) + ")", "1 2 2.5 3 4")
-      for parts in ("by", "by sa", "by nd", "by nc", "by nc sa", "by nc nd")],
+                                                           "nd": "no ?deriv(?:ative)?s?(?: works)?"}[p] for p in parts.split()) + ")", "", "1 2 2.5 3 4")
+      for parts in ("by nc sa", "by nc nd", "by nc", "by nd", "by sa", "by")],
 ]
+ARTICLE = "(?:the |an? )?"
 # How a license is named, from the strongest proof to the weakest, with the certainty that it gives.
 FORMS = [
     ("spdx licen[cs]e identifier {name}", "spdx", 1.0),
-    ("(?:licen[cs]ed|released|distributed|available|published|provided)(?: [a-z]+)? under (?:the )?(?:terms of )?(?:the )?{name}", "under", 0.9),
-    ("(?:terms|conditions) of (?:the )?{name}", " of ", 0.8),
-    ("{name} licen[cs]e|licen[cs]e (?:is )?(?:the )?{name}", "licen", 0.7),
+    ("(?:licen[cs]ed|released|distributed|available|published|provided)(?: [a-z]+)? under " + ARTICLE + "(?:terms (?:and conditions )?of " + ARTICLE
+     + ")?{name}(?: international)?(?: licen[cs]e)?", " under ", 0.9),
+    ("(?:terms|conditions) of " + ARTICLE + "{name}", " of ", 0.8),
+    ("{name} licen[cs]e|licen[cs]e (?:is )?" + ARTICLE + "{name}", "licen", 0.7),
 ]
-HINT = re.compile("licen|spdx|under|terms|conditions| cc |commons")
+ALONE = 0.6
+# Their versions are mostly those of a program, so a version does not make the short name a license.
+PROGRAMS = ("php",)
 
 
 @dataclass(frozen=True)
@@ -79,38 +84,48 @@ class Rule:
     place: int
     label: str
     certainty: float
-    keywords: tuple[str, str]
+    hint: str
+    keywords: str
     pattern: re.Pattern
 
 
 def signature_rules() -> list[Rule]:
-    """Every form of naming with every license and version, strongest form first, exact versions before none."""
+    """Every form of naming with every license and version, strongest form first, exact versions before none.
+
+    Last come titles and names alone. There, a name that may mean something else needs a full version, such as 2.0.
+    """
     rules = []
-    for form, hint, certainty in FORMS:
-        for label, keyword, names, versions in LICENSES:
+    for form, hint, certainty in [*FORMS, ("{name}", "", ALONE)]:
+        for label, keywords, clear, unclear, versions in LICENSES:
+            names = f"{clear}|{unclear}" if unclear else clear
             for version in [*reversed(versions.split()), ""]:
                 number = version if "." in version or not version else f"{version}.0"
-                tail = f" (?:v(?:ersion)? ?)?{version.replace('.', ' ')}(?: 0)?" if version else ""
-                name = f"(?:{names}){tail}"
-                if tail:
-                    name = f"(?:{names})(?: licen[cs]e)?{tail}"
+                tail = "(?: international)?(?: public)?(?: licen[cs]e)?(?: ?v(?:ersion)?)? ?" + version.replace(".", " ")
+                name = f"(?:{names}){tail}(?: 0)?" if version else f"(?:{names})"
+                if not hint:
+                    name = f"(?:{clear})" + (f"{tail}(?: 0)?" if version else "")
+                    if version and unclear and label not in PROGRAMS:
+                        name += f"|(?:{unclear}){tail}" + " 0" * ("." not in version)
                 pattern = re.compile(f" (?:{form.format(name=name)})(?= )")
-                rules.append(Rule(len(rules), f"{label}-{number}" if version else label, certainty, (hint, keyword), pattern))
+                rules.append(Rule(len(rules), f"{label}-{number}" if version else label, certainty, hint, keywords, pattern))
     return rules
 
 
 RULES = signature_rules()
+HINTS = {rule.hint for rule in RULES}
+KEYWORDS = {rule.keywords: rule.keywords.split("|") for rule in RULES}
 SCAN = "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
 
 
 def detections(text: str) -> list[tuple[int, int, Rule]]:
     """Detections of all rules in a text of single-spaced words, without those that a stronger or equal one contains."""
     found: list[tuple[int, int, Rule]] = []
-    if not HINT.search(text):
+    named = {keywords for keywords, words in KEYWORDS.items() if any(word in text for word in words)}
+    if not named:
         return found
-    held = {word: word in text for word in {k for rule in RULES for k in rule.keywords}}
+    hints = {hint for hint in HINTS if hint in text}
     for rule in RULES:
-        if all(held[k] for k in rule.keywords):
+        if rule.keywords in named and rule.hint in hints:
             for m in rule.pattern.finditer(text):
                 if not any(a <= m.start() and m.end() <= b for a, b, _ in found):
                     found.append((m.start(), m.end(), rule))

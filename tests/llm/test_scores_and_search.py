@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from canvass.llm.chat import conversation_digests, format_conversations
-from canvass.llm.licenses import scan_licenses
+from canvass.llm.licenses import LICENSES, detections, scan_licenses
 from canvass.llm.neighbours import nearest_neighbours
 from canvass.llm.quality import jensen_shannon, judge_quality
 from canvass.llm.toxicity import SeverityModel, train_severity, with_severity
@@ -59,6 +59,52 @@ def test_license_phrases_and_rules(spark):
     assert found[5][5] == "mpl-2.0" and found[6][4:] == ("cc-by", "cc-by,cc-by-nc-4.0") and found[7][1] == 0
 
 
+NAMES = {
+    "gpl": "GNU General Public License/GNU GPL/GPL", "lgpl": "GNU Lesser General Public License/GNU Library General Public License/GNU LGPL/LGPL",
+    "agpl": "GNU Affero General Public License/GNU AGPL/AGPL", "gfdl": "GNU Free Documentation License/GFDL",
+    "apache": "Apache License/Apache Software License/Apache/ASL", "mit": "MIT License/MIT X11 License/Expat License/MIT",
+    "bsd-2-clause": "BSD 2-Clause/Simplified BSD/FreeBSD License", "bsd-3-clause": "BSD-3-Clause License/New BSD/Modified BSD/Revised BSD License",
+    "bsd-4-clause": "BSD 4-Clause/Original BSD License", "bsd": "BSD License/BSD-style license/BSD", "mpl": "Mozilla Public License/MPL",
+    "epl": "Eclipse Public License/EPL", "cpl": "Common Public License/CPL", "cddl": "Common Development and Distribution License/CDDL",
+    "eupl": "European Union Public Licence/EUPL", "osl": "Open Software License/OSL", "afl": "Academic Free License/AFL",
+    "artistic": "Artistic License/Artistic", "boost": "Boost Software License/BSL", "isc": "ISC License/ISC", "zlib": "zlib License/zlib/libpng License/zlib",
+    "unlicense": "The Unlicense/Unlicense", "wtfpl": "Do What The Fuck You Want To Public License/WTFPL", "ms-pl": "Microsoft Public License/MS-PL",
+    "ms-rl": "Microsoft Reciprocal License/MS-RL", "python": "Python Software Foundation License/Python License/PSF License/PSF", "php": "PHP License/PHP",
+    "ruby": "Ruby License", "postgresql": "PostgreSQL License/PostgreSQL", "openssl": "OpenSSL License/OpenSSL", "w3c": "W3C Software License/W3C License/W3C",
+    "ofl": "SIL Open Font License/Open Font License/OFL", "odbl": "Open Database License/Open Data Commons Open Database License/ODbL",
+    "cc0": "CC0/Creative Commons Zero", "cc-by": "CC BY/Creative Commons Attribution", "cc-by-sa": "CC BY-SA/Creative Commons Attribution-ShareAlike",
+    "cc-by-nd": "CC BY-ND/Creative Commons Attribution-NoDerivatives", "cc-by-nc": "CC BY-NC/Creative Commons Attribution-NonCommercial",
+    "cc-by-nc-sa": "CC BY-NC-SA/Creative Commons Attribution-NonCommercial-ShareAlike",
+    "cc-by-nc-nd": "CC BY-NC-ND/Creative Commons Attribution-NonCommercial-NoDerivs",
+}
+
+
+def license_labels(text):
+    words = " ".join("".join(c if c.isalnum() else " " for c in text.lower()).split())
+    return {rule.label for _, _, rule in detections(f" {words} ")}
+
+
+def test_every_license_name_is_found_in_every_form():
+    assert set(NAMES) == {row[0] for row in LICENSES}
+    for label, _, _, _, versions in LICENSES:
+        for name in NAMES[label].replace("zlib/libpng", "zlib-libpng").split("/"):
+            for form in ("SPDX-License-Identifier: {}", "licensed under {}", "Released under the terms of the {}.", "the conditions of the {}", "License: {}"):
+                assert license_labels(form.format(name)) == {label}, (form, name)
+                for version in versions.split():
+                    full = version if "." in version else f"{version}.0"
+                    assert license_labels(form.format(f"{name}, version {full}")) == {f"{label}-{full}"}, (form, name, version)
+            if "licen" in name.lower():
+                assert license_labels(name) == {label}, name
+
+
+def test_titles_and_names_alone():
+    said = {"Mozilla Public License Version 2.0": "mpl-2.0", "AGPL-3.0": "agpl-3.0", "GPLv3": "gpl-3.0", "Apache-2.0": "apache-2.0", "a GPL program": "gpl",
+            "licensed under a Creative Commons Attribution 4.0 International License": "cc-by-4.0", "licensed under ASL 2.0": "apache-2.0"}
+    assert {text: license_labels(text) for text in said} == {text: {label} for text, label in said.items()}
+    for other in ("she studied at MIT", "PHP 3.0 and Python 2", "the AFL 2 final", "Apache helicopters", "an artistic ruby", "FreeBSD"):
+        assert license_labels(other) == set()
+
+
 def test_neighbours_match_brute_force_with_copies_and_odd_vectors(spark):
     vectors = np.random.default_rng(5).standard_normal((400, 16)).round(3)
     vectors[200:300] = vectors[200]
