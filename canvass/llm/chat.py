@@ -1,9 +1,9 @@
 r"""Formatting conversations into training windows with a loss mask.
 
-The running sum of turn lengths decides which window a turn belongs to, so a
-window holds whole turns and no conversation has to be walked from its start. Each
-later window begins with the conversation's system turn and the last turns of
-the window before it. The loss covers what assistants say, once: turns that are
+A window holds whole turns and closes before the first one that would pass its
+budget. The running sum of turn lengths parts long conversations into stretches,
+so none has to be walked from its start in one task. Each later window begins with
+the conversation's system turn and the last turns of the window before it, as far as they fit. The loss covers what assistants say, once: turns that are
 repeated as history are masked.
 
 A turn is written as ``<|start|>role``, a new line, the text and ``<|end|>``.
@@ -25,6 +25,7 @@ from canvass.session import checkpointed
 
 BUDGET = 2_048
 HISTORY = 512
+STRETCH = 16
 START, END = "<|start|>", "<|end|>"
 TURN = re.compile(r"<\|start\|>([^\n]*)\n(.*?)<\|end\|>", re.DOTALL)
 WORD = r"[^\x20\x09-\x0D]+"
@@ -70,6 +71,45 @@ def with_running_length(turns: DataFrame) -> DataFrame:
                                              (F.col("before") + F.col("earlier_sizes")).alias("before"))
 
 
+def with_windows(turns: DataFrame, budget: int, history: int) -> DataFrame:
+    """Add the window of every turn (``home``), and whether the next window repeats it (``again``).
+
+    A window closes before the first turn that does not fit. Turns are walked in stretches of some
+    budgets, so that a long conversation is spread over many tasks; a window also closes at the end of a stretch.
+    """
+    kept = F.coalesce("kept", F.lit(0)).cast("long")
+    turns = turns.withColumn("stretch", F.floor(F.col("before") / (STRETCH * budget)))
+    walked = turns.groupBy("conv", "stretch").agg(
+        F.array_sort(F.collect_list(F.struct("place", "before", "size"))).alias("walk"), F.max(kept).alias("own_kept"))
+    window = "struct<first:bigint,since:bigint,size:bigint>"
+
+    def opened(t: Column) -> Column:
+        return F.struct(t["place"].alias("first"), t["before"].alias("since"), t["size"].alias("size")).cast(window)
+
+    def add(state: Column, t: Column) -> Column:
+        last = state["last"]
+        most = F.when(last["first"] == 0, F.lit(budget)).otherwise(F.greatest(F.lit(budget - history) - F.col("own_kept"), F.lit(budget // 4)))
+        wider = F.struct(last["first"].alias("first"), last["since"].alias("since"), (last["size"] + t["size"]).alias("size")).cast(window)
+        fits = last["size"] + t["size"] <= most
+        return F.struct(F.when(fits, state["done"]).otherwise(F.concat(state["done"], F.array(last))).alias("done"),
+                        F.when(fits, wider).otherwise(opened(t)).alias("last"))
+
+    start = F.struct(F.array().cast(f"array<{window}>").alias("done"), opened(F.get("walk", F.lit(0))).alias("last"))
+    windows = F.aggregate(F.slice("walk", 2, F.greatest(F.size("walk") - 1, F.lit(0))), start, add, lambda s: F.concat(s["done"], F.array(s["last"])))
+    in_order = Window.partitionBy("conv").orderBy("stretch")
+    walked = checkpointed(walked.select("conv", "stretch", windows.alias("windows")))
+    numbered = walked.select(F.col("conv").alias("_conv"), F.col("stretch").alias("_stretch"), "windows", F.lead(F.get("windows", F.lit(0))).over(in_order).alias("following"),
+                             (F.sum(F.size("windows")).over(in_order) - F.size("windows")).alias("earlier"))
+
+    at = F.size(F.filter("windows", lambda w: w["first"] <= F.col("place")))
+    found = turns.join(numbered, F.col("conv").eqNullSafe(F.col("_conv")) & (F.col("stretch") == F.col("_stretch"))).withColumn("at", at)
+    own, following = F.get("windows", F.col("at") - 1), F.coalesce(F.get("windows", F.col("at")), F.col("following"))
+    tail = own["since"] + own["size"] - F.col("before")
+    left = F.lit(budget) - following["size"] - F.when(kept + following["size"] <= budget, kept).otherwise(0)
+    again = (tail <= left) & ((tail <= history) | (tail == F.col("size"))) & ~((F.col("place") == 0) & F.col("kept").isNotNull())
+    return found.select(*turns.columns, (F.col("earlier") + F.col("at") - 1).alias("home"), F.coalesce(again, F.lit(False)).alias("again"))
+
+
 def format_conversations(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
     """Training windows: (conv_id, window, text, n_repeated, loss).
 
@@ -77,9 +117,9 @@ def format_conversations(turns: DataFrame, budget: int = BUDGET, history: int =
     ``n_repeated`` turns at the start of a window were seen before;
     ``loss`` lists the spans to learn from, in code points with exclusive end.
 
-    New turns begin within ``budget`` less the history and the system turn,
-    but at least a quarter of the budget. Turns are never cut: one that is
-    longer than the room left makes its window longer. Null texts and roles are
+    No window is longer than ``budget``, except for a single turn that is too long by itself; turns are never cut.
+    The system turn is repeated wherever it fits beside the new turns. So are the last turns of the window before, up to
+    ``history`` words, or the last one alone if it is longer and still fits. Null texts and roles are
     empty, null turns come first, turns with the same number are ordered by
     role and text, and repeated rows are repeated turns.
     """
@@ -88,17 +128,16 @@ def format_conversations(turns: DataFrame, budget: int = BUDGET, history: int =
                          (F.regexp_count(text, F.lit(WORD)) + 2).cast("long").alias("size"))
     placed = checkpointed(with_running_length(clean))
     system = placed.where("place = 0 and role = 'system'").select(F.col("conv").alias("_conv"), F.col("text").alias("system"), F.col("size").alias("kept"))
-    room = F.greatest(F.lit(budget - history) - F.coalesce("kept", F.lit(0)), F.lit(max(budget // 4, history + 1))).cast("long")
-    with_room = placed.join(system.drop("system"), F.col("conv").eqNullSafe(F.col("_conv")), "left").drop("_conv").withColumn("room", room)
-    home = F.floor(F.col("before") / F.col("room"))
-    again = (F.col("before") >= (home + 1) * F.col("room") - history) & ~((F.col("place") == 0) & F.col("kept").isNotNull())
-    copies = F.array(F.struct(home.alias("window"), F.lit(False).alias("seen")),
-                     F.struct(F.when(again, home + 1).alias("window"), F.lit(True).alias("seen")))
-    dealt = with_room.select("conv", "place", "role", "text", F.explode(copies).alias("at")).where("at.window is not null")
+    with_kept = placed.join(system.drop("system"), F.col("conv").eqNullSafe(F.col("_conv")), "left").drop("_conv")
+    copies = F.array(F.struct(F.col("home").alias("window"), F.lit(False).alias("seen")),
+                     F.struct(F.when(F.col("again"), F.col("home") + 1).alias("window"), F.lit(True).alias("seen")))
+    dealt = with_windows(with_kept, budget, history).select("conv", "place", "role", "text", "size", F.explode(copies).alias("at")).where("at.window is not null")
     turn = F.struct("place", F.col("at.seen").alias("seen"), "role", "text")
-    windows = dealt.groupBy("conv", F.col("at.window").alias("window")).agg(F.array_sort(F.collect_list(turn)).alias("turns"))
-    windows = windows.where(F.exists("turns", lambda t: ~t["seen"])).join(system.drop("kept"), F.col("conv").eqNullSafe(F.col("_conv")), "left")
-    retained = F.when(F.col("system").isNotNull() & (F.get("turns", F.lit(0))["place"] > 0), F.array(F.struct(
+    windows = dealt.groupBy("conv", F.col("at.window").alias("window")).agg(
+        F.array_sort(F.collect_list(turn)).alias("turns"), F.sum(F.when(~F.col("at.seen"), F.col("size"))).alias("new"))
+    windows = windows.join(system, F.col("conv").eqNullSafe(F.col("_conv")), "left")
+    fits = F.col("system").isNotNull() & (F.col("kept") + F.col("new") <= budget)
+    retained = F.when(fits & (F.get("turns", F.lit(0))["place"] > 0), F.array(F.struct(
         F.lit(0).cast("long").alias("place"), F.lit(True).alias("seen"), F.lit("system").alias("role"), F.col("system").alias("text"))))
     windows = windows.select("conv", "window", F.coalesce(F.concat(retained, "turns"), "turns").alias("turns"))
 

@@ -6,7 +6,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
-from canvass.llm.chat import conversation_digests, format_conversations
+from canvass.llm.chat import TURN, conversation_digests, format_conversations
 from canvass.llm.licenses import LICENSES, detections, scan_licenses
 from canvass.llm.neighbours import nearest_neighbours
 from canvass.llm.quality import jensen_shannon, judge_quality
@@ -143,3 +143,15 @@ def test_chat_windows_give_every_turn_back_once(spark):
         assert (row.n_turns, row.loss_chars) == (len(own), len(learnt))
         assert row.turns_sha256 == hashlib.sha256("".join(f"{r}\n{x}\n" for _, _, r, x in own).encode()).hexdigest()
         assert row.loss_sha256 == hashlib.sha256(learnt.encode()).hexdigest()
+
+
+def test_chat_windows_keep_the_budget_and_have_history(spark):
+    sizes = {1: [700, 800, 1_500, 300, 3_000, 20, 30], 2: [10, 1_990, 100, 1_600, 200], 3: [40] * 2_000}
+    turns = [(c, i, "system" if c == 2 and i == 0 else "assistant", f"t{i} " + "w " * (n - 3)) for c, own in sizes.items() for i, n in enumerate(own)]
+    windows = format_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).orderBy("conv_id", "window").collect()
+    held = {c: [([int(t[1:].split()[0]) for _, t in TURN.findall(r.text)], r.n_repeated) for r in windows if r.conv_id == c] for c in sizes}
+    assert held[1] == [([0, 1], 0), ([2], 0), ([2, 3], 1), ([4], 0), ([5, 6], 0)]
+    assert held[2] == [([0, 1], 0), ([0, 2], 1), ([0, 2, 3], 2), ([0, 3, 4], 2)]
+    assert [t for own, n in held[3] for t in own[n:]] == list(range(2_000))
+    assert all(sum(sizes[c][t] for t in own) <= 2_048 or len(own) == 1 for c in sizes for own, _ in held[c])
+    assert all(n == 12 for _, n in held[3][1:]) and len(held[3]) <= 56
