@@ -154,4 +154,4 @@ def test_chat_windows_keep_the_budget_and_have_history(spark):
     assert held[2] == [([0, 1], 0), ([0, 2], 1), ([0, 2, 3], 2), ([0, 3, 4], 2)]
     assert [t for own, n in held[3] for t in own[n:]] == list(range(2_000))
     assert all(sum(sizes[c][t] for t in own) <= 2_048 or len(own) == 1 for c in sizes for own, _ in held[c])
-    assert all(n == 12 for _, n in held[3][1:]) and len(held[3]) <= 56
+    assert all(n == min(12, len(own) - before) for (own, before), (_, n) in zip(held[3], held[3][1:])) and len(held[3]) == 54
