@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canvass.llm.alignment import align_tokens, link_counts, saved_alignment, with_link_scores
 from canvass.llm.licenses import scan_licenses
 from canvass.llm.mixing import mix_sources, tempered_weights
 from canvass.llm.neighbours import nearest_neighbours
@@ -16,6 +19,7 @@ from canvass.llm.simhash import near_duplicates
 from canvass.llm.toxicity import train_severity, with_severity
 from canvass.sources.tables import read_table
 
+TOKENIZER_DIR_KEY = "TOKENIZER_DIR"
 SHARDS = tuple(f"shard-{i:03d}" for i in range(256))
 
 
@@ -76,3 +80,12 @@ def run_judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licenses named in every document."""
     return scan_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def run_align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers, in the folder that TOKENIZER_DIR names, match in every document."""
+    folder = os.environ[TOKENIZER_DIR_KEY]
+    aligned = align_tokens(read_table(spark, tables_dir, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    saved = saved_alignment(aligned.select("doc_id", "n_a", "n_b", F.size("links").cast("long").alias("n_groups"), digest, "links"))
+    return with_link_scores(saved, link_counts(saved))
