@@ -17,6 +17,7 @@ from canvass.llm.quality import judge_quality
 from canvass.llm.sharding import with_shard
 from canvass.llm.simhash import near_duplicates
 from canvass.llm.toxicity import train_severity, with_severity
+from canvass.llm.whitening import fit_whitening, identity_error, with_whitened
 from canvass.sources.tables import read_table
 
 TOKENIZER_DIR_KEY = "TOKENIZER_DIR"
@@ -89,3 +90,15 @@ def run_align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
     saved = saved_alignment(aligned.select("doc_id", "n_a", "n_b", F.size("links").cast("long").alias("n_groups"), digest, "links"))
     return with_link_scores(saved, link_counts(saved))
+
+
+def run_whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the 32 strongest principal components, scaled to unit variance."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    model = fit_whitening(vectors)
+    whitened = with_whitened(vectors, model)
+    error = identity_error(whitened, len(model.values))
+    each = whitened.select("vec_id", F.col("deviation").try_cast("long").alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    return each.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(F.lit(list(model.explained)).cast("array<double>"), F.col("place")).alias("explained"), F.lit(error).alias("identity_error"))
