@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.llm.alignment import align_tokens, link_counts, saved_alignment, with_link_scores
+from canvass.llm.decontamination import find_benchmark_passages
 from canvass.llm.licenses import scan_licenses
 from canvass.llm.mixing import mix_sources, tempered_weights
 from canvass.llm.neighbours import nearest_neighbours
@@ -102,3 +103,10 @@ def run_whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return each.select(
         "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
         F.get(F.lit(list(model.explained)).cast("array<double>"), F.col("place")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def run_find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents hold passages of benchmark items, and how much of them."""
+    found = find_benchmark_passages(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
