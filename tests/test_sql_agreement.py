@@ -10,11 +10,11 @@ import math
 
 import pytest
 
-from canvass.jobs import breakdowns, export, operators, saved, survey
+from canvass.jobs import breakdowns, export, insights, operators, saved, survey
 
 from .conftest import canonical, duckdb_over
 
-MODULES = (survey, breakdowns, operators, export, saved)
+MODULES = (survey, breakdowns, operators, export, saved, insights)
 
 
 def sql_cases():
