@@ -4,17 +4,19 @@ Structured Streaming's file source takes the landed files oldest first and
 logs which files each micro-batch holds before the batch runs. Each batch
 writes its passing rows to ``<table>/load=<load>`` and its failing lines to
 ``<quarantine>/load=<load>``, replacing those folders; ``<load>`` names the
-checkpoint and the batch. A batch that is replayed after a stop holds the same
-files, so it replaces its own partial output.
+streaming query and the batch. A batch that is replayed after a stop holds the
+same files, so it replaces its own partial output. A new checkpoint starts a new
+query, also at the path of an old one, so it never replaces what that one loaded.
 
 Rows are merged by (file_name, line_no): lines that another load has brought
 already are left out. So every line is there exactly once, also after a rerun
-with a new checkpoint or with other folders landing into the same table.
+with a new checkpoint or with other folders landing into the same table. Loads are
+split by a hash of the file name, and a batch compares only with the parts that can hold its own files.
 """
 
 from __future__ import annotations
 
-import hashlib
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,9 +46,21 @@ TABLE_SCHEMA = (
     "parent_education string, salary string"
 )
 
+# How many parts each load is split into by file name.
+FILE_PARTS = 64
+
 QUARANTINE_COLUMNS = ["line_id", "file_name", "line_no", "landed_at", "reason", "line"]
 
 
+# A line's place in the export files.
+KEYS = ["file_name", "line_no"]
+
+
+def query_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id of the streaming query that a checkpoint belongs to; Spark writes it there before the first batch."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first().value)["id"]
+
+
 def ingest_export_files(
     spark: SparkSession,
     landing: str,
@@ -69,24 +83,26 @@ def ingest_export_files(
         nobody = F.when(F.col("respondent") == "", F.lit("no_respondent"))
         checked = checked.withColumn("reason", F.coalesce("reason", nobody))
 
-    source = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
-
     def new_lines(rows: DataFrame, path: str, load: str) -> DataFrame:
-        others = read_or_empty(spark, path, "file_name string, line_no bigint, load string").where(F.col("load") != load)
-        keys = ["file_name", "line_no"]
-        return rows.dropDuplicates(keys).join(others.select(*keys), keys, "left_anti")
+        rows = rows.withColumn("file_part", F.pmod(F.xxhash64("file_name"), F.lit(FILE_PARTS)).cast("int"))
+        parts = [r.file_part for r in rows.select("file_part").distinct().collect()]
+        saved = read_or_empty(spark, path, "file_name string, line_no bigint, load string, file_part int")
+        others = saved.where((F.col("load") != load) & F.col("file_part").isin(parts))
+        return rows.dropDuplicates(KEYS).join(others.select(*KEYS), KEYS, "left_anti")
+
+    def save(rows: DataFrame, columns: list[str], path: str, load: str) -> None:
+        lines = new_lines(rows.select(*columns), path, load).select(*columns, "file_part")
+        lines.write.mode("overwrite").partitionBy("file_part").parquet(f"{path}/load={load}")
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        own = f"c{source}-{batch_id}"
+        own = f"{query_id(spark, checkpoint)}-{batch_id}"
         batch.persist()
-        rows = batch.where(F.col("reason").isNull() & ~is_header_line()).select(*TABLE_COLUMNS)
-        new_lines(rows, table, own).select(*TABLE_COLUMNS).write.mode("overwrite").parquet(f"{table}/load={own}")
-        failing = batch.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-        new_lines(failing, quarantine, own).select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(f"{quarantine}/load={own}")
+        save(batch.where(F.col("reason").isNull() & ~is_header_line()), TABLE_COLUMNS, table, own)
+        save(batch.where(F.col("reason").isNotNull()), QUARANTINE_COLUMNS, quarantine, own)
         batch.unpersist()
 
     query = (
         checked.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load).trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    return read_or_empty(spark, table, TABLE_SCHEMA + ", load string").select(*TABLE_COLUMNS)
+    return read_or_empty(spark, table, TABLE_SCHEMA + ", load string, file_part int").select(*TABLE_COLUMNS)

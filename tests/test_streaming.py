@@ -112,6 +112,32 @@ def test_ingest_loads_each_line_exactly_once_across_restarts(spark, landing, scr
     assert table.where(F.col("respondent") == "Respondent").count() == 0
 
 
+def test_a_new_checkpoint_at_an_old_path_loses_nothing(spark, landing, scratch):
+    work = os.path.join(scratch, "work-reset")
+    args = (f"{work}/table", f"{work}/quarantine", f"{work}/checkpoint")
+    ingest.ingest_export_files(spark, land(spark, landing, [FILES[0], FILES[2]]), *args, files_per_batch=1)
+    os.rename(f"{work}/checkpoint", f"{work}/old-checkpoint")
+    os.rename(landing, f"{landing}-old")
+    os.makedirs(landing)
+    bad = export_file(4, 9, "2026-03-02 10:00:00", [line("500"), line("501", salary="abc")])
+    for _ in range(2):
+        table = ingest.ingest_export_files(spark, land(spark, landing, [FILES[1], bad]), *args, files_per_batch=1)
+        assert sorted(r.respondent for r in table.collect()) == sorted([*map(str, range(12)), *map(str, range(100, 111)), "201", "500"])
+        reasons = sorted(r.reason for r in spark.read.parquet(f"{work}/quarantine").collect())
+        assert reasons == ["bad_salary", "bad_salary", "blank", "short"]
+
+
+def test_a_replayed_batch_replaces_its_own_output(spark, landing, scratch):
+    work = os.path.join(scratch, "work-replay")
+    glob = land(spark, landing, FILES)
+    args = (f"{work}/table", f"{work}/quarantine", f"{work}/checkpoint")
+    whole = sorted(map(tuple, ingest.ingest_export_files(spark, glob, *args, files_per_batch=2).collect()), key=repr)
+    for name in ("1", ".1.crc"):
+        os.rename(f"{work}/checkpoint/commits/{name}", f"{work}/commit{name}")
+    again = ingest.ingest_export_files(spark, glob, *args, files_per_batch=2)
+    assert sorted(map(tuple, again.collect()), key=repr) == whole and len(whole) == 12 + 11 + 1 + 5
+
+
 def test_stream_reads_raw_csv_export_files(spark, scratch):
     folder = os.path.join(scratch, "raw-landing")
     rows = [r for f in FILES for r in f]
