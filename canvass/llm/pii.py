@@ -12,6 +12,7 @@ Everything runs as column expressions, grouping and joins.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -29,36 +30,64 @@ FORMATS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 IP_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.|$)){4}$"
-# A word with a digit or an at sign, and groups of digits that follow it.
-MENTION = r"(?<!\S)[^\s@0-9]*+[@0-9]\S*+(?: \(?[0-9][0-9().-]*+(?!\S))*+"
+# A word with a digit or an at sign, and groups of digits that follow it, also before a comma or the like.
+MENTION = r"(?<!\S)[^\s@0-9]*+[@0-9]\S*+(?: \(?[0-9][0-9().-]*+(?=[^\s\p{L}\p{N}]*+(?!\S)))*+"
 LEAST_DIGITS = 4
-CONTEXT_CHARS = 64
+# The last two words of a reversed text.
+LAST_WORDS = r"^[^\p{L}]*+(\p{L}++[^\p{L}]++\p{L}++)"
+CHUNK = 256
 LEAST_VALUES = 5
 LEAST_SHARE = 0.9
 LEAST_WEIGHT = 2.0
 DATE = r"^(?:(?:19|20)[0-9]{2}([-./])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([-./])[0-9]{1,2}\2(?:19|20)?[0-9]{2})$"
 
-_FOUND = "array<struct<start:int,end:int,value:string,before:string>>"
 
 
-def located_matches(text: Column, pattern: str) -> Column:
-    """Every match with its start, end, value and the characters before it.
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Hand a value to ``body``, which may use it many times, after computing it once."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def chunks_of(items: Column) -> Column:
+    """A list in chunks of bounded size; the last one may be empty."""
+    return _let(items, lambda own: F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(own) / CHUNK).cast("int")), lambda i: F.slice(own, i * CHUNK + 1, CHUNK)))
+
+
+def running(numbers: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """The result of ``step`` over all numbers so far, beginning with zero, after each number.
+
+    Results are gathered chunk by chunk, so that a long list is not copied for every number.
+    """
+    def chunk(last: Column, own: Column) -> Column:
+        start = F.struct(last.alias("last"), F.array().cast("array<int>").alias("all"))
+        return F.aggregate(own, start, lambda s, x: F.struct(step(s["last"], x).alias("last"), F.concat(s["all"], F.array(step(s["last"], x))).alias("all")))
+
+    def add(state: Column, own: Column) -> Column:
+        return _let(chunk(state["last"], own), lambda c: F.struct(c["last"].alias("last"), F.concat(state["all"], F.array(c["all"])).alias("all")))
+
+    start = F.struct(F.lit(0).alias("last"), F.array().cast("array<array<int>>").alias("all"))
+    return F.aggregate(chunks_of(numbers), start, add, lambda state: F.flatten(state["all"]))
+
+
+def located_matches(text: Column, pattern: str, with_context: bool = False) -> Column:
+    """Every match with its start, end and value, and on request the two words before it.
 
     Positions count code points from zero, the end is exclusive. The texts
     between the matches are measured along with the matches themselves.
     """
-    pieces = F.arrays_zip(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
+    pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
+
+    def place(piece: Column, end: Column) -> Column:
+        fields = [(end - F.length(piece["value"])).alias("start"), end.alias("end"), piece["value"].alias("value")]
+        return F.struct(*fields, *[context_of(piece["gap"]).alias("context")] * with_context)
 
-    def place(state: Column, piece: Column) -> Column:
-        gap, value = piece["0"], piece["1"]
-        start = state["at"] + F.length(gap)
-        match = F.struct(start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"),
-                         F.substring(gap, -CONTEXT_CHARS, CONTEXT_CHARS).alias("before"))
-        return F.when(value.isNull(), state).otherwise(
-            F.struct((start + F.length(value)).alias("at"), F.concat(state["found"], F.array(match)).alias("found")))
+    def placed(found: Column) -> Column:
+        lengths = F.transform(found, lambda p: F.length(p["gap"]) + F.length(p["value"]))
+        return F.zip_with(found, running(lengths, lambda a, b: a + b), place)
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_FOUND).alias("found"))
-    return F.when(text.rlike(pattern), F.aggregate(pieces, start, place, lambda s: s["found"])).otherwise(F.array().cast(_FOUND))
+    matches = _let(F.filter(pieces, lambda p: p["value"].isNotNull()), placed)
+    return F.when(text.rlike(pattern), matches).otherwise(F.array())
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -89,9 +118,24 @@ def kind_spans(text: Column, kind: str) -> Column:
         m["start"].alias("start"), F.lit(KINDS.index(kind)).alias("rank"), m["end"].alias("end"), F.lit(kind).alias("kind")))
 
 
+def in_order(spans: list[Column]) -> Column:
+    """Spans of all kinds, sorted by start and then by the order of the kinds."""
+    return F.sort_array(F.concat(*spans))
+
+
 def format_spans(text: Column) -> Column:
-    """Spans of all fixed formats, sorted by start and then by the order of the kinds."""
-    return F.sort_array(F.concat(*[kind_spans(text, kind) for kind in KINDS]))
+    """Spans of all fixed formats in order."""
+    return in_order([kind_spans(text, kind) for kind in KINDS])
+
+
+def touches(spans: Column, start: Column, end: Column) -> Column:
+    """Whether one of the spans, which are in order and apart from each other, shares a character with a stretch.
+
+    The spans that begin before its end are counted by halving, and the last of them decides.
+    """
+    steps = F.transform(F.sequence(F.ceil(F.log2(F.size(spans) + 1)).cast("int"), F.lit(0)), lambda i: F.power(2, i).cast("int"))
+    begun = F.aggregate(steps, F.lit(0), lambda n, i: n + F.when(F.get(spans, n + i - 1)["start"] < end, i).otherwise(0))
+    return F.coalesce(_let(begun, lambda n: F.get(spans, n - 1)["end"] > start), F.lit(False))
 
 
 def spans_text(spans: Column) -> Column:
@@ -101,8 +145,8 @@ def spans_text(spans: Column) -> Column:
 
 def context_of(before: Column) -> Column:
     """The last two words before a mention in lower case; null if there are fewer."""
-    words = F.filter(F.split(F.lower(before), r"[^\p{L}]+"), lambda w: w != "")
-    return F.when(F.size(words) >= 2, F.array_join(F.slice(words, -2, 2), " "))
+    words = F.reverse(F.regexp_extract(F.reverse(before), LAST_WORDS, 1))
+    return F.lower(F.nullif(F.regexp_replace(words, r"[^\p{L}]+", " "), F.lit("")))
 
 
 def mentions(text: Column) -> Column:
@@ -110,12 +154,12 @@ def mentions(text: Column) -> Column:
     def trimmed(m: Column) -> Column:
         value = F.regexp_replace(m["value"], r"[^\p{L}\p{N}]++$", "")
         return F.struct(m["start"].alias("start"), (m["start"] + F.length(value)).alias("end"), value.alias("value"),
-                        context_of(m["before"]).alias("context"))
+                        m["context"].alias("context"))
 
     def telling(m: Column) -> Column:
         return m["value"].contains("@") | (F.regexp_count(m["value"], F.lit("[0-9]")) >= LEAST_DIGITS)
 
-    return F.transform(F.filter(located_matches(text, MENTION), telling), trimmed)
+    return F.transform(F.filter(located_matches(text, MENTION, with_context=True), telling), trimmed)
 
 
 def fits_kind(value: Column, kind: str) -> Column:
@@ -137,8 +181,8 @@ def learnt_values(seen: DataFrame, least_values: int = LEAST_VALUES, least_share
 
     ``seen`` has one row per mention: (context, value, kind), with the kind
     of seeds and null for the rest. Each round trusts the contexts that have at
-    least ``least_values`` different known values of one kind, and marks their other values with
-    that kind. Values of another kind, and unknown ones that do not look like this kind, speak against a
+    least ``least_values`` different known values of one kind, and marks their other values that look like
+    that kind with it. Values of another kind, and unknown ones that do not look like this kind, speak against a
     context and may make up what ``least_share`` leaves. Unknown ones that do look like it only dilute the known ones:
     the share of known values times the logarithm of their number must reach ``least_weight``, so
     the more is known, the more can be learnt. Rounds go on until one finds nothing new.
@@ -156,7 +200,8 @@ def learnt_values(seen: DataFrame, least_values: int = LEAST_VALUES, least_share
                    & (F.col("best.n") / F.col("n") * F.log2("best.n") >= least_weight))
             .select("context", F.col("best.kind").alias("said"))
         )
-        said = checkpointed(graph.where("kind is null").join(trusted, "context").groupBy("value").agg(F.max("said").alias("said")))
+        fits = reduce(lambda other, k: F.when(F.col("said") == k, fits_kind(F.col("value"), k)).otherwise(other), KINDS, F.lit(False))
+        said = checkpointed(graph.where("kind is null").join(trusted, "context").where(fits).groupBy("value").agg(F.max("said").alias("said")))
         if said.isEmpty():
             return graph.where("kind is not null").groupBy("value").agg(F.max("kind").alias("kind"))
         graph = checkpointed(graph.join(said, "value", "left").select("context", "value", F.coalesce("kind", "said").alias("kind")))
@@ -171,37 +216,42 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     found = checkpointed(docs.select(
-        F.col(id_col).alias("_id"), F.xxhash64(text).alias("text_hash"), format_spans(text).alias("base"), mentions(text).alias("mentions")
-    ))
-    each = found.select("_id", "text_hash", "base", F.explode("mentions").alias("m")).select(
-        "_id", "text_hash", "m.*",
-        F.get(F.filter("base", lambda s: (s["start"] < F.col("m.end")) & (s["end"] > F.col("m.start"))), 0)["kind"].alias("kind"),
-    )
+        F.col(id_col).alias("_id"), F.xxhash64(text).alias("text_hash"), *[kind_spans(text, kind).alias(kind) for kind in KINDS],
+        mentions(text).alias("mentions")))
+    marked = F.transform("mentions", lambda m: m.withField("kind", F.coalesce(
+        *[F.when(touches(F.col(kind), m["start"], m["end"]), F.lit(kind)) for kind in KINDS])))
+    each = found.select("_id", "text_hash", F.explode(marked).alias("m")).select("_id", "text_hash", "m.*")
     rank = reduce(lambda other, i: F.when(F.col("kind") == KINDS[i], i).otherwise(other), range(len(KINDS)), F.lit(None))
     learnt = each.where("kind is null").drop("kind").join(learnt_values(each.select("context", "value", "kind"), **learning), "value")
     learnt = learnt.groupBy(F.col("_id").alias("_of"), F.col("text_hash").alias("_hash")).agg(
         F.collect_set(F.struct("start", rank.alias("rank"), "end", "kind")).alias("more"))
     same = F.col("_id").eqNullSafe(F.col("_of")) & (F.col("text_hash") == F.col("_hash"))
     spans = F.when(F.col("more").isNull(), F.col("base")).otherwise(F.sort_array(F.concat("base", "more")))
-    return found.join(learnt, same, "left").select(F.col("_id").alias(id_col), "text_hash", "base", spans.alias("spans"))
+    joined = found.join(learnt, same, "left").select("_id", "text_hash", in_order([F.col(kind) for kind in KINDS]).alias("base"), "more")
+    return joined.select(F.col("_id").alias(id_col), "text_hash", "base", spans.alias("spans"))
 
 
 def redacted_text(text: Column, spans: Column) -> Column:
-    """The text with every span replaced by its kind in angle brackets; touching spans become one."""
-    cuts = "array<struct<after:int,start:int,end:int,kind:string>>"
-
-    def add(cut: Column, s: Column) -> Column:
-        last = F.try_element_at(cut, F.lit(-1))
-        after = F.coalesce(last["end"], F.lit(0))
-        new = F.struct(after.alias("after"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))
-        wider = last.withField("end", F.greatest(last["end"], s["end"]))
-        return F.when(s["start"] >= after, F.concat(cut, F.array(new))).otherwise(
-            F.concat(F.slice(cut, 1, F.size(cut) - 1), F.array(wider))).cast(cuts)
-
-    kept = F.aggregate(spans, F.array().cast(cuts), add)
-    parts = F.transform(kept, lambda c: F.concat(text.substr(c["after"] + 1, c["start"] - c["after"]), F.lit("<"), F.upper(c["kind"]), F.lit(">")))
+    """The text with every span replaced by its kind in angle brackets; touching spans become one.
+
+    Finding a place in a text takes longer the later it is, so the text is first cut into stretches of a bounded number of spans.
+    """
+    def cuts(ends: Column) -> Column:
+        def cut(s: Column, i: Column) -> Column:
+            return F.struct(F.coalesce(F.get(ends, i - 1), F.lit(0)).alias("after"), s["start"].alias("start"), s["kind"].alias("kind"))
+
+        return F.filter(F.transform(spans, cut), lambda c: c["start"] >= c["after"])
+
+    def stretch(own: Column) -> Column:
+        first = F.get(own, 0)["after"]
+        part = F.struct(first.alias("first"), text.substr(first + 1, F.element_at(own, -1)["start"] - first).alias("text"))
+        return _let(part, lambda p: F.array_join(F.transform(own, lambda c: F.concat(
+            p["text"].substr(c["after"] - p["first"] + 1, c["start"] - c["after"]), F.lit("<"), F.upper(c["kind"]), F.lit(">"))), ""))
+
+    ends = running(F.transform(spans, lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+    hidden = F.array_join(F.transform(F.filter(chunks_of(_let(ends, cuts)), lambda own: F.size(own) > 0), stretch), "")
     tail = F.substring(text, F.array_max(F.transform(spans, lambda s: s["end"])) + 1, F.length(text))
-    return F.when(F.size(spans) > 0, F.concat(F.array_join(parts, ""), tail)).otherwise(text)
+    return F.when(F.size(spans) > 0, F.concat(hidden, tail)).otherwise(text)
 
 
 def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **learning: float) -> DataFrame:

@@ -1,7 +1,10 @@
 """Near-duplicate groups and personal data, against plain Python. All texts and identifiers are made up for the tests."""
 
+import math
 import re
+import time
 
+import numpy as np
 import xxhash
 
 from canvass.llm.components import connected_components
@@ -110,3 +113,61 @@ def test_many_unseen_numbers_are_learnt_round_by_round(spark):
     seen += [("order number", f"+1 555 010 {1000 + i}", "phone") for i in range(6)] + [("order number", f"77{1000 + i}", None) for i in range(200)]
     found = {r.value for r in learnt_values(spark.createDataFrame(seen, "context string, value string, kind string")).collect()}
     assert found == {f"+1 555 010 {1000 + i}" for i in range(60)} | {f"555-{1000 + i}" for i in range(55)}
+
+
+def test_only_fitting_values_are_learnt(spark):
+    texts = [f"call me +1 555 010 {1000 + i}" for i in range(60)] + ["call me 2024 times", "the year 2024 was warm", "call me 555-0199", "at 555-0199 or a2024b"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in redact(docs).collect()}
+    assert [clean[i] for i in range(60, 64)] == ["call me 2024 times", "the year 2024 was warm", "call me <PHONE>", "at <PHONE> or a2024b"]
+
+
+def fits(value, kind):
+    """The made-up values below that look like a kind without having its format."""
+    return bool(re.fullmatch({"email": "[a-z0-9]+@[a-z]+", "phone": "555-[0-9]{4}"}.get(kind, "-"), value))
+
+
+def plain_learnt(seen):
+    """Kinds of values by the contexts that announce them; ``seen`` maps (context, value) to the kind of its format, if any."""
+    seen = dict(seen)
+    while True:
+        said = {}
+        for context in {c for c, _ in seen}:
+            own = {v: k for (c, v), k in seen.items() if c == context}
+            known, fitting, kind = max((sum(k == kind for k in own.values()), sum(k == kind or (not k and fits(v, kind)) for v, k in own.items()), kind) for kind in BASE)
+            if known >= 5 and fitting >= 0.9 * len(own) and known / len(own) * math.log2(known) >= 2:
+                said |= {v: kind for v, k in own.items() if not k and fits(v, kind)}
+        if not said:
+            return {v: k for (_, v), k in seen.items() if k}
+        seen = {(c, v): k or said.get(v) for (c, v), k in seen.items()}
+
+
+def test_learnt_spans_match_a_plain_search(spark):
+    draw, seen, rows = np.random.default_rng(8), {}, []
+    values = {"phone": ["+1 555 010 {}", "555-{}"], "email": ["a{}@b.de", "a{}@host"], None: ["{}", "{}-10-12"]}
+    contexts = [("call me", "phone", 0.3), ("ring us", "phone", 0.8), ("write to", "email", 0.4), ("lived since", None, 0.5), ("é meet", "phone", 0.99)]
+    for _ in range(400):
+        text, mentioned = "", []
+        for _ in range(int(draw.integers(0, 8))):
+            context, kind, share = contexts[draw.integers(0, len(contexts))]
+            plain = draw.random() < share
+            value = values[kind][plain].format(draw.integers(1000, 1100))
+            text += f"then {context} "
+            mentioned.append((len(text), len(text) + len(value), value))
+            seen[context, value] = None if plain else kind
+            text += f"{value}, "
+        rows.append((text, mentioned))
+    kinds = plain_learnt(seen)
+    assert {k for v, k in kinds.items() if fits(v, k)} == {"phone", "email"}
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(rows)], "doc_id long, text string")
+    for found in personal_data(docs).collect():
+        assert [(s.start, s.end, s.kind) for s in found.spans] == [(a, b, kinds[v]) for a, b, v in rows[found.doc_id][1] if v in kinds]
+
+
+def test_many_numbers_in_one_text_take_linear_time(spark):
+    text = " ".join(f"row {i} 10.0.{i % 256}.{i % 200} is +49 170 {1000000 + i}, or 5550-{i}" for i in range(33_000))
+    docs = spark.createDataFrame([(1, text), (2, "x")], "doc_id long, text string")
+    began = time.monotonic()
+    clean = {r.doc_id: r.text for r in redact(docs).collect()}
+    assert time.monotonic() - began < 60
+    assert clean[1].startswith("row 0 <IP> is <PHONE>, or") and clean[1].count("<IP>") == 33_000 and clean[1].count("<PHONE>") >= 33_000
