@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -32,8 +33,9 @@ def word_features(word: str) -> list[str]:
 
 
 def distinct_words(text: str | None) -> set[str]:
-    """Lower-case letter runs of a text; of very long runs only the beginning tells words apart."""
-    return {w[:LONGEST_WORD] for w in WORD.findall((text or "").lower())}
+    """Lower-case letter runs of a text; a very long run is named by its beginning and a digest of the whole."""
+    return {w if len(w) <= LONGEST_WORD else f"{w[:STEM_LENGTHS[-1]]}#{blake2b(w.encode(), digest_size=16).hexdigest()}"
+            for w in WORD.findall((text or "").lower())}
 
 
 @dataclass(frozen=True)
@@ -123,7 +125,7 @@ def train_severity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     """Train on a bounded sample of labelled documents (``sample_rows``).
 
     Only features that tell the two classes apart reach the driver. Without
-    any such feature, for want of labels say, the model finds nothing toxic.
+    any such feature, or with labels of one class only, there is nothing to learn from and the model finds nothing toxic.
     """
     sample = labelled_sample(docs, labels, id_col, text_col, label_col, sample_rows)
     vocabulary = telling_features(sample)
@@ -132,6 +134,8 @@ def train_severity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     known = sample.sparkSession.createDataFrame(vocabulary.reset_index(names="col")[["col", "feature"]])
     held = sample.join(F.broadcast(known), "feature", "left").groupBy("row").agg(
         F.max("toxic").alias("toxic"), F.array_sort(F.collect_set("col")).alias("cols")).orderBy("row").toPandas()
+    if held["toxic"].nunique() < 2:
+        return SeverityModel({}, (10.0,))
     counts = held["cols"].map(len).to_numpy()
     rows, cols = np.repeat(np.arange(len(held)), counts), np.concatenate(held["cols"].to_numpy()).astype(int)
     hits = np.bincount(rows, vocabulary["z"].to_numpy()[cols] > 0, minlength=len(held))

@@ -4,13 +4,14 @@ import hashlib
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from canvass.llm.chat import TURN, conversation_digests, format_conversations
 from canvass.llm.licenses import LICENSES, detections, scan_licenses
 from canvass.llm.neighbours import nearest_neighbours
 from canvass.llm.quality import jensen_shannon, judge_quality
-from canvass.llm.toxicity import SeverityModel, train_severity, with_severity
+from canvass.llm.toxicity import SeverityModel, distinct_words, train_severity, with_severity, word_features
 from canvass.sources.tables import read_table
 
 
@@ -33,6 +34,18 @@ def test_toxicity_without_labels_or_texts(spark):
     assert [round(r.severity) for r in graded] == [0, 0, 2]
 
 
+@pytest.mark.parametrize("toxic", [0, 1])
+def test_labels_of_one_class_teach_nothing(spark, toxic):
+    docs = spark.createDataFrame([(i, f"common words and w{i % 9}") for i in range(200)], "doc_id long, text string")
+    model = train_severity(docs, docs.select("doc_id", F.lit(toxic).alias("toxic")))
+    assert {r.toxic_chance < 0.5 for r in with_severity(docs, model).collect()} == {True}
+
+
+def test_long_words_are_told_apart_by_their_ends():
+    one, other = (distinct_words("Ab" * 500 + end) for end in "xy")
+    assert one != other and {f for w in one for f in word_features(w) if f.endswith("*")} == {"aba*", "abab*", "ababa*", "abababa*"}
+
+
 def test_quality_counts_and_verdicts(spark):
     good = "the house of the old man is on a hill and " + " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(100))
     rows = [(i, good, "en") for i in range(30)] + [(90, " ".join("###$$" for _ in range(40)) + " " + " ".join(f"&&{i}%%" for i in range(80)), "en"),
