@@ -17,8 +17,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
-from itertools import chain
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -36,8 +35,11 @@ from canvass.session import fresh_path
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Longer runs of white space than this overflow the stack of the faster encoder.
 LONG_SPACE = re.compile(r"\s{1000}")
-BLOCK_BYTES = 2 << 20
-LINKS = pa.struct([("a", pa.int32()), ("b", pa.int32())])
+BLOCK_BYTES = 1 << 18
+BLOCK_ROWS = 512
+# A link is one number: the token of A, shifted by so many bits, and the token of B.
+B_BITS = 32
+NO_TOKENS = np.array([], dtype=np.int32)
 
 
 class ByteTokenizer:
@@ -54,14 +56,19 @@ class ByteTokenizer:
         for token, i in ranks.items():
             self.tokens[i] = token
         self._fast = tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
-        self._steady = tokenizers.Tokenizer.from_str(file.decode())
-        self._steady.encode_special_tokens = True
+        self._file = file
 
-    def encode(self, text: str) -> list[int]:
-        text = " " + text
+    @cached_property
+    def _steady(self) -> tokenizers.Tokenizer:
+        steady = tokenizers.Tokenizer.from_str(self._file.decode())
+        steady.encode_special_tokens = True
+        return steady
+
+    def encode(self, text: str) -> np.ndarray:
+        """Token ids of a text; every byte has a token, so they always give the text back."""
         if LONG_SPACE.search(text):
-            return self._steady.encode(text, add_special_tokens=False).ids
-        return self._fast.encode_ordinary(text)
+            return np.array(self._steady.encode(text, add_special_tokens=False).ids, dtype=np.int32)
+        return np.array(self._fast.encode_ordinary(text), dtype=np.int32)
 
 
 class PieceTokenizer:
@@ -75,8 +82,10 @@ class PieceTokenizer:
         piece = self._model.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self._model.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def encode(self, text: str) -> list[int]:
-        return self._model.encode(text)
+    def encode(self, text: str) -> np.ndarray | None:
+        """Token ids of a text, which the model puts a space before; None if they do not give the text back."""
+        ids = self._model.encode(text)
+        return np.array(ids, dtype=np.int32) if b"".join(map(self.tokens.__getitem__, ids)) == b" " + text.encode() else None
 
 
 byte_tokenizer = lru_cache(maxsize=2)(ByteTokenizer)
@@ -122,18 +131,16 @@ class Aligner:
         most = max(map(len, self.sizes))
         self.named = {mark: np.array([f"{i}{mark}" for i in range(most)], dtype=object) for mark in ",|;"}
 
-    def tokens(self, text: str | None) -> tuple[list[int], list[int]]:
-        """Token ids of both sides; none if one side does not give the text back."""
-        whole = b" " + (text or "").encode()
-        encoded = tuple(side.encode(text) for side in self.sides) if text else ([], [])
-        same = all(b"".join(map(side.tokens.__getitem__, ids)) == whole for side, ids in zip(self.sides, encoded))
-        return encoded if same else ([], [])
+    def tokens(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of both sides; none if the piece tokenizer does not give the text back."""
+        pieces = self.sides[1].encode(text) if text else None
+        return (NO_TOKENS, NO_TOKENS) if pieces is None else (self.sides[0].encode(f" {text}"), pieces)
 
     def align(self, texts: Iterable[str | None]) -> list[pa.Array]:
         """Number of tokens of A and B, groups as text, and links, one entry per text."""
         encoded = [self.tokens(text) for text in texts]
         counts = np.array([[len(ids) for ids in pair] for pair in encoded], dtype=np.int64).reshape(-1, 2)
-        ids = [np.fromiter(chain.from_iterable(pair[side] for pair in encoded), np.int32, counts[:, side].sum()) for side in (0, 1)]
+        ids = [np.concatenate([NO_TOKENS, *[pair[side] for pair in encoded]]) for side in (0, 1)]
         ends = [np.cumsum(sizes[i]) for sizes, i in zip(self.sizes, ids)]
         stop = np.cumsum(counts, axis=0)
         held = counts[:, 0] > 0
@@ -141,7 +148,7 @@ class Aligner:
         b_cut = np.searchsorted(ends[1], ends[0][a_cut])
 
         cuts = np.concatenate([[0], np.searchsorted(a_cut, stop[:, 0])])
-        links = pa.StructArray.from_arrays([pa.array(ids[0][a_cut]), pa.array(ids[1][b_cut])], fields=list(LINKS))
+        links = pa.array((ids[0][a_cut].astype(np.int64) << B_BITS) | ids[1][b_cut])
         groups = self._groups_text(ids, a_cut, b_cut, stop.sum(axis=1))
         return [pa.array(counts[:, 0]), pa.array(counts[:, 1]), pa.array(groups, pa.string()),
                 pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), links)]
@@ -169,7 +176,7 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, id_col: str =
     """Groups and links of every text: (id, n_a, n_b, groups, links).
 
     ``byte_file`` and ``piece_file`` are the tokenizers' files, read once where the job is started. ``groups`` holds the token ids as
-    ``a1,a2|b1;a3|b2``, ``links`` the pairs (a, b) of tokens that end together, one per group. Texts that are null or
+    ``a1,a2|b1;a3|b2``, ``links`` the tokens that end together, a << 32 | b, one per group. Texts that are null or
     empty, or that a tokenizer does not give back byte for byte, have no tokens. Whole texts are encoded, in blocks of a bounded
     size. Repeated rows stay repeated, an empty table gives an empty result and other columns are ignored.
     """
@@ -183,13 +190,14 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, id_col: str =
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    found = rows.mapInArrow(aligned, f"id {kind}, n_a long, n_b long, groups string, links array<struct<a:int,b:int>>")
+    found = rows.mapInArrow(aligned, f"id {kind}, n_a long, n_b long, groups string, links array<long>")
     return found.withColumnRenamed("id", id_col)
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
     """The dictionary between the two vocabularies: how often each pair of tokens is linked, as (a, b, n)."""
-    return aligned.select(F.explode("links").alias("link")).groupBy("link.a", "link.b").agg(F.count("*").alias("n"))
+    counts = aligned.select(F.explode("links").alias("link")).groupBy("link").agg(F.count("*").alias("n"))
+    return counts.select(F.shiftright("link", B_BITS).cast("int").alias("a"), F.col("link").bitwiseAND(F.lit((1 << B_BITS) - 1)).cast("int").alias("b"), "n")
 
 
 def with_link_scores(aligned: DataFrame, counts: DataFrame) -> DataFrame:
@@ -199,15 +207,18 @@ def with_link_scores(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     pairs' counts. The table of pairs is bounded by the vocabularies, so every task gets all of it.
     """
     table = counts.toPandas()
-    pairs = (table["a"].to_numpy(np.int64) << 32) | table["b"].to_numpy(np.int64)
+    pairs = (table["a"].to_numpy(np.int64) << B_BITS) | table["b"].to_numpy(np.int64)
     order = np.argsort(pairs)
     pairs, n = pairs[order], table["n"].to_numpy(np.int64)[order]
     best = (table["n"] == table.groupby("b")["n"].transform("max")).to_numpy(np.int64)[order]
 
     @F.arrow_udf("struct<n_links:long,n_best:long,count_sum:long>")
     def scores(links: pa.Array) -> pa.Array:
-        own = links.flatten()
-        at = np.searchsorted(pairs, (own.field("a").to_numpy().astype(np.int64) << 32) | own.field("b").to_numpy())
+        blocks = [block_scores(links.slice(start, BLOCK_ROWS)) for start in range(0, len(links), BLOCK_ROWS)]
+        return pa.concat_arrays(blocks) if blocks else block_scores(links)
+
+    def block_scores(links: pa.Array) -> pa.Array:
+        at = np.searchsorted(pairs, links.flatten().to_numpy())
         sizes = pc.fill_null(pc.list_value_length(links), 0).to_numpy()
         ends = np.cumsum(sizes)
         sums = [np.concatenate([[0], np.cumsum(values[at])]) for values in (best, n)]

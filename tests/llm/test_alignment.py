@@ -51,16 +51,16 @@ def test_groups_links_and_scores_match_the_plain_version(spark, files):
     for i, (a, b, groups) in plain.items():
         said = ";".join("|".join(",".join(map(str, side)) for side in group) for group in groups)
         assert (found[i].n_a, found[i].n_b, found[i].groups) == (len(a), len(b), said), TEXTS[i or 0]
-        assert [tuple(link) for link in found[i].links] == [(a[-1], b[-1]) for a, b in groups]
+        assert [divmod(link, 2**32) for link in found[i].links] == [(a[-1], b[-1]) for a, b in groups]
     assert found[5].n_a == 0 and found[8].n_a > 0 and found[9].n_a > 0
 
-    counts = Counter(tuple(link) for r in found.values() for link in r.links)
+    counts = Counter(divmod(link, 2**32) for r in found.values() for link in r.links)
     best = defaultdict(int)
     for (_, b), n in counts.items():
         best[b] = max(best[b], n)
     scored = {r.doc_id: r for r in with_link_scores(aligned, link_counts(aligned)).collect()}
     for i, row in found.items():
-        links = [tuple(link) for link in row.links]
+        links = [divmod(link, 2**32) for link in row.links]
         expected = len(links), sum(counts[link] == best[link[1]] for link in links), sum(counts[link] for link in links)
         assert (scored[i].n_links, scored[i].n_best, scored[i].count_sum) == expected
     empty = align_tokens(docs.limit(0), *files)
