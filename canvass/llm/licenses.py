@@ -2,7 +2,7 @@
 
 A text is reduced to lower-case words. A rule is a regular expression with a
 keyword; its expression runs only on texts that hold the keyword. Rules are
-ordered by how much they prove: an SPDX tag, a grant ("licensed under ..."), a
+ordered by how much they prove: a sentence of the license itself, an SPDX tag, a grant ("licensed under ..."), a
 title ("... license, version 2"), a bare name. A detection inside the words of one
 with the same or a higher place is dropped, so "gnu general public license"
 inside a full grant counts once.
@@ -11,12 +11,16 @@ inside a full grant counts once.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from canvass.llm.license_texts import SENTENCES
+
 # Everything but digits, lower-case letters and bytes beyond ASCII parts words.
 WORD_BYTES = bytes(c if c > 127 or 48 <= c < 58 or 97 <= c < 123 else c + 32 if 65 <= c < 91 else 32 for c in range(256))
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
@@ -90,11 +94,11 @@ class Rule:
 
 
 def signature_rules() -> list[Rule]:
-    """Every form of naming with every license and version, strongest form first, exact versions before none.
+    """Sentences of license texts, then every form of naming with every license and version, strongest form first, exact versions before none.
 
     Last come titles and names alone. There, a name that may mean something else needs a full version, such as 2.0.
     """
-    rules = []
+    rules = [Rule(i, label, 1.0, "", keyword, re.compile(f" (?:{sentence})(?= )")) for i, (label, keyword, sentence) in enumerate(SENTENCES)]
     for form, hint, certainty in [*FORMS, ("{name}", "", ALONE)]:
         for label, keywords, clear, unclear, versions in LICENSES:
             names = f"{clear}|{unclear}" if unclear else clear
@@ -124,11 +128,17 @@ def detections(text: str) -> list[tuple[int, int, Rule]]:
     if not named:
         return found
     hints = {hint for hint in HINTS if hint in text}
+    # Where detections start, in order, and how far those up to each start reach.
+    starts: list[int] = []
+    reach: list[int] = []
     for rule in RULES:
         if rule.keywords in named and rule.hint in hints:
-            for m in rule.pattern.finditer(text):
-                if not any(a <= m.start() and m.end() <= b for a, b, _ in found):
-                    found.append((m.start(), m.end(), rule))
+            own = [m.span() for m in rule.pattern.finditer(text)]
+            new = [(a, b, rule) for a, b in own if not (before := bisect_right(starts, a)) or reach[before - 1] < b]
+            if new:
+                found += new
+                spans = sorted(span[:2] for span in found)
+                starts, reach = [a for a, _ in spans], list(accumulate((b for _, b in spans), max))
     return found
 
 

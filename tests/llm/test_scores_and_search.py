@@ -2,13 +2,14 @@
 
 import hashlib
 import os
+import time
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from canvass.llm.chat import TURN, conversation_digests, format_conversations
-from canvass.llm.licenses import LICENSES, detections, scan_licenses
+from canvass.llm.licenses import LICENSES, RULES, detections, scan_licenses
 from canvass.llm.neighbours import nearest_neighbours
 from canvass.llm.quality import jensen_shannon, judge_quality
 from canvass.llm.toxicity import SeverityModel, distinct_words, train_severity, with_severity, word_features
@@ -118,6 +119,43 @@ def test_titles_and_names_alone():
         assert license_labels(other) == set()
 
 
+BSD = "Redistribution and use in source and binary forms, with or without\n modification, are permitted provided that the following conditions are met: 1. Keep this. "
+NOTICES = {
+    "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal in the Software",
+    "bsd-2-clause": BSD + "2. Redistributions in binary form must reproduce it.",
+    "bsd-3-clause": BSD + "3. Neither the name of X nor the names of its contributors may be used to endorse or promote products derived from this software.",
+    "bsd-4-clause": BSD + "3. All advertising materials mentioning features or use of this software must display thanks. 4. It may be used to endorse or promote products derived from this software.",
+    "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above",
+    "0bsd": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted. THE SOFTWARE IS",
+    "apache-2.0": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
+    "gpl-3.0": "it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or",
+    "gpl-2.0": "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or",
+    "lgpl-2.1": "the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or",
+    "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "zlib": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject",
+    "unlicense": "This is free and unencumbered software released into the public domain.",
+}
+
+
+def test_license_texts_are_recognised_and_near_misses_are_not():
+    assert {label: license_labels(f"x {text} y") for label, text in NOTICES.items()} == {label: {label} for label in NOTICES}
+    for other in ("Permission is hereby granted free of charge to enter the garden", "Redistribution and use in source and binary forms is a topic",
+                  "Permission to use this room for any purpose with or without fee is hereby granted", "free and unencumbered software is nice"):
+        assert license_labels(other) == set()
+
+
+def test_contained_detections_match_a_comparison_with_all_and_take_linear_time():
+    text = " ".join(f"w{i} licensed under the apache license version 2 0 or gpl v3 and mit license" for i in range(300))
+    kept = []
+    for rule in RULES:
+        for m in rule.pattern.finditer(f" {text} "):
+            if not any(a <= m.start() and m.end() <= b for a, b, _ in kept):
+                kept.append((m.start(), m.end(), rule))
+    assert detections(f" {text} ") == kept and len(kept) == 900
+    began = time.monotonic()
+    assert len(detections(f" {text} " * 100)) == 90_000 and time.monotonic() - began < 60
+
+
 def test_neighbours_match_brute_force_with_copies_and_odd_vectors(spark):
     vectors = np.random.default_rng(5).standard_normal((400, 16)).round(3)
     vectors[200:300] = vectors[200]
