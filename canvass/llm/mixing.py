@@ -104,6 +104,9 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | DataFrame
     columns with the two new names, which are replaced.
     """
     docs, spark = docs.drop("slot", "place_in_block"), docs.sparkSession
+    # Rows travel as one column, so that no column added on the way clashes with their own.
+    docs = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("_id"), F.col(source_col).alias("_source"))
+    id_col, source_col = "_id", "_source"
     if isinstance(weights, Mapping):
         weights = spark.createDataFrame([(s, float(w)) for s, w in weights.items()], "source string, weight double")
     weights = weights.where("weight > 0")
@@ -132,4 +135,4 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | DataFrame
     turn = (F.col("_line") == F.col("_at")) & (block % F.col("_share") == F.col("_turn"))
     slot = F.floor(block / F.col("_share")) * F.lit(len(rows)) + F.col("_slot")
     return placed.join(F.broadcast(schedule), turn, "left").select(
-        *docs.columns, slot.alias("slot"), ((F.col("_place") - 1) % block_docs).alias("place_in_block"))
+        "row.*", slot.alias("slot"), ((F.col("_place") - 1) % block_docs).alias("place_in_block"))

@@ -46,4 +46,5 @@ def with_shard(docs: DataFrame, shards: Sequence[str], key: str | Sequence[str |
     table = docs.sparkSession.createDataFrame(rows, "_slot long, shard string")
     keys = [key] if isinstance(key, str) else list(key)
     slot = F.pmod(F.xxhash64(*keys), F.lit(size))
-    return docs.withColumn("_slot", slot).join(F.broadcast(table), "_slot").select(*docs.columns, "shard")
+    placed = docs.select(F.struct("*").alias("row"), slot.alias("_slot"))
+    return placed.join(F.broadcast(table), "_slot").select("row.*", "shard")
