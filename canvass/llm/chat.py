@@ -163,13 +163,15 @@ def format_conversations(turns: DataFrame, budget: int = BUDGET, history: int =
 def conversation_digests(windows: DataFrame) -> DataFrame:
     """What the windows of each conversation say when read back, as counts and digests.
 
-    Windows are streamed in order, so only one is held at a time.
+    Windows are streamed in order, so only one is held at a time. Turns without an id
+    are one conversation. Ids travel as text, since pandas would round long ones beside a null.
     """
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         state, own = None, None
         for batch in batches:
             done = []
             for conv, text, repeated, loss in zip(batch["conv_id"], batch["text"], batch["n_repeated"], batch["loss"]):
+                conv = None if pd.isna(conv) else conv
                 if state is None or conv != own:
                     done += [_closed(own, state)] if state else []
                     own, state = conv, [0, hashlib.sha256(), 0, hashlib.sha256(), 0]
@@ -186,9 +188,11 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
             yield pd.DataFrame([_closed(own, state)], columns=names)
 
     kind = windows.schema["conv_id"].dataType.simpleString()
-    schema = f"conv_id {kind}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    schema = "conv_id string, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
     names = [field.split()[0] for field in schema.split(", ")]
-    return windows.repartition("conv_id").sortWithinPartitions("conv_id", "window").mapInPandas(read, schema)
+    named = windows.withColumn("conv_id", F.col("conv_id").cast("string"))
+    digests = named.repartition("conv_id").sortWithinPartitions("conv_id", "window").mapInPandas(read, schema)
+    return digests.withColumn("conv_id", F.col("conv_id").cast(kind))
 
 
 def _closed(conv: object, state: list) -> tuple:

@@ -1,21 +1,26 @@
 """Quality rules: plain counts, and how far a text strays from its language.
 
-For every language the shares of character classes and of common words over
-the whole corpus are the reference. A document whose own shares lie far from
-them, by Jensen-Shannon distance, is symbol noise, a table, a word list or text
-in another language. Short documents are not judged by their shares, since a
-few words say little about them.
+The common words of a language are those that most of its documents hold. The
+shares of these words and of character classes over all its other documents are
+a document's reference. A document whose own shares lie far from them, by
+Jensen-Shannon distance, is symbol noise, a table, a word list or text in
+another language. Short documents are not judged by their shares, since a few
+words say little about them. Languages with few documents have no words of their
+own; their documents are compared with the whole corpus by letters, digits and
+signs alone, which differ little between languages.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from canvass.operators.order import top_k_per_group, value_order
 from canvass.session import checkpointed
 
 SYMBOLS = "#*$%&|<>"
@@ -23,18 +28,14 @@ WHITE = " \t\n\r\x0b\x0c"
 LEAST_WORDS = 50
 LEAST_WORDS_FOR_SHARES = 80
 FARTHEST_CLASSES = 0.25
-FARTHEST_WORDS = 0.30
-
-# The most frequent words of each language.
-COMMON_WORDS = {
-    "en": "the of and to in a is that for it was on as with be by at this are from or an",
-    "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als",
-    "fr": "de la le et les des en un du une que est pour qui dans a par plus pas au sur",
-    "es": "de la que el en y a los del se las por un para con no una su al lo es",
-    "it": "di e il la che in a per un del è non una i le si da con dei sono",
-    "pt": "de a o que e do da em um para é com não uma os no se na por mais",
-    "nl": "de van het een en in is dat op te zijn met voor niet aan er om ook als door",
-}
+FARTHEST_WORDS = 0.33
+
+# Common words learnt for each language, and the least documents that it needs for them.
+COMMON_WORDS = 30
+LEAST_DOCUMENTS = 50
+# A language also needs this share of all documents, so there are at most a thousand.
+LEAST_SHARE = 0.001
+
 # Lower case, upper case, digits, white space, punctuation, symbols, letters beyond ASCII, and the
 # later bytes of those letters, which are not counted.
 CLASSES = np.full(256, 5, dtype=np.uint8)
@@ -42,6 +43,7 @@ CLASSES[97:123], CLASSES[65:91], CLASSES[48:58] = 0, 1, 2
 CLASSES[[ord(c) for c in WHITE]] = 3
 CLASSES[[ord(c) for c in ".,;:!?'\"()-"]] = 4
 CLASSES[192:], CLASSES[128:192] = 6, 7
+LETTERS, OTHERS = (0, 1, 6), (2, 3, 4, 5)
 
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, classes array<int>, words array<int>"
 
@@ -59,24 +61,48 @@ def repeated_words(words: list[bytes], width: int = 3) -> int:
     return int(covered.sum())
 
 
-def text_measures(text: str | None, lang: str | None) -> tuple:
+def common_words(docs: DataFrame, text_col: str, lang_col: str) -> dict[str | None, list[str]]:
+    """The words that most documents hold, for every language with enough documents, most common first.
+
+    Words are counted once a document, so neither long nor repetitive texts can set them.
+    """
+    sizes = docs.groupBy(F.col(lang_col).alias("lang")).agg(F.count("*").alias("n"))
+    least = F.greatest(F.lit(LEAST_DOCUMENTS), LEAST_SHARE * F.sum("n"))
+    least = sizes.agg(least.alias("least")).first()["least"]
+    langs = [row.lang for row in sizes.where(F.col("n") >= least).collect()] if least else []
+    known = F.col(lang_col).isin([lang for lang in langs if lang is not None])
+    if None in langs:
+        known = known | F.col(lang_col).isNull()
+    words = F.array_distinct(F.split(F.lower(F.col(text_col)), r"[\x20\x09-\x0D]+"))
+    counts = docs.where(known).select(F.col(lang_col).alias("lang"), F.explode(words).alias("word")).where("word != ''")
+    counts = counts.groupBy("lang", "word").agg(F.count("*").alias("n"))
+    found = {lang: [] for lang in langs}
+    for row in top_k_per_group(counts, "lang", value_order("n", "word"), COMMON_WORDS).orderBy("lang", "place").collect():
+        found[row.lang].append(row.word)
+    return found
+
+
+def text_measures(text: str | None, common: list[str]) -> tuple:
     """Counts of one text, in the order of MEASURES."""
     text = text or ""
     data = text.encode("utf-8", "replace")
     words = data.split()
     lines = [line for line in text.split("\n") if line.strip(WHITE)]
-    common = COMMON_WORDS.get(lang or "", "").split()
-    seen = Counter(data.lower().split()) if common else {}
+    seen = Counter(text.lower().encode("utf-8", "replace").split()) if common else {}
     own = [seen.get(w.encode(), 0) for w in common]
     classes = np.bincount(CLASSES[np.frombuffer(data, dtype=np.uint8)], minlength=8)[:7]
     return (len(words), len(text) - sum(map(text.count, WHITE)), sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)),
             repeated_words(words), classes.tolist(), [*own, len(words) - sum(own)])
 
 
-def measured(texts: pd.Series, langs: pd.Series) -> pd.DataFrame:
-    """text_measures in Arrow batches."""
+def measured(common: dict[str | None, list[str]]) -> Callable[[Column, Column], Column]:
+    """text_measures in Arrow batches, with the common words of each language."""
     names = [field.split()[0] for field in MEASURES.split(", ")]
-    return pd.DataFrame([text_measures(t, lang) for t, lang in zip(texts, langs)], columns=names)
+
+    def measure(texts: pd.Series, langs: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([text_measures(t, common.get(lang, [])) for t, lang in zip(texts, langs)], columns=names)
+
+    return F.pandas_udf(measure, MEASURES)
 
 
 def shares(counts: Column) -> Column:
@@ -94,12 +120,27 @@ def jensen_shannon(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, b: a + b) / 2, F.lit(0.0)))
 
 
-def reference_shares(measures: DataFrame, counts: str) -> DataFrame:
-    """Shares over all documents of each language, as (lang, <counts>_reference)."""
-    sums = measures.select("lang", F.posexplode(counts)).groupBy("lang", "pos").agg(F.sum("col").alias("n"))
-    ordered = F.array_sort(F.collect_list(F.struct("pos", "n")))
-    lists = sums.groupBy("lang").agg(F.transform(ordered, lambda x: x["n"]).alias("n"))
-    return lists.select("lang", shares(F.col("n")).alias(f"{counts}_reference"))
+def distance(own: Column, total: Column) -> Column:
+    """Jensen-Shannon distance of a document's shares from those of all others in the sums; zero without others."""
+    others = without(total, own)
+    some = F.exists(others, lambda n: n > 0) & F.exists(own, lambda n: n > 0)
+    return F.when(some, jensen_shannon(shares(own), shares(others))).otherwise(0.0)
+
+
+def column_sums(counts: str) -> Column:
+    """The sum of a list column at each of its places, as an array."""
+    places = len(LETTERS + OTHERS) if counts == "classes" else COMMON_WORDS + 1
+    return F.array(*[F.coalesce(F.sum(F.get(counts, F.lit(i)).cast("long")), F.lit(0)) for i in range(places)])
+
+
+def without(total: Column, own: Column) -> Column:
+    """What the other documents hold: the sums less a document's own counts."""
+    return F.zip_with(F.slice(total, 1, F.size(own)), own, lambda a, b: a - b)
+
+
+def coarse(classes: Column) -> Column:
+    """Character classes with all letters as one, whatever their script and case."""
+    return F.array(sum(F.get(classes, F.lit(i)) for i in LETTERS), *[F.get(classes, F.lit(i)) for i in OTHERS])
 
 
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
@@ -109,24 +150,30 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ``base_failed`` marks texts under 50 words or with more than half their
     words in repeated windows. ``kept`` is false for those, and for texts of at
     least ``LEAST_WORDS_FOR_SHARES`` words whose character classes or common
-    words lie too far from their language. Null texts have no words, a null
+    words lie too far from the other documents of their language. A document
+    without others to compare with has distance zero. Null texts have no words, a null
     language is one of its own, repeated rows stay repeated and other columns
-    are ignored.
+    are ignored. Very long texts are read whole, each in one task.
     """
+    common = common_words(docs, text_col, lang_col)
     measures = checkpointed(docs.select(
-        F.col(id_col).alias("_id"), F.col(lang_col).alias("lang"), F.pandas_udf(measured, MEASURES)(F.col(text_col), F.col(lang_col)).alias("m")
+        F.col(id_col).alias("_id"), F.col(lang_col).alias("lang"), measured(common)(F.col(text_col), F.col(lang_col)).alias("m")
     ).select("_id", "lang", "m.*"))
-    judged = measures.withColumnRenamed("lang", "_lang")
-    for counts in ("classes", "words"):
-        reference = reference_shares(measures, counts)
-        judged = judged.join(reference, F.col("_lang").eqNullSafe(F.col("lang")), "left").drop("lang")
+    own = F.size("words") > 1
+    sums = measures.groupBy(F.when(own, F.col("lang")).alias("_lang"), own.alias("_own")).agg(
+        column_sums("classes").alias("class_sums"), column_sums("words").alias("word_sums"))
+    sums = checkpointed(sums)
+    everywhere = sums.select(F.posexplode("class_sums")).groupBy("pos").agg(F.sum("col").alias("n")).orderBy("pos")
+    everywhere = F.lit([row.n for row in everywhere.collect()]).cast("array<bigint>")
+    judged = measures.join(F.broadcast(sums.where("_own")), F.col("lang").eqNullSafe(F.col("_lang")) & own, "left")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     judged = judged.withColumns({
         "base_failed": failed,
-        "class_distance": jensen_shannon(shares(F.col("classes")), F.col("classes_reference")),
-        "word_distance": jensen_shannon(shares(F.col("words")), F.col("words_reference")),
+        "class_distance": F.when(own, distance(F.col("classes"), F.col("class_sums"))).otherwise(
+            distance(coarse(F.col("classes")), coarse(everywhere))),
+        "word_distance": F.when(own, distance(F.col("words"), F.col("word_sums"))).otherwise(0.0),
     })
     far = (F.col("class_distance") > farthest_classes) | (F.col("word_distance") > farthest_words)
-    kept = ~F.col("base_failed") & ((F.col("n_words") < LEAST_WORDS_FOR_SHARES) | ~F.coalesce(far, F.lit(False)))
+    kept = ~F.col("base_failed") & ((F.col("n_words") < LEAST_WORDS_FOR_SHARES) | ~far)
     return judged.select(F.col("_id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", kept.alias("kept"), "class_distance", "word_distance")

@@ -206,3 +206,11 @@ def test_chat_windows_keep_the_budget_and_have_history(spark):
     assert [t for own, n in held[3] for t in own[n:]] == list(range(2_000))
     assert all(sum(sizes[c][t] for t in own) <= 2_048 or len(own) == 1 for c in sizes for own, _ in held[c])
     assert all(n == min(12, len(own) - before) for (own, before), (_, n) in zip(held[3], held[3][1:])) and len(held[3]) == 54
+
+
+def test_conversations_without_an_id_are_one_and_long_ids_stay_exact(spark):
+    long_id = 2**53 + 1
+    rows = [(conv, turn, role, "made up words " * 20) for conv in (None, long_id, 3) for turn, role in enumerate(["user", "assistant"] * 3)]
+    windows = format_conversations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"), budget=100, history=30)
+    found = {r.conv_id: r.n_turns for r in conversation_digests(windows).collect()}
+    assert found == {None: 6, long_id: 6, 3: 6} and windows.count() > 3
