@@ -193,13 +193,13 @@ def test_load_merges_reruns_other_folders_and_old_files(spark, landing, scratch)
     assert spark.read.parquet(f"{work}/bad").count() == 3
 
 
-def test_a_stop_while_a_week_is_replaced_loses_no_country(spark, landing, scratch):
+def test_a_stop_while_the_result_is_replaced_loses_no_country(spark, landing, scratch):
     work = os.path.join(scratch, "work-stop")
     late = export_file(1, 8, "2026-02-09 10:00:00", [line("400", country="Sildia", salary="70000")])
     glob = land(spark, landing, [FILES[0], late])
     whole = exports.stream_salary_by_country_per_wave(spark, glob, work, files_per_batch=1).collect()
-    # The state that such a stop leaves: the week's folder is gone and the last batch is not committed.
-    os.rename(f"{work}/result/wave=1", f"{scratch}/lost-week")
+    # The state that such a stop leaves: the result is gone and the last batch is not committed.
+    os.rename(f"{work}/result", f"{scratch}/lost-result")
     for name in ("1", ".1.crc"):
         if os.path.exists(f"{work}/checkpoint/commits/{name}"):
             os.rename(f"{work}/checkpoint/commits/{name}", f"{scratch}/lost-commit{name}")
