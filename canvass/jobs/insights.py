@@ -13,6 +13,7 @@ from canvass.plans.changes import result_changes
 from canvass.plans.cube import salary_cube
 from canvass.plans.intervals import salary_intervals
 from canvass.plans.resubmitted import same_person_forms
+from canvass.plans.segments import respondent_segments
 from canvass.plans.spellings import merge_misspelled_answers
 from canvass.sources.results import read_result
 from canvass.sources.tables import read_responses, read_table
@@ -74,6 +75,11 @@ def run_salary_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     return salary_cube(read_responses(spark, tables_dir))
 
 
+def run_respondent_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five typical kinds of respondents and how each answers five questions."""
+    return respondent_segments(read_responses(spark, tables_dir))
+
+
 def run_result_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How every figure of the saved results changed since the run before."""
     return result_changes(read_result(read_table(spark, tables_dir, "result_lines")))
