@@ -10,6 +10,7 @@ from canvass.operators.order import (
     top_k_per_group,
     value_order,
     with_distributed_place_in_group,
+    with_distributed_total_in_group,
     with_global_place,
     with_place_in_group,
 )
@@ -44,6 +45,7 @@ __all__ = [
     "value_counts",
     "value_order",
     "with_distributed_place_in_group",
+    "with_distributed_total_in_group",
     "with_global_place",
     "with_place_in_group",
 ]

@@ -117,6 +117,26 @@ def with_distributed_place_in_group(
     return joined.drop("_part", "_row", "_first", "_offset", "_shift_part", *[f"_shift_{i}" for i in range(len(groups))])
 
 
+def with_distributed_total_in_group(df: DataFrame, group: str, order: Sequence[Column], amount: str, name: str = "total") -> DataFrame:
+    """Add the sum of ``amount`` up to and including every row of its group, spreading large groups over many tasks.
+
+    As in :func:`with_distributed_place_in_group`, each sorted partition sums its own rows and
+    is then shifted by what earlier partitions hold of the same group.
+    """
+    ordered = checkpointed(
+        df.orderBy(F.asc_nulls_first(group), *order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_row", F.monotonically_increasing_id())
+    )
+    before = Window.partitionBy("_group").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = ordered.groupBy(F.col(group).alias("_group"), F.col("_part").alias("_piece")).agg(F.sum(amount).alias("_sum"))
+    shifts = pieces.select("_group", "_piece", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy("_part", group).orderBy("_row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = ordered.withColumn("_own", F.sum(amount).over(inside))
+    joined = summed.join(shifts, (F.col("_part") == F.col("_piece")) & F.col(group).eqNullSafe(F.col("_group")))
+    return joined.withColumn(name, F.col("_own") + F.col("_offset")).drop("_part", "_row", "_own", "_group", "_piece", "_offset")
+
+
 def top_k_per_group(df: DataFrame, group: str | Sequence[str], order: Sequence[Column], k: int, name: str = "place") -> DataFrame:
     """The first k rows of every group in the given order, with their place.
 

@@ -1,10 +1,8 @@
 """Approximate summaries for very large exports: top items, medians and distinct counts.
 
-- approx_top_items: the k most mentioned items. Mention counts are built
-  with map-side partial aggregation, so only one row per task and distinct
-  item crosses the shuffle; the counts are therefore exact, which is within
-  any allowed error, and cost no more than a sketch for the item domains of a
-  survey question; a hot item costs one partial row per task.
+- approx_top_items: the k most mentioned items, from a sketch of frequent items
+  that every task builds for its own rows and Spark merges. A sketch keeps a
+  fixed number of counters, so its size does not grow with the number of different items.
 - approx_median_by: per group, a salary whose rank is within a small
   fraction of the middle rank (Greenwald-Khanna quantile summaries, merged
   across tasks); the value returned always occurs in the group.
@@ -20,9 +18,12 @@ from pyspark.sql import functions as F
 from canvass.functions.answers import is_answered, trim_answer
 from canvass.functions.numbers import to_number
 from canvass.operators.order import top_k
-from canvass.plans.analyses import answer_counts
+from canvass.plans.analyses import answer_mentions
 from canvass.plans.survey import not_header, salary_answered
 
+# Counters of a sketch of frequent items.
+TRACKED_ITEMS = 10_000
+
 # Relative accuracy of the quantile summaries: rank error at most n / 10,000.
 MEDIAN_ACCURACY = 10_000
 
@@ -31,8 +32,15 @@ DISTINCT_RSD = 0.01
 
 
 def approx_top_items(survey: DataFrame, column: str, item: str, k: int) -> DataFrame:
-    """The k most mentioned items of a multi-select answer, ties by item."""
-    return top_k(answer_counts(survey.where(not_header()), column, item), "n", item, k)
+    """The k most mentioned items of a multi-select answer, ties by item.
+
+    Counts are exact while there are no more different items than counters, and
+    else off by at most about 3.5 mentions in ``TRACKED_ITEMS``. More than k
+    items are taken from the sketch, so that ties are cut by item.
+    """
+    mentions = answer_mentions(survey.where(not_header()), column, item)
+    found = mentions.agg(F.call_function("approx_top_k", F.col(item), F.lit(10 * k), F.lit(TRACKED_ITEMS)).alias("top"))
+    return top_k(found.select(F.inline("top")).select(F.col("item").alias(item), F.col("count").alias("n")), "n", item, k)
 
 
 def approx_median_by(survey: DataFrame, key: str, key_expr: Column, used: Column, min_count: int = 10) -> DataFrame:

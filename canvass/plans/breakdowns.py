@@ -8,13 +8,13 @@ language. All take a parsed survey table and leave out header rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canvass.functions.answers import answer_items, in_category, is_answered, trim_answer
 from canvass.layout import COMPUTING_MAJORS, PROFESSIONAL_DEVELOPER, UNITED_STATES
 from canvass.functions.numbers import to_exact_number, to_number
-from canvass.operators.order import order_by_key, order_by_value, top_k, top_k_per_group, value_order, with_distributed_place_in_group
+from canvass.operators.order import order_by_key, order_by_value, top_k, top_k_per_group, value_order, with_distributed_total_in_group
 from canvass.plans.analyses import means_from_totals, total_by, answer_counts, mean_by
 from canvass.plans.survey import not_header, salary_answered
 from canvass.session import checkpointed
@@ -139,22 +139,22 @@ def salary_quartiles_by_country(survey: DataFrame, min_count: int = 10) -> DataF
     """Exact salary quartiles per trimmed country with at least ``min_count`` salaries.
 
     Nearest rank: with n salaries in ascending order, ``q1``, ``median`` and
-    ``q3`` are the salaries at ranks ceil(n/4), ceil(n/2) and ceil(3n/4). The
-    ranks are numbered over range-sorted partitions, so a country holding a
-    large share of the rows is ranked by many tasks instead of collecting its
-    salaries in one; the per-country sizes (one row per country) are joined
-    to the ranked rows, and only the three chosen rows per country are kept.
+    ``q3`` are the salaries at ranks ceil(n/4), ceil(n/2) and ceil(3n/4). Equal
+    salaries are counted first, so only one row per country and different salary
+    is sorted. Running counts over the sorted partitions give the ranks that
+    each salary covers, without collecting a country in one task.
     """
     country = trim_answer("country")
     used = not_header() & is_answered(country) & salary_answered()
     rows = survey.where(used).select(country.alias("country"), F.when(used, to_number(trim_answer("salary"))).alias("salary"))
-    sizes = rows.groupBy("country").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= F.lit(min_count))
-    ranked = with_distributed_place_in_group(rows, "country", [F.asc("salary")], "rank").join(sizes, "country")
-    targets = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-    picked = ranked.where(
-        F.col("rank").isin(*[F.ceil(F.col("n") * F.lit(q)) for q in targets.values()])
-    )
-    summary = picked.groupBy("country", "n").agg(
-        *[F.max(F.when(F.col("rank") == F.ceil(F.col("n") * F.lit(q)), F.col("salary"))).alias(name) for name, q in targets.items()]
-    )
+    counts = rows.groupBy("country", "salary").agg(F.count(F.lit(1)).alias("rows"))
+    ranked = with_distributed_total_in_group(counts, "country", [F.asc("salary")], "rows", "rank")
+    sizes = ranked.groupBy("country").agg(F.max("rank").alias("n")).where(F.col("n") >= F.lit(min_count))
+    ranked = ranked.join(sizes, "country")
+
+    def at(share: float) -> Column:
+        target = F.ceil(F.col("n") * F.lit(share))
+        return F.max(F.when((F.col("rank") >= target) & (F.col("rank") - F.col("rows") < target), F.col("salary")))
+
+    summary = ranked.groupBy("country", "n").agg(at(0.25).alias("q1"), at(0.5).alias("median"), at(0.75).alias("q3"))
     return summary.select("country", "n", "q1", "median", "q3").orderBy("country")

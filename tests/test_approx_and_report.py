@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from canvass.functions.numbers import double_text
 from canvass.jobs import approx, saved, survey
 from canvass.plans.analyses import answer_counts
+from canvass.plans.approx import approx_top_items
 from canvass.plans.survey import not_header
 from canvass.sources.tables import read_responses
 
@@ -96,3 +97,11 @@ def test_export_survey_report_equals_the_seven_export_reports(spark, data_dir):
     for name in ("cs_background_ratio", "top_ides", "top_languages", "salary_by_country_ranked", "us_salary_by_education_ranked", "salary_by_country", "salary_by_parent_education"):
         expected = [(None if r[0] is None else str(r[0]), float(r[1])) for r in getattr(export, "run_export_" + name)(spark, tables).collect()]
         assert [(r.key, r.value) for r in combined if r.report == name] == expected
+
+
+def test_approx_top_items_stay_within_bounds_with_more_items_than_counters(spark, monkeypatch):
+    monkeypatch.setattr("canvass.plans.approx.TRACKED_ITEMS", 4_000)
+    rows = spark.range(60_000).selectExpr("cast(id as string) AS respondent", "concat('item ', id, '; common ', floor(sqrt(id % 100))) AS languages")
+    got = {r.language: r.n for r in approx_top_items(rows, "languages", "language", 5).collect()}
+    exact = {f"common {i}": 600 * (2 * i + 1) for i in range(10)}
+    assert set(got) == {f"common {i}" for i in range(5, 10)} and all(abs(n - exact[x]) <= 120 for x, n in got.items())

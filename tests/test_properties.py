@@ -76,3 +76,13 @@ def test_distributed_place_in_group_equals_window_numbering(spark):
     window = Window.partitionBy("g").orderBy(*order)
     expected = {(r.g, r.k, r.place) for r in df.withColumn("place", F.row_number().over(window)).collect()}
     assert got == expected
+
+
+def test_distributed_total_in_group_equals_window_sums(spark):
+    from canvass.operators.order import with_distributed_total_in_group
+
+    rows = [("hot", i, (i * 37) % 101) for i in range(3000)] + [(f"g{i % 50}", i, i % 7) for i in range(400)] + [(None, i, i) for i in range(5)]
+    df = spark.createDataFrame(rows, "g string, k int, n int").repartition(6)
+    got = {tuple(r) for r in with_distributed_total_in_group(df, "g", [F.desc("k")], "n").select("g", "k", "total").collect()}
+    window = Window.partitionBy("g").orderBy(F.desc("k"))
+    assert got == {tuple(r) for r in df.select("g", "k", F.sum("n").over(window)).collect()}
