@@ -21,12 +21,11 @@ from canvass.plans.survey import not_header
 from canvass.session import checkpointed, fresh_path
 
 SEGMENTS = 5
-# Combinations that the first model is fitted on, and its rounds.
-START_COMBINATIONS = 20_000
-START_ROUNDS = 500
+# Combinations that the first model is fitted on.
+START_COMBINATIONS = 100_000
 # Rounds end when one raises the lead over a single segment by less than this share of it.
-LEAST_RISE = 0.0005
-MOST_ROUNDS = 200
+LEAST_RISE = 0.0009
+MOST_ROUNDS = 300
 TINY = 1e-300
 
 
@@ -35,15 +34,22 @@ def first_model(combinations: pd.DataFrame, questions: tuple[str, ...], segments
     n = combinations["n"].to_numpy(dtype=float)
     coded = [pd.factorize(combinations[q]) for q in questions]
     member = np.random.default_rng(seed).dirichlet(np.ones(segments), len(n))
-    for _ in range(START_ROUNDS):
+    counts = [np.bincount(codes, n) for codes, _ in coded]
+    single, fit = sum(float(c @ np.log(c / n.sum())) for c in counts), -np.inf
+    for _ in range(MOST_ROUNDS):
         parts = member * n[:, None]
         sizes = parts.sum(axis=0) + TINY
-        logs = np.tile(np.log(sizes), (len(n), 1))
+        logs = np.tile(np.log(sizes / n.sum()), (len(n), 1))
         tables = [np.stack([np.bincount(codes, parts[:, k], len(names)) for k in range(segments)], axis=1) for codes, names in coded]
         for (codes, _), table in zip(coded, tables):
             logs += np.log(table / sizes + TINY)[codes]
-        member = np.exp(logs - logs.max(axis=1, keepdims=True))
-        member /= member.sum(axis=1, keepdims=True)
+        best = logs.max(axis=1, keepdims=True)
+        member = np.exp(logs - best)
+        total = member.sum(axis=1, keepdims=True)
+        member /= total
+        before, fit = fit, float(n @ (best + np.log(total))[:, 0])
+        if fit - before <= LEAST_RISE / 2 * (fit - single):
+            break
     rows = [(q, str(name), part.tolist()) for q, (_, names), table in zip(questions, coded, tables) for name, part in zip(names, table)]
     return [*rows, (None, None, sizes.tolist())]
 
