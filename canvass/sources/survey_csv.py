@@ -33,7 +33,8 @@ def read_survey_records(spark: SparkSession, folder: str, width: int = RECORD_WI
     root = spark._jvm.org.apache.hadoop.fs.Path(folder)
     full = root.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(root).toUri().getPath()
     lines = numbered_lines(spark, folder, nested=True)
-    answers = F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda i: F.get("fields", i))
+    # Short lines are filled up with nulls. The fields are named once, so each line is split once.
+    answers = F.slice(F.concat("fields", F.array_repeat(F.lit(None).cast("string"), width)), 1, width)
     below = F.substring_index(F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B"))), f"{full}/", -1)
     return lines.where(F.col("line") != "").select(below.alias("file_name"), "line_no", split_fields("line").alias("fields")).select(
         "file_name", "line_no", answers.alias("answers"))

@@ -6,7 +6,7 @@ import os
 
 from canvass.layout import RECORD_WIDTH
 from canvass.plans import survey
-from canvass.sources.survey_csv import read_survey_csv
+from canvass.sources.survey_csv import read_survey_csv, read_survey_records
 
 
 def record(values: dict[int, str], width: int = RECORD_WIDTH) -> str:
@@ -51,3 +51,9 @@ def test_csv_export_converts_to_a_responses_table(spark, scratch):
     tables = os.path.join(scratch, "csv-tables")
     write_responses_table(spark, folder, tables)
     assert [tuple(r) for r in jobs.run_salary_by_country_ranked(spark, tables).collect()] == [("Ularia", 5500.0)]
+
+
+def test_each_line_is_split_once(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("1,x\n")
+    plan = read_survey_records(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1 and ")[lambda" not in plan
