@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from canvass.jobs.insights import run_respondent_segments
 from canvass.plans.cube import QUESTIONS
-from canvass.plans.segments import respondent_segments
+from canvass.plans.segments import model_of, respondent_segments, settled, split_rows
 
 BLANK = "".join(map(chr, range(33)))
 
@@ -65,3 +66,21 @@ def test_two_clear_kinds_are_found_also_from_a_small_start(spark, monkeypatch):
     found = respondent_segments(survey, segments=2).where("question = 'professional'").collect()
     assert all(min(r.probability, 1 - r.probability) < 1e-6 and abs(r.share - 0.5) < 1e-6 for r in found) and len(found) == 4
     assert respondent_segments(survey.limit(0)).count() == 0
+
+
+def test_few_rounds_are_enough_where_answers_hardly_depend_on_each_other():
+    random = np.random.default_rng(1)
+    codes = np.stack([random.integers(0, 30, 20_000) + 30 * i for i in range(5)], axis=1)
+    question, n, calls = np.repeat(np.arange(5), 30), np.ones(20_000), []
+
+    def split(model):
+        parts, fit = split_rows(codes, n, model)
+        calls.append(fit)
+        return parts, fit
+
+    counts = np.bincount(codes.ravel(), minlength=150).astype(float)
+    single = counts @ np.log(counts / len(n))
+    model = settled(split, model_of(counts[:, None] * random.dirichlet(np.ones(5), 150), question), question, single)
+    parts, fit = split_rows(codes, n, model)
+    after = split_rows(codes, n, model_of(parts, question))[1]
+    assert fit > single and after - fit <= 0.001 * (fit - single) and len(calls) < 100
