@@ -12,7 +12,7 @@ import pytest
 from canvass.jobs import insights as jobs
 from canvass.plans import survey as reports
 from canvass.plans.intervals import salary_intervals
-from canvass.plans.resubmitted import same_person_forms
+from canvass.plans.resubmitted import ANSWERS_PER_KEY, KEYS, form_keys, same_person_forms
 from canvass.plans.spellings import merge_misspelled_answers, misspellings
 from canvass.sources.tables import read_responses
 
@@ -187,3 +187,14 @@ def test_changed_sparse_and_copied_forms(spark):
     assert len(expected) > 300
     assert_found(found, expected)
     assert same_person_forms(survey.limit(0)).count() == 0
+
+
+def test_thirty_keys_find_nearly_all_forms_of_similarity_nine_tenths():
+    random = np.random.default_rng(3)
+    forms = random.integers(-2**62, 2**62, (4000, 57 + 3))
+    again = forms.copy()
+    again[:, :3] += 1  # 57 shared answers, 63 different ones
+    given = np.ones(forms.shape, dtype=bool)
+    keys, others = (form_keys(x, given, KEYS, ANSWERS_PER_KEY) for x in (forms, again))
+    assert keys.shape[1] <= 30 and (keys == others).any(axis=1).mean() > 0.96
+    assert len(np.unique(keys)) == keys.size
