@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from canvass.layout import RECORD_WIDTH
-from canvass.sources.export_lines import check_export_lines, failure_reason, split_fields, wave_of
+from canvass.sources.export_lines import check_export_lines, failure_reason, is_header_line, passing_rows, split_fields, wave_of
 
 
 def fields_of(spark, lines):
@@ -121,3 +121,9 @@ def test_hard_lines_and_numbers(spark):
     for values, total in ((["1e33"], 1e33), (["5e-7"], 5e-7), (["0.1", "0.2", "NA"], 0.3), (["NA"], None)):
         numbers = spark.createDataFrame([(v,) for v in values], "t string").select(to_exact_number("t").alias("n"))
         assert numbers.agg(exact_total(F.col("n"))).first()[0] == total
+
+
+def test_each_line_is_split_once_also_after_filters(spark):
+    lines = spark.createDataFrame([(1, "a/wave-01/b.csv", 1, "x,y")], "line_id long, file_name string, line_no long, line string")
+    plan = passing_rows(check_export_lines(lines)).where(~is_header_line()).select("country", "salary")
+    assert plan._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1

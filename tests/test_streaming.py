@@ -216,3 +216,16 @@ def test_latest_form_is_that_of_the_latest_week(spark):
     df = spark.createDataFrame(rows, "respondent string, file_name string, line_no long, landed_at int, " + ", ".join(f"{a} string" for a in ANSWERS))
     found = latest_forms(df).first()
     assert (found.forms, found.wave, found.line_no, found.country) == (4, 2, 5, "new")
+
+
+def test_state_has_few_parts_whatever_the_session_shuffles_with(spark, landing, scratch):
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, 20)
+    try:
+        work = os.path.join(scratch, "work-parts")
+        exports.stream_salary_by_country_ranked(spark, land(spark, landing, FILES[:1]), work)
+        assert spark.conf.get(key) == "20"
+    finally:
+        spark.conf.set(key, before)
+    assert len([name for name in os.listdir(f"{work}/checkpoint/state/0") if name.isdigit()]) == exports.STATE_PARTS
