@@ -30,14 +30,19 @@ def survey_topline(survey: DataFrame, catalog: DataFrame) -> DataFrame:
     Single-choice answers are trimmed cells. An item that a multi-select cell
     repeats counts once; each such cell also counts as one row without an
     answer text, which gives the number of answering rows in the same pass.
+    Equal cells are counted first, so each different one is trimmed or split once.
     """
     rows = survey.where(not_header())
-    single = rows.select(F.explode(question_cells(survey, catalog, "single")).alias("q")).select("q.pos", trim_answer("q.cell").alias("answer"))
-    single = single.where(is_answered("answer")).groupBy("pos", "answer").agg(F.count("*").alias("n_rows"))
-    multi = rows.select(F.explode(question_cells(survey, catalog, "multi")).alias("q"))
-    items = multi.select("q.pos", F.array_distinct(answer_items(F.col("q.cell"))).alias("items")).where(F.size("items") > 0)
+
+    def counted_cells(kind: str) -> DataFrame:
+        cells = rows.select(F.explode(question_cells(survey, catalog, kind)).alias("q")).select("q.pos", "q.cell")
+        return cells.where(is_answered("cell")).groupBy("pos", "cell").agg(F.count("*").alias("n"))
+
+    single = counted_cells("single").select("pos", trim_answer("cell").alias("answer"), "n").where(is_answered("answer"))
+    single = single.groupBy("pos", "answer").agg(F.sum("n").alias("n_rows"))
+    items = counted_cells("multi").select("pos", F.array_distinct(answer_items(F.col("cell"))).alias("items"), "n").where(F.size("items") > 0)
     named = F.explode(F.concat(F.array(F.lit(None).cast("string")), "items")).alias("answer")
-    counts = checkpointed(single.unionByName(items.select("pos", named).groupBy("pos", "answer").agg(F.count("*").alias("n_rows"))))
+    counts = checkpointed(single.unionByName(items.select("pos", named, "n").groupBy("pos", "answer").agg(F.sum("n").alias("n_rows"))))
 
     all_rows = F.coalesce(F.max(F.when(F.col("answer").isNull(), F.col("n_rows"))), F.sum("n_rows"))
     questions = counts.groupBy("pos").agg(all_rows.alias("answering")).join(catalog.select("pos", "header"), "pos")
