@@ -11,12 +11,13 @@ query, also at the path of an old one, so it never replaces what that one loaded
 Rows are merged by (file_name, line_no): lines that another load has brought
 already are left out. So every line is there exactly once, also after a rerun
 with a new checkpoint or with other folders landing into the same table. Loads are
-split by a hash of the file name, and a batch compares only with the parts that can hold its own files.
+split by a hash of the file name, and a batch lists and reads only the parts that can hold its own files.
 """
 
 from __future__ import annotations
 
 import json
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,23 +84,23 @@ def ingest_export_files(
         nobody = F.when(F.col("respondent") == "", F.lit("no_respondent"))
         checked = checked.withColumn("reason", F.coalesce("reason", nobody))
 
-    def new_lines(rows: DataFrame, path: str, load: str) -> DataFrame:
-        rows = rows.withColumn("file_part", F.pmod(F.xxhash64("file_name"), F.lit(FILE_PARTS)).cast("int"))
-        parts = [r.file_part for r in rows.select("file_part").distinct().collect()]
-        saved = read_or_empty(spark, path, "file_name string, line_no bigint, load string, file_part int")
-        others = saved.where((F.col("load") != load) & F.col("file_part").isin(parts))
-        return rows.dropDuplicates(KEYS).join(others.select(*KEYS), KEYS, "left_anti")
+    own_id = cache(lambda: query_id(spark, checkpoint))
 
-    def save(rows: DataFrame, columns: list[str], path: str, load: str) -> None:
-        lines = new_lines(rows.select(*columns), path, load).select(*columns, "file_part")
-        lines.write.mode("overwrite").partitionBy("file_part").parquet(f"{path}/load={load}")
+    def save(lines: DataFrame, columns: list[str], path: str, load: str, parts: str) -> None:
+        """Write the lines that no other load has brought; of the saved table only the folders of these parts are looked at."""
+        saved = read_or_empty(spark, f"{path}/load=*/file_part={{{parts}}}", "file_name string, line_no bigint, load string", path)
+        others = saved.where(F.col("load") != load).select(*KEYS)
+        new = lines.select(*columns, "file_part").dropDuplicates(KEYS).join(others, KEYS, "left_anti")
+        new.select(*columns, "file_part").write.mode("overwrite").partitionBy("file_part").parquet(f"{path}/load={load}")
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        own = f"{query_id(spark, checkpoint)}-{batch_id}"
-        batch.persist()
-        save(batch.where(F.col("reason").isNull() & ~is_header_line()), TABLE_COLUMNS, table, own)
-        save(batch.where(F.col("reason").isNotNull()), QUARANTINE_COLUMNS, quarantine, own)
-        batch.unpersist()
+        own = f"{own_id()}-{batch_id}"
+        lines = batch.withColumn("file_part", F.pmod(F.xxhash64("file_name"), F.lit(FILE_PARTS)).cast("int"))
+        lines = lines.select("file_part", *dict.fromkeys(TABLE_COLUMNS + QUARANTINE_COLUMNS)).persist()
+        parts = ",".join(str(r.file_part) for r in lines.select("file_part").distinct().collect())
+        save(lines.where(F.col("reason").isNull() & ~is_header_line()), TABLE_COLUMNS, table, own, parts)
+        save(lines.where(F.col("reason").isNotNull()), QUARANTINE_COLUMNS, quarantine, own, parts)
+        lines.unpersist()
 
     query = (
         checked.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load).trigger(availableNow=True).start()

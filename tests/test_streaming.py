@@ -138,6 +138,19 @@ def test_a_replayed_batch_replaces_its_own_output(spark, landing, scratch):
     assert sorted(map(tuple, again.collect()), key=repr) == whole and len(whole) == 12 + 11 + 1 + 5
 
 
+def test_a_batch_looks_only_at_the_folders_of_its_own_files(spark, landing, scratch, monkeypatch):
+    work = os.path.join(scratch, "work-folders")
+    read, name, reads, names = ingest.read_or_empty, ingest.query_id, [], []
+    monkeypatch.setattr(ingest, "read_or_empty", lambda *args: reads.append(args[1]) or read(*args))
+    monkeypatch.setattr(ingest, "query_id", lambda *args: names.append(args[1]) or name(*args))
+    again = [(file, line_no, "2026-03-03 10:00:00", text) for file, line_no, _, text in FILES[1]]
+    table = ingest.ingest_export_files(
+        spark, land(spark, landing, [*FILES[:2], again]), f"{work}/table", f"{work}/quarantine", f"{work}/checkpoint", files_per_batch=1)
+    assert table.count() == 12 + 11 and spark.read.parquet(f"{work}/quarantine").count() == 1
+    assert len(reads) == 3 * 2 + 1 and all("/file_part=" in path for path in reads[:-1])
+    assert len(names) == 1
+
+
 def test_stream_reads_raw_csv_export_files(spark, scratch):
     folder = os.path.join(scratch, "raw-landing")
     rows = [r for f in FILES for r in f]
