@@ -242,3 +242,11 @@ def test_state_has_few_parts_whatever_the_session_shuffles_with(spark, landing,
     finally:
         spark.conf.set(key, before)
     assert len([name for name in os.listdir(f"{work}/checkpoint/state/0") if name.isdigit()]) == exports.STATE_PARTS
+
+
+def test_a_batch_saves_few_files_for_its_totals(spark, landing, scratch):
+    work = os.path.join(scratch, "work-few-files")
+    countries = [export_file(1, 0, "2026-01-12 10:00:00", [line(str(i), country=f"Land {i}") for i in range(40)])]
+    assert exports.stream_salary_by_country_per_wave(spark, land(spark, landing, countries), work).count() == 40
+    saved = [name for _, _, names in os.walk(f"{work}/checkpoint/state") for name in names if name.endswith(".delta")]
+    assert 0 < len(saved) <= 2 and len([name for name in os.listdir(f"{work}/result") if name.endswith(".parquet")]) <= 2
