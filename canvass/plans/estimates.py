@@ -19,6 +19,10 @@ MOST_JOBS = 50
 # Rows that the overall median counts for when a group's median is formed. Salaries within a
 # group spread about 14 times as far as the groups lie apart; the square of that is this weight.
 PRIOR_ROWS = 200
+# Survey rows that one task holds together when salaries are estimated.
+ROWS_PER_TASK = 50_000
+# Different answers up to which every task gets all of them.
+MOST_LOOKED_UP = 100_000
 
 
 def survey_weights(survey: DataFrame, min_count: int = 10, most_jobs: int = MOST_JOBS) -> DataFrame:
@@ -70,11 +74,15 @@ def salary_estimates(survey: DataFrame) -> DataFrame:
     estimate starts from the median salary and is moved by how far the median
     of each of the respondent's answers lies from it; answers that few gave move it
     less. Where the other half holds no salary, another respondent's is taken.
+
+    Rows are dealt to tasks by respondent, and their number sets the number of
+    tasks, so a larger survey takes more tasks and not more memory in each.
     """
     used = not_header() & salary_answered()
     answers = F.struct("country", "education", "professional", "languages")
     rows = survey.where(not_header()).select("respondent", answers.alias("answers"), F.when(used, to_exact_number("salary")).alias("value"))
-    people = rows.groupBy("respondent").agg(
+    tasks = survey.count() // ROWS_PER_TASK + 1
+    people = rows.repartition(tasks, "respondent").groupBy("respondent").agg(
         F.max("answers").alias("answers"), (exact_total(F.col("value")) / F.count("value")).alias("salary"))
     half = F.pmod(F.xxhash64("respondent"), F.lit(2))
     people = checkpointed(people.select("respondent", "salary", "answers", half.alias("half")))
@@ -90,14 +98,20 @@ def salary_estimates(survey: DataFrame) -> DataFrame:
     overall = checkpointed(paid.groupBy("half").agg(F.percentile_approx("log", 0.5).alias("middle")))
     groups = paid.select("half", "log", F.explode(facts).alias("fact")).groupBy("half", "fact").agg(
         F.count("*").alias("n"), F.percentile_approx("log", 0.5).alias("median"))
-    moves = groups.join(overall, "half").select(
-        "half", "fact", ((F.col("median") - F.col("middle")) * F.col("n") / (F.col("n") + PRIOR_ROWS)).alias("move"))
-
-    told = people.select("respondent", "half", F.explode(facts).alias("fact")).join(moves, ["half", "fact"])
-    per_question = told.groupBy("respondent", F.col("fact.question").alias("question")).agg(F.avg("move").alias("move"))
-    moved = per_question.groupBy("respondent").agg(F.sum("move").alias("move"))
+    moves = checkpointed(groups.join(overall, "half").select(
+        "half", "fact", ((F.col("median") - F.col("middle")) * F.col("n") / (F.col("n") + PRIOR_ROWS)).alias("move")))
+    # Different answers are few, so every task can look them up; otherwise they are joined by a shuffle.
+    if moves.count() <= MOST_LOOKED_UP:
+        moves = F.broadcast(moves)
+
+    def mean_move(question: str) -> Column:
+        return F.coalesce(F.avg(F.when(F.col("fact.question") == question, F.col("move"))), F.lit(0.0))
+
+    told = people.select("respondent", "salary", "half", F.explode(facts).alias("fact")).join(moves, ["half", "fact"], "left")
+    moved = told.repartition(tasks, "respondent").groupBy("respondent", "salary", "half").agg(
+        sum(mean_move(question) for question in (*WEIGHTED_BY, "languages")).alias("move"))
     others = people.where("salary > 0").orderBy("respondent").limit(2).agg(F.array_sort(F.collect_list(F.struct("respondent", "salary"))).alias("others"))
     another = F.get(F.filter("others", lambda o: o["respondent"] != F.col("respondent")), 0)["salary"]
-    estimate = F.exp(F.col("middle") + F.coalesce("move", F.lit(0.0)))
-    return people.join(overall, "half", "left").join(moved, "respondent", "left").join(F.broadcast(others)).select(
+    estimate = F.exp(F.col("middle") + F.col("move"))
+    return moved.join(overall, "half", "left").join(F.broadcast(others)).select(
         "respondent", "salary", F.coalesce(estimate, another).alias("estimate"))

@@ -145,3 +145,16 @@ def test_completeness_by_wave(spark, tables):
     expected = {(w, q["pos"]): (q["header"], n, answered[w, q["pos"]], answered[w, q["pos"]] / n,
                                 pytest.approx(sum(answered[w, p["pos"]] for p in catalog) / n / len(catalog))) for w, n in n_rows.items() for q in catalog}
     assert {tuple(r)[:2]: tuple(r)[2:] for r in jobs.run_answer_completeness_by_wave(spark, folder).collect()} == expected
+
+
+def test_more_respondents_take_more_tasks_and_do_not_share_one(spark, monkeypatch):
+    from canvass.plans import estimates
+
+    columns = "respondent string, country string, education string, professional string, languages string, salary string"
+    people = spark.createDataFrame([(str(i), "ab"[i % 2], "x", "p", "C; Java", str(1000 + i)) for i in range(300)], columns)
+    whole = {r.respondent: r.estimate for r in salary_estimates(people).collect()}
+    monkeypatch.setattr(estimates, "ROWS_PER_TASK", 20)
+    monkeypatch.setattr(estimates, "MOST_LOOKED_UP", 1)
+    dealt = salary_estimates(people)
+    assert dealt.rdd.getNumPartitions() == 300 // 20 + 1
+    assert {r.respondent: r.estimate for r in dealt.collect()} == pytest.approx(whole)
