@@ -17,8 +17,10 @@ split by a hash of the file name, and a batch lists and reads only the parts tha
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +52,9 @@ TABLE_SCHEMA = (
 # How many parts each load is split into by file name.
 FILE_PARTS = 64
 
+# Lines of a batch that one task merges and writes.
+LINES_PER_TASK = 50_000
+
 QUARANTINE_COLUMNS = ["line_id", "file_name", "line_no", "landed_at", "reason", "line"]
 
 
@@ -97,9 +102,17 @@ def ingest_export_files(
         own = f"{own_id()}-{batch_id}"
         lines = batch.withColumn("file_part", F.pmod(F.xxhash64("file_name"), F.lit(FILE_PARTS)).cast("int"))
         lines = lines.select("file_part", *dict.fromkeys(TABLE_COLUMNS + QUARANTINE_COLUMNS)).persist()
-        parts = ",".join(str(r.file_part) for r in lines.select("file_part").distinct().collect())
-        save(lines.where(F.col("reason").isNull() & ~is_header_line()), TABLE_COLUMNS, table, own, parts)
-        save(lines.where(F.col("reason").isNotNull()), QUARANTINE_COLUMNS, quarantine, own, parts)
+        found = lines.agg(F.collect_set("file_part").alias("parts"), F.count("*").alias("n")).first()
+        parts = ",".join(map(str, found.parts))
+        # Every task starts a file of its own in each part, so a small batch gets few tasks.
+        batch.sparkSession.conf.set("spark.sql.shuffle.partitions", found.n // LINES_PER_TASK + 1)
+        passing, failing = lines.where(F.col("reason").isNull() & ~is_header_line()), lines.where(F.col("reason").isNotNull())
+        # The two tables do not depend on each other, and most of a small save is waiting for its files.
+        with ThreadPoolExecutor(2) as pool:
+            saves = [pool.submit(inheritable_thread_target(spark)(save), rows, columns, path, own, parts)
+                     for rows, columns, path in ((passing, TABLE_COLUMNS, table), (failing, QUARANTINE_COLUMNS, quarantine))]
+        for done in saves:
+            done.result()
         lines.unpersist()
 
     query = (

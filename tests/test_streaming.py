@@ -250,3 +250,17 @@ def test_a_batch_saves_few_files_for_its_totals(spark, landing, scratch):
     assert exports.stream_salary_by_country_per_wave(spark, land(spark, landing, countries), work).count() == 40
     saved = [name for _, _, names in os.walk(f"{work}/checkpoint/state") for name in names if name.endswith(".delta")]
     assert 0 < len(saved) <= 2 and len([name for name in os.listdir(f"{work}/result") if name.endswith(".parquet")]) <= 2
+
+
+def test_a_batch_saves_both_tables_at_once_and_in_few_files(spark, landing, scratch, monkeypatch):
+    from threading import Barrier
+
+    work, read, both = os.path.join(scratch, "work-at-once"), ingest.read_or_empty, Barrier(2, timeout=60)
+    monkeypatch.setattr(ingest, "read_or_empty", lambda *args: ("/file_part=" in args[1] and both.wait(), read(*args))[1])
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        glob = land(spark, landing, FILES[1:2])
+        table = ingest.ingest_export_files(spark, glob, f"{work}/table", f"{work}/quarantine", f"{work}/checkpoint")
+        assert table.count() == 11 and len(table.inputFiles()) == 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
